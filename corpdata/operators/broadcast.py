@@ -1,0 +1,19 @@
+"""Broadcast hints behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only when ``df`` is proven small.
+
+    The row count is checked first (one small job); above ``max_rows`` the
+    frame is returned unhinted and the join falls back to a shuffle join,
+    which adaptive execution may still turn into a broadcast at run time.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
