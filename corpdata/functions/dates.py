@@ -19,3 +19,9 @@ def iso_date(c) -> Column:
     """``yyyy-MM-dd`` text as a date, null when unreadable."""
     col = F.col(c) if isinstance(c, str) else c
     return F.try_to_date(col, "yyyy-MM-dd")
+
+
+def utc_date(c) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpdata.functions import numbers as N
+from corpdata.functions.dates import utc_date
 
 FILE_KEY = ["enterprise_number", "file_name"]
 LINE_KEY = FILE_KEY + ["landed_at", "line_no"]
@@ -133,7 +134,7 @@ def late_filings(lines: DataFrame, threshold_days: int = 365) -> DataFrame:
                               F.when(F.col("code") == PERIOD_END, F.col("line_no")))
                      .alias("_pe")))
     period_end = F.try_to_date(F.col("_pe"), "yyyy-MM-dd")
-    days = F.datediff(F.to_date("first_landed_at"), F.col("period_end"))
+    days = F.datediff(utc_date("first_landed_at"), F.col("period_end"))
     return (per_file.withColumn("period_end", period_end)
             .withColumn("days_late", days.cast("int"))
             .filter(F.col("days_late") > threshold_days)
