@@ -173,3 +173,9 @@ WHERE date_diff('day', period_end, CAST(timezone('UTC', first_landed_at) AS DATE
 def distinct_filers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct companies with a landed filing per accounting year."""
     return L.distinct_filers_approx(filing_lines(spark, data_dir))
+
+
+def gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold maintained from the landed lines read as a stream."""
+    from corpdata.streaming.gold import gold_stream as run
+    return run(spark, data_dir)

@@ -379,3 +379,9 @@ SELECT c.EnterpriseNumber, l.Status AS ledger_status,
   (SELECT min(year) FROM gold WHERE enterprise = c.d) AS first_gold_year,
   (SELECT max(year) FROM gold WHERE enterprise = c.d) AS last_gold_year
 FROM c LEFT JOIN ledger l USING (EnterpriseNumber)"""
+
+
+def ledger_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger statuses maintained from the attempt log read as a stream."""
+    from corpdata.streaming.ledger import ledger_stream
+    return ledger_stream(spark, data_dir, cohort(spark, data_dir))

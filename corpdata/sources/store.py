@@ -71,6 +71,24 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df
 
+    def current_version(self, name: str) -> int:
+        """Number of the current version of ``name``; 0 when never written."""
+        versions = committed_versions(self.spark, self.table_dir(name))
+        return versions[-1] if versions else 0
+
+    def write_version(self, df: DataFrame, name: str, version: int,
+                      partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Write ``df`` as version ``version`` of ``name`` (used for replay-safe batches)."""
+        path = f"{self.table_dir(name)}/{_VERSION_PREFIX}{version:08d}"
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return self.spark.read.parquet(path).select(*df.columns)
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.table_dir(name)}/{_VERSION_PREFIX}{version:08d}")
+
     def write(self, df: DataFrame, name: str,
               partition_by: Sequence[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back.

@@ -33,9 +33,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     A file stream watches a folder; files named like the table (``name.parquet``
     or ``name*.parquet`` parts landing later) are picked up as they arrive.
     """
-    schema = read_table(spark, data_dir, name).schema
+    glob = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", glob).parquet(data_dir.rstrip("/")).schema
     reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+              .option("pathGlobFilter", glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir.rstrip("/"))
