@@ -29,12 +29,32 @@ def dotted(c) -> Column:
 
 def strip_spaces(c) -> Column:
     """Remove surrounding ASCII spaces only, as the account files pad values with them."""
-    return F.regexp_replace(_col(c), r"^ +| +$", "")
+    return F.btrim(_col(c), F.lit(" "))
+
+
+NUMBER_CHARS = "0123456789+-.eE"
+
+
+def _number_chars_only(s: Column) -> Column:
+    """Only ASCII digits, signs, dots and exponent marks (a cheap per-row scan)."""
+    return F.translate(s, NUMBER_CHARS, "") == ""
+
+
+def _parse(s: Column, type_: str) -> Column:
+    """``s`` cast to ``type_`` when it is a plain number, else null.
+
+    Spark's text-to-number casts accept exactly the plain-number grammar
+    (sign, digits with at most one dot, optional exponent) once the text is
+    limited to those ASCII characters; the character check rules out the
+    special words (``NaN``, ``Infinity``) and type suffixes the casts also
+    accept.  This equals matching ``PLAIN_NUMBER`` without a regex per row.
+    """
+    return F.when(_number_chars_only(s), s.try_cast(type_))
 
 
 def is_plain_number(c) -> Column:
     """True when the text, surrounding spaces removed, is a plain number."""
-    return strip_spaces(c).rlike(PLAIN_NUMBER)
+    return _parse(strip_spaces(c), "double").isNotNull()
 
 
 def plain_number(c) -> Column:
@@ -42,8 +62,7 @@ def plain_number(c) -> Column:
 
     Decimal commas are not numbers here (filing KPI rules).
     """
-    s = strip_spaces(c)
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
+    return _parse(strip_spaces(c), "double")
 
 
 def is_blank(c) -> Column:
@@ -62,8 +81,7 @@ def amount(c, type_: str = SUM_TYPE) -> Column:
     Commas become dots first, so ``12,5`` reads 12.5 while ``1.234,56`` (two
     dots) is unreadable.  ``NaN``, empty and out-of-range values give null.
     """
-    s = comma_amount_text(c)
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast(type_))
+    return _parse(comma_amount_text(c), type_)
 
 
 def cents(c) -> Column:

@@ -54,13 +54,12 @@ def account_sums(lines: DataFrame) -> DataFrame:
     ``code`` and ``value``.  Only company-years with a statement code line,
     readable or not, are kept.
     """
-    codes = sorted({c for c in CODE_METRICS.values()}
-                   | {c for cs in GROUP_METRICS.values() for c in cs}
-                   | set(STATEMENT_CODES))
-    amt = N.amount("value")
-    base = (lines.select(F.col("enterprise_number").alias("enterprise"),
-                         file_year().alias("year"), "code", "value")
-            .filter(F.col("year").isNotNull() & F.col("code").isin(*codes)))
+    codes = metric_codes()
+    base = (lines.filter(F.col("code").isin(*codes))
+            .select(F.col("enterprise_number").alias("enterprise"),
+                    file_year().alias("year"), "code", N.amount("value").alias("_amt"))
+            .filter(F.col("year").isNotNull()))
+    amt = F.col("_amt")
 
     def total(code_list):
         return F.coalesce(F.sum(F.when(F.col("code").isin(*code_list), amt)),
@@ -97,9 +96,16 @@ def zero_fill(df: DataFrame, cols=GOLD_METRICS) -> DataFrame:
     return df.select(*[clean(c) if c in cols else F.col(c) for c in df.columns])
 
 
+def metric_codes() -> list[str]:
+    """Every account code gold reads."""
+    return sorted({c for c in CODE_METRICS.values()}
+                  | {c for cs in GROUP_METRICS.values() for c in cs} | set(STATEMENT_CODES))
+
+
 def gold_raw(lines: DataFrame) -> DataFrame:
     """Gold metrics with undefined ratios left null (latest landings only)."""
-    return gold_ratios(account_sums(latest_landing(lines)))
+    needed = F.col("code").isin(*metric_codes())
+    return gold_ratios(account_sums(latest_landing(lines, needed)))
 
 
 def gold_rows(lines: DataFrame) -> DataFrame:
@@ -111,3 +117,16 @@ def upsert_keys(df: DataFrame) -> DataFrame:
     """Rows that may be stored: a non-empty company and a non-null, non-zero year."""
     return df.filter((F.col("enterprise") != "") & F.col("year").isNotNull()
                      & (F.col("year") != 0))
+
+
+def gold_companies(lines: DataFrame) -> DataFrame:
+    """``enterprise`` of every company with at least one gold row.
+
+    Reads only statement-code lines of the latest landings (no amounts are
+    summed), so it is much cheaper than building gold to list its companies.
+    """
+    stmt = F.col("code").isin(*STATEMENT_CODES)
+    kept = latest_landing(lines.select("enterprise_number", "file_name", "landed_at", "code"),
+                          stmt)
+    years = kept.select(F.col("enterprise_number").alias("enterprise"), file_year().alias("year"))
+    return upsert_keys(years.filter(F.col("year").isNotNull())).select("enterprise").distinct()

@@ -26,8 +26,8 @@ PERIOD_END = "Accounting period end date"
 
 def file_year(c="file_name"):
     """Accounting year from the file name, null when it does not start with ``yyyy_``."""
-    y = F.regexp_extract(F.col(c), YEAR_PATTERN, 1)
-    return F.when(y != "", y.cast("int"))
+    y = F.substring(F.col(c), 1, 4)
+    return F.when((F.substring(F.col(c), 5, 1) == "_") & y.rlike("^[0-9]{4}$"), y.cast("int"))
 
 
 def file_reference(c="file_name"):
@@ -36,20 +36,20 @@ def file_reference(c="file_name"):
     return F.when(F.col(c).rlike(REFERENCE_PATTERN), r)
 
 
-def latest_landing(lines: DataFrame) -> DataFrame:
+def latest_landing(lines: DataFrame, keep=None) -> DataFrame:
     """Lines of each file's latest landing, exact repeats merged.
 
-    One shuffle on the file key: the window keeps the latest ``landed_at`` of
-    each file, and the de-duplication on the promised row key reuses that
-    partitioning.  A file is small, so no partition holds a hot group even when
-    one company files a large share of all lines.
+    The latest ``landed_at`` per file is a small aggregate over three columns;
+    the lines are then semi-joined to it on ``(file, landed_at)``.  ``keep``
+    (a predicate on the lines, e.g. the account codes a job needs) is applied
+    before the join, so it reaches the Parquet scan and only matching lines
+    are shuffled.  Repeats are merged with a hash aggregate on every column,
+    which reuses the join's partitioning.  A file is small, so no task holds a
+    hot group even when one company files a large share of all lines.
     """
-    w = Window.partitionBy(*FILE_KEY)
-    return (lines
-            .withColumn("_latest", F.max("landed_at").over(w))
-            .filter(F.col("landed_at") == F.col("_latest"))
-            .drop("_latest")
-            .dropDuplicates(LINE_KEY))
+    latest = lines.groupBy(*FILE_KEY).agg(F.max("landed_at").alias("landed_at"))
+    rows = lines if keep is None else lines.filter(keep)
+    return rows.join(latest, FILE_KEY + ["landed_at"], "left_semi").dropDuplicates()
 
 
 def with_file_parts(lines: DataFrame) -> DataFrame:
