@@ -216,8 +216,8 @@ def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
 RESPONSE_HEALTH_SQL = """WITH o AS (
   SELECT source, CAST(timezone('UTC', fetched_at) AS DATE) AS day, enterprise_number,
     CASE WHEN http_status <> 200 THEN 'http_error'
-         WHEN NOT contains(coalesce(content_type, ''), 'application/json') OR NOT json_valid(body)
-              OR json_type(body) <> 'OBJECT' THEN 'not_json'
+         WHEN NOT contains(coalesce(content_type, ''), 'application/json')
+              OR NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'not_json'
          WHEN coalesce(json_array_length(body, CASE WHEN source = 'deposits' THEN '$.content' ELSE '$.statutes' END), 0) = 0 THEN 'empty'
          ELSE 'ok' END AS outcome
   FROM api_response)

@@ -74,7 +74,7 @@ def payload_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STORE_SQL = """store AS (
-  SELECT path, fetched_at, CAST(octet_length(content) AS BIGINT) AS n_bytes, content
+  SELECT path, fetched_at, CAST(coalesce(octet_length(content), 0) AS BIGINT) AS n_bytes, content
   FROM statute_payload
   WHERE NOT (http_status = 404 OR http_status BETWEEN 400 AND 599
              OR (NOT contains(coalesce(content_type, ''), 'pdf') AND coalesce(octet_length(content), 0) < 1000))

@@ -45,3 +45,14 @@ def duck_small(small_dir):
 def duck_mid(mid_dir):
     from tests.oracle import duck
     return duck(mid_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    from tests.oracle import duck
+    return duck(odd_dir)
