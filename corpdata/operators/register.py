@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from corpdata.functions.dates import register_date
+from corpdata.functions.numbers import digits
 from corpdata.operators.broadcast import bounded_broadcast
 
 # Missing-value tokens of the extracts: a value exactly equal to one becomes null.
@@ -189,8 +190,8 @@ def form_allowed(c: Column, excluded=EXCLUDED_FORMS) -> Column:
     return c.isNull() | ~c.isin(*excluded)
 
 
-def lodging_main(codes=LODGING_CODES) -> Column:
-    """Predicate on one activity struct: a MAIN activity with a lodging code."""
+def lodging_main(codes=LODGING_CODES):
+    """Predicate (a function of one activity struct): a MAIN activity with a lodging code."""
     return lambda a: (a["Classification"] == MAIN) & a["NaceCode"].isin(*codes)
 
 
@@ -220,7 +221,6 @@ def notary_eligibility(form: Column, status: Column, active: str = "Active",
 
 def main_activities(silver_df: DataFrame, codes=LODGING_CODES) -> DataFrame:
     """Each company's kept MAIN activities with a code, label and lodging flag."""
-    from corpdata.functions.numbers import digits
     acts = silver_df.select("EnterpriseNumber", F.explode("activities").alias("a"))
     return (acts.filter((F.col("a.Classification") == MAIN) & F.col("a.NaceCode").isNotNull())
             .select("EnterpriseNumber",

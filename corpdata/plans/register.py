@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpdata.functions.dates import register_date
-from corpdata.functions.numbers import digits
 from corpdata.operators import register as R
 from corpdata.operators.merge import assert_unique, merge_replace
 from corpdata.plans import sqlparts as S
@@ -305,7 +304,3 @@ per AS (SELECT EnterpriseNumber, count(*) AS n,
 SELECT e.EnterpriseNumber, CAST(coalesce(n, 0) AS INTEGER) AS n_establishments, first_start,
        CAST(coalesce(n_lodging, 0) AS INTEGER) AS n_lodging_establishments
 FROM enterprise_n e LEFT JOIN per USING (EnterpriseNumber)"""
-
-
-def digits_of(col: str = "EnterpriseNumber"):
-    return digits(col)

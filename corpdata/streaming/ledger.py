@@ -11,7 +11,6 @@ Versions are numbered after the micro-batch, so a replayed batch is skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corpdata.operators import ledger as G
 from corpdata.sources.store import Warehouse
