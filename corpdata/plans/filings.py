@@ -82,24 +82,27 @@ def filing_kpis_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filing_kpis_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filing KPIs, with the planned CSV files' lines landed in the filing store.
+    """Land the planned CSV filings' lines in the filing store, then compute their KPIs.
 
-    The store keeps one version of each landed path; a later landing of the
-    same path replaces the earlier one.
+    The store keeps one landing per path; a later landing of the same path
+    replaces the earlier one.  KPIs are read back from the stored version, so
+    the landed lines are computed once.
     """
-    plan = deposit_download_plan(spark, data_dir).filter(F.col("kind") == "csv")
-    files = plan.select("enterprise_number", "path",
-                        F.concat(F.col("year").cast("string"), F.lit("_"), F.col("reference"),
-                                 F.lit(".csv")).alias("file_name")).dropDuplicates(["path"])
-    landed = (L.latest_landing(filing_lines(spark, data_dir).join(
-        files.select(*L.FILE_KEY), L.FILE_KEY, "left_semi"))
-        .join(files, L.FILE_KEY)
-        .select("path", "landed_at", "line_no", "code", "value"))
+    plan = deposit_download_plan(spark, data_dir)
+    files = (plan.filter(F.col("kind") == "csv")
+             .select("enterprise_number", "path",
+                     F.concat(F.col("year").cast("string"), F.lit("_"), F.col("reference"),
+                              F.lit(".csv")).alias("file_name"))
+             .dropDuplicates(["path"]))
+    lines = filing_lines(spark, data_dir).join(files.select(*L.FILE_KEY), L.FILE_KEY, "left_semi")
+    landed = (L.latest_landing(lines).join(files, L.FILE_KEY)
+              .select("path", "landed_at", "line_no", "code", "value"))
     wh = Warehouse.for_data(spark, data_dir)
     current = wh.read("filing_store")
     merged = landed if current is None else merge_replace(current, landed, ["path"])
-    wh.write(merged, "filing_store")
-    return filing_kpis_table(spark, data_dir)
+    store = wh.write(merged, "filing_store")
+    planned = store.join(files, "path").drop("path")
+    return O.filing_kpis(plan, L.code_values(planned))
 
 
 def _kpi_sql() -> str:

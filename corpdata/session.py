@@ -31,17 +31,23 @@ def shared_dir(spark: SparkSession) -> str:
     return conf.rstrip("/")
 
 
+NAMESPACE_CONF = "corpdata.namespace"
+"""Session setting naming the warehouse namespace (e.g. ``prod``, ``test-1234``)."""
+
+
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for the tables derived from one source folder.
 
-    Derived tables are kept apart per source folder so that gold built from one
-    dataset never merges into gold built from another.
+    Derived tables are kept apart per namespace (``corpdata.namespace``,
+    default ``default``) and per source folder, so gold built from one dataset
+    or environment never merges into gold built from another.
     """
     norm = data_dir.rstrip("/")
     tag = os.path.basename(norm) or "data"
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in tag)
-    return f"{shared_dir(spark)}/corpdata/{safe}-{digest}"
+    namespace = spark.conf.get(NAMESPACE_CONF, "default") or "default"
+    return f"{shared_dir(spark)}/corpdata/{namespace}/{safe}-{digest}"
 
 
 def local_session(app: str = "corpdata", cores: int = 8,

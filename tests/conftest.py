@@ -1,5 +1,6 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -17,6 +18,7 @@ def _data_root() -> str:
 def spark():
     ck = tempfile.mkdtemp(prefix="corpdata-tests-")
     session = local_session("corpdata-tests", cores=4, checkpoint_dir=ck)
+    session.conf.set("corpdata.namespace", "test-" + uuid.uuid4().hex[:12])
     yield session
 
 
