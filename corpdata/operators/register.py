@@ -15,7 +15,6 @@ from pyspark.sql.types import StringType
 
 from corpdata.functions.dates import register_date
 from corpdata.functions.numbers import digits
-from corpdata.operators.broadcast import bounded_broadcast
 
 # Missing-value tokens of the extracts: a value exactly equal to one becomes null.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
@@ -96,10 +95,15 @@ def code_dictionaries(code: DataFrame) -> DataFrame:
 
 
 def dictionary(dicts: DataFrame, name: str, code_col: str, label_col: str) -> DataFrame:
-    """One dictionary as ``(code_col, label_col)``, broadcast when proven small."""
-    d = (dicts.filter(F.col("dictionary") == name)
-         .select(F.col("Code").alias(code_col), F.col("label").alias(label_col)))
-    return bounded_broadcast(d)
+    """One dictionary as ``(code_col, label_col)``.
+
+    No broadcast hint: the join strategy follows the dictionary's measured
+    size (plan-time statistics of the code table, then adaptive execution's
+    run-time size check), so a dictionary is broadcast only while it is small
+    and joined by shuffle otherwise, without an extra counting job per query.
+    """
+    return (dicts.filter(F.col("dictionary") == name)
+            .select(F.col("Code").alias(code_col), F.col("label").alias(label_col)))
 
 
 # ---------------------------------------------------------------- nesting
@@ -213,6 +217,23 @@ def sector_cohort(silver_df: DataFrame) -> DataFrame:
     return cohort_stages(silver_df).filter("lodging_main").select("EnterpriseNumber")
 
 
+def sector_cohort_flat(reg: dict[str, DataFrame], codes=LODGING_CODES,
+                       excluded=EXCLUDED_FORMS) -> DataFrame:
+    """The same cohort as :func:`sector_cohort`, from the flat extracts.
+
+    Activities are de-duplicated first (as silver keeps them), then the kept
+    MAIN lodging rows are semi-joined to the selected enterprises; no child
+    arrays are built.
+    """
+    kept = first_per_code(reg["activity"].filter(F.col("EntityNumber").isNotNull()))
+    lodging = (kept.filter((F.col("Classification") == MAIN) & F.col("NaceCode").isin(*codes))
+               .select(F.col("EntityNumber").alias("EnterpriseNumber")))
+    ent = reg["enterprise"].filter((F.col("Status") == ACTIVE_STATUS)
+                                   & (F.col("TypeOfEnterprise") == LEGAL_PERSON)
+                                   & form_allowed(F.col("JuridicalForm"), excluded))
+    return ent.join(lodging, "EnterpriseNumber", "left_semi").select("EnterpriseNumber")
+
+
 def notary_eligibility(form: Column, status: Column, active: str = "Active",
                        exempt=DEED_EXEMPT_FORMS) -> Column:
     """True when ``status`` equals ``active`` and the form is not deed-exempt (null passes)."""
@@ -229,3 +250,16 @@ def main_activities(silver_df: DataFrame, codes=LODGING_CODES) -> DataFrame:
                     F.col("a.NaceLabel").alias("NaceLabel"),
                     F.col("a.NaceCode").isin(*codes).alias("is_lodging"))
             .dropDuplicates(["EnterpriseNumber", "NaceCode"]))
+
+
+def main_activities_flat(reg: dict[str, DataFrame], dicts: DataFrame,
+                         codes=LODGING_CODES) -> DataFrame:
+    """The same rows as :func:`main_activities`, from the flat extracts."""
+    kept = first_per_code(reg["activity"].filter(F.col("EntityNumber").isNotNull()))
+    main = (kept.filter((F.col("Classification") == MAIN) & F.col("NaceCode").isNotNull())
+            .select(F.col("EntityNumber").alias("EnterpriseNumber"), "NaceCode")
+            .join(reg["enterprise"].select("EnterpriseNumber"), "EnterpriseNumber", "left_semi"))
+    nace = dictionary(dicts, "Nace", "NaceCode", "NaceLabel")
+    return (main.join(nace, "NaceCode", "left")
+            .select("EnterpriseNumber", digits("EnterpriseNumber").alias("enterprise_number"),
+                    "NaceCode", "NaceLabel", F.col("NaceCode").isin(*codes).alias("is_lodging")))

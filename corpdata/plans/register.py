@@ -134,7 +134,8 @@ SILVER_BUILD_SQL = f"WITH {S.SILVER_CTES}\nSELECT * FROM silver"
 
 def main_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enterprise's main NACE codes with labels and a lodging flag."""
-    return R.main_activities(silver_table(spark, data_dir))
+    reg = load_register(spark, data_dir)
+    return R.main_activities_flat(reg, R.code_dictionaries(reg["code"]))
 
 
 MAIN_ACTIVITY_SQL = f"WITH {S.SILVER_CTES}, {S.MAIN_ACTIVITY}\nSELECT * FROM main_activity"
@@ -142,7 +143,7 @@ MAIN_ACTIVITY_SQL = f"WITH {S.SILVER_CTES}, {S.MAIN_ACTIVITY}\nSELECT * FROM mai
 
 def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lodging cohort: ``EnterpriseNumber`` of selected companies (not stored)."""
-    return R.sector_cohort(silver_table(spark, data_dir))
+    return R.sector_cohort_flat(load_register(spark, data_dir))
 
 
 def cohort_ledger_seed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from corpdata.operators import register as R
 from corpdata.operators import reports as O
 from corpdata.plans import sqlparts as S
 from corpdata.plans.accounts import gold_ratios_raw, gold_table
-from corpdata.plans.register import silver_table
+from corpdata.plans.register import cohort, main_activity, silver_table
 
 HISTORY_YEARS = tuple(range(2015, 2025))
 
@@ -112,7 +112,7 @@ FROM g"""
 
 
 def _main(spark, data_dir):
-    return R.main_activities(silver_table(spark, data_dir))
+    return main_activity(spark, data_dir)
 
 
 def top_revenue_by_sector(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -181,8 +181,7 @@ JOIN gold g ON g.enterprise = regexp_replace(s.EnterpriseNumber, '[^0-9]', '', '
 
 def cohort_income_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income-flow edges of the lodging cohort, summed per year."""
-    coh = (R.sector_cohort(silver_table(spark, data_dir))
-           .select(digits("EnterpriseNumber").alias("enterprise")))
+    coh = cohort(spark, data_dir).select(digits("EnterpriseNumber").alias("enterprise"))
     edges = income_flow_edges(spark, data_dir).join(coh, "enterprise", "left_semi")
     return (edges.groupBy("year", "source", "target")
             .agg(F.count_distinct("enterprise").alias("n_companies"),

@@ -51,15 +51,18 @@ def warehouse_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def local_session(app: str = "corpdata", cores: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, memory: str = "12g") -> SparkSession:
     """A single-machine session with the settings the jobs expect.
 
-    ``checkpoint_dir`` is applied only when the session has none yet.
+    In local mode every task runs inside the driver JVM, so ``memory`` sizes
+    the heap all tasks share.  ``checkpoint_dir`` is applied only when the
+    session has none yet.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
