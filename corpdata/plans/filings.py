@@ -88,7 +88,9 @@ def filing_kpis_build(spark: SparkSession, data_dir: str) -> DataFrame:
     replaces the earlier one.  KPIs are read back from the stored version, so
     the landed lines are computed once.
     """
-    plan = deposit_download_plan(spark, data_dir)
+    # The plan (at most ten deposits per company) is used three times below;
+    # checkpointing it parses the listings once and cuts the lineage.
+    plan = deposit_download_plan(spark, data_dir).checkpoint()
     files = (plan.filter(F.col("kind") == "csv")
              .select("enterprise_number", "path",
                      F.concat(F.col("year").cast("string"), F.lit("_"), F.col("reference"),
