@@ -27,30 +27,68 @@ def latest_pages(responses: DataFrame) -> DataFrame:
             .select("enterprise_number", "page_offset", "_p.*"))
 
 
-def listing_walk(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Statutes collected per company, in walk order, with a 1-based ``pos``."""
+BLOCK = 1024
+"""Pages per block in the two-level running count of a company's listing."""
+
+
+def running_items(pages: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Add ``cum``: items on the company's pages up to and including this one.
+
+    Two levels, so no task holds all pages of a company: a running sum inside
+    blocks of ``block`` page indices, plus a running sum over the block totals
+    (``block`` times fewer rows).
+    """
+    p = pages.withColumn("_b", F.floor(F.col("k") / block))
+    totals = (p.groupBy("enterprise_number", "_b").agg(F.sum("n_items").alias("_bt")))
+    wb = (Window.partitionBy("enterprise_number").orderBy("_b")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    before = totals.withColumn("_base", F.coalesce(F.sum("_bt").over(wb), F.lit(0))).drop("_bt")
+    wi = (Window.partitionBy("enterprise_number", "_b").orderBy("k")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (p.join(before, ["enterprise_number", "_b"])
+            .withColumn("cum", F.col("_base") + F.sum("n_items").over(wi))
+            .drop("_b", "_base"))
+
+
+def listing_walk(responses: DataFrame, page_size: int = PAGE_SIZE,
+                 block: int = BLOCK) -> DataFrame:
+    """Statutes collected per company, in walk order, with a 1-based ``pos``.
+
+    The walk visits page indices 0, 1, 2, ... (offset / page size) and stops
+    before the first missing or broken page, or after the first page that is
+    empty or reaches the announced total.  Each cut-off is a per-company
+    minimum (an aggregation), and the running item count is two-level, so a
+    company with a huge listing is spread over many tasks.
+    """
     p = latest_pages(responses).filter((F.col("page_offset") >= 0)
                                        & (F.col("page_offset") % page_size == 0))
     j = F.from_json("body", STATUTE_LISTING_SCHEMA)
     valid = ((F.col("http_status") == 200)
              & F.coalesce(F.col("content_type"), F.lit("")).contains("application/json")
              & F.json_object_keys("body").isNotNull())
-    p = p.select("enterprise_number", "page_offset", valid.alias("valid"), j.alias("j"))
+    p = p.select("enterprise_number", (F.col("page_offset") / page_size).cast("long").alias("k"),
+                 valid.alias("valid"), j.alias("j"))
     n_items = F.when(F.col("j.statutes").isNull(), F.lit(0)).otherwise(F.size("j.statutes"))
     p = p.withColumn("n_items", n_items).withColumn(
         "total", F.coalesce(F.col("j.totalItems"), F.lit(0)))
-    w = Window.partitionBy("enterprise_number").orderBy("page_offset")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    p = (p.withColumn("_r", F.row_number().over(w))
-         .withColumn("_gap", F.col("page_offset") != (F.col("_r") - 1) * page_size)
-         .withColumn("_cum", F.sum("n_items").over(upto)))
-    stop_here = (~F.col("valid") | F.col("_gap") | (F.col("n_items") == 0)
-                 | (F.col("_cum") >= F.col("total")))
-    p = p.withColumn("_stop", stop_here.cast("int"))
-    p = p.withColumn("_blocked", F.coalesce(F.max("_stop").over(before), F.lit(0)) == 1)
-    walked = p.filter(F.col("valid") & ~F.col("_gap") & ~F.col("_blocked"))
-    items = walked.select("enterprise_number", (F.col("_cum") - F.col("n_items")).alias("_base"),
+    p = running_items(p, block)
+    # first missing index: 0 when page 0 is absent, else the first k + 1 that is absent
+    nxt = p.select("enterprise_number", (F.col("k") - 1).alias("k"), F.lit(True).alias("_has_next"))
+    missing = (p.select("enterprise_number", "k").join(nxt, ["enterprise_number", "k"], "left")
+               .groupBy("enterprise_number")
+               .agg(F.min(F.when(F.col("_has_next").isNull(), F.col("k") + 1)).alias("_gap_after"),
+                    F.min("k").alias("_first_k")))
+    stop_after = (F.col("n_items") == 0) | (F.col("cum") >= F.col("total"))
+    cuts = (p.groupBy("enterprise_number")
+            .agg(F.min(F.when(~F.col("valid"), F.col("k"))).alias("_first_bad"),
+                 F.min(F.when(stop_after, F.col("k"))).alias("_first_stop"))
+            .join(missing, "enterprise_number"))
+    limit = F.when(F.col("_first_k") > 0, F.lit(0)).otherwise(F.col("_gap_after"))
+    walked = (p.join(cuts, "enterprise_number")
+              .filter((F.col("k") < limit)
+                      & (F.col("_first_bad").isNull() | (F.col("k") < F.col("_first_bad")))
+                      & (F.col("_first_stop").isNull() | (F.col("k") <= F.col("_first_stop")))))
+    items = walked.select("enterprise_number", (F.col("cum") - F.col("n_items")).alias("_base"),
                           F.posexplode("j.statutes").alias("_i", "s"))
     return items.select("enterprise_number",
                         (F.col("_base") + F.col("_i") + 1).cast("int").alias("pos"),

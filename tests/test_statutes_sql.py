@@ -18,3 +18,29 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, mid_dir, duck_mid, job, sql):
     assert_same(job(spark, mid_dir), duck_mid, sql)
+
+
+def test_walk_across_small_blocks_matches_sql(spark, mid_dir, duck_mid):
+    import os
+    from corpdata.operators.statutes import listing_walk
+    responses = spark.read.parquet(os.path.join(mid_dir, "api_response.parquet"))
+    assert_same(listing_walk(responses, block=2), duck_mid, P.STATUTE_LISTING_MERGE_SQL)
+
+
+def test_walk_rules_on_made_up_pages(spark):
+    # Made-up listing pages for the test: 45 items announced, pages of 20, 20 and 5.
+    import json
+
+    def page(offset, n, total=45, status=200, ctype="application/json", body=None):
+        items = [{"documentId": f"d{offset + i}", "deedDate": None, "documentStatus": "DONE",
+                  "documentTitle": "t"} for i in range(n)]
+        text = body if body is not None else json.dumps({"statutes": items, "totalItems": total})
+        return ("statutes", "0200000001", offset, "2024-01-01 00:00:00", status, ctype, text)
+
+    schema = ("source string, enterprise_number string, page_offset int, fetched_at string, "
+              "http_status int, content_type string, body string")
+    from corpdata.operators.statutes import listing_walk
+    full = spark.createDataFrame([page(0, 20), page(20, 20), page(40, 5)], schema)
+    assert listing_walk(full, block=1).count() == 45
+    broken = spark.createDataFrame([page(0, 20), page(20, 0, body="<html>"), page(40, 5)], schema)
+    assert listing_walk(broken, block=1).count() == 20
