@@ -33,3 +33,19 @@ def percent(c) -> Column:
     """One decimal and `` %``; null ``-``."""
     x = _col(c).cast("double")
     return F.when(x.isNull(), F.lit("-")).otherwise(F.concat(_fixed(x, 1), F.lit(" %")))
+
+
+GROUP_SEPARATOR = " "
+"""French (Belgium) digit grouping uses a narrow no-break space."""
+
+
+def cell(c) -> Column:
+    """Table-cell text: French grouping, decimal comma, at most two decimals.
+
+    ``1234567.891`` shows ``1 234 567,89`` and ``1234.5`` shows ``1 234,5``
+    (the group separator is a narrow no-break space); null stays null.
+    """
+    x = F.round(_col(c).cast("double"), 2)
+    grouped = F.format_number(x, 2)
+    trimmed = F.regexp_replace(F.regexp_replace(grouped, r"0+$", ""), r"\.$", "")
+    return F.translate(trimmed, ",.", GROUP_SEPARATOR + ",")
