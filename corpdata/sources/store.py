@@ -23,6 +23,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers under ``table_dir`` whose write finished."""
     fs, hpath = _fs(spark, table_dir)

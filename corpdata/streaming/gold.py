@@ -1,16 +1,18 @@
 """Gold kept current while account lines land, as a Structured Streaming job.
 
-Each micro-batch of landed lines is folded into a table of per-landing partial
-sums (one row per file landing: the summed amount of every metric code, the
-line numbers already counted, and whether a statement code was seen).  Lines
-already counted for a landing are skipped, so repeated rows never add twice.
-Then only the company-years whose files were touched are recomputed from the
-latest landing of each of their files and upserted into gold.  An earlier
+Each micro-batch is reduced to per-landing partial sums (one row per file
+landing: the summed amount of every metric code, the line numbers counted, and
+whether a statement code was seen) and appended as that batch's delta,
+partitioned by year.  Lines already counted for a landing in earlier deltas
+are skipped, so repeated rows never add twice.  Only the company-years whose
+files the batch touched are then recomputed, from the deltas of their years,
+taking the latest landing of each file, and upserted into gold.  An earlier
 landing arriving late is stored but never chosen, so it changes nothing.
 
-Both tables are written as versions numbered after the micro-batch; a batch
-replayed after a stop finds its versions and skips the finished steps, which
-makes the sink exactly-once together with the stream checkpoint.
+Writes are O(batch): deltas are append-only and read back only for the years a
+batch touches.  Gold versions are numbered after the micro-batch; a delta
+counts once the gold version of its batch exists, so a batch replayed after a
+stop rewrites only its own delta and is never counted twice.
 """
 
 from __future__ import annotations
@@ -21,13 +23,13 @@ from pyspark.sql import functions as F
 from corpdata.functions import numbers as N
 from corpdata.operators import accounts as A
 from corpdata.operators.landings import FILE_KEY, file_year
-from corpdata.sources.store import Warehouse
+from corpdata.sources.store import Warehouse, path_exists
 from corpdata.sources.tables import stream_table
 
 LANDING_KEY = FILE_KEY + ["landed_at"]
 SUM_CODES = tuple(sorted(set(A.CODE_METRICS.values())
                          | {c for cs in A.GROUP_METRICS.values() for c in cs}))
-LANDINGS = "gold_stream/landings"
+LANDINGS = "gold_stream/landing_deltas"
 GOLD = "gold_stream/gold"
 
 
@@ -45,21 +47,21 @@ def landing_sums(lines: DataFrame) -> DataFrame:
                  F.collect_set("line_no").alias("line_nos")))
 
 
-def merge_landings(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Stored landing sums plus this batch's new lines."""
+def new_lines(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Lines of the batch not yet counted for their landing in earlier deltas."""
     lines = batch.dropDuplicates(LANDING_KEY + ["line_no"])
-    if stored is not None:
-        touched = stored.join(lines.select(*LANDING_KEY).distinct(), LANDING_KEY, "left_semi")
-        seen = touched.select(*LANDING_KEY, F.explode("line_nos").alias("line_no"))
-        lines = lines.join(seen, LANDING_KEY + ["line_no"], "left_anti")
-    new = landing_sums(lines)
-    if stored is None:
-        return new
-    both = stored.unionByName(new)
+    if earlier is None:
+        return lines
+    touched = earlier.join(lines.select(*LANDING_KEY).distinct(), LANDING_KEY, "left_semi")
+    seen = touched.select(*LANDING_KEY, F.explode("line_nos").alias("line_no"))
+    return lines.join(seen, LANDING_KEY + ["line_no"], "left_anti")
+
+
+def combine_deltas(deltas: DataFrame) -> DataFrame:
+    """One row per landing from its per-batch partial sums."""
     aggs = [F.sum(_code_col(c)).alias(_code_col(c)) for c in SUM_CODES]
-    return (both.groupBy(*LANDING_KEY)
-            .agg(*aggs, F.bool_or("has_statement").alias("has_statement"),
-                 F.array_distinct(F.flatten(F.collect_list("line_nos"))).alias("line_nos")))
+    return (deltas.groupBy(*LANDING_KEY)
+            .agg(*aggs, F.bool_or("has_statement").alias("has_statement")))
 
 
 def gold_from_landings(landings: DataFrame) -> DataFrame:
@@ -83,29 +85,54 @@ def gold_from_landings(landings: DataFrame) -> DataFrame:
     return A.upsert_keys(A.zero_fill(A.gold_ratios(sums)))
 
 
+def delta_schema() -> str:
+    """Schema of the stored deltas, partition columns included."""
+    sums = ", ".join(f"`{_code_col(c)}` decimal(38,6)" for c in SUM_CODES)
+    return (f"enterprise_number string, file_name string, landed_at timestamp, {sums}, "
+            "has_statement boolean, line_nos array<int>, batch bigint, year int")
+
+
+def _deltas(wh: Warehouse, below: int, years: list[int]) -> DataFrame | None:
+    """Committed deltas of batches ``< below`` for ``years`` (partition-pruned)."""
+    root = wh.table_dir(LANDINGS)
+    if not years or not path_exists(wh.spark, root):
+        return None
+    return (wh.spark.read.schema(delta_schema()).parquet(root)
+            .filter((F.col("batch") < below) & F.col("year").isin(*years)))
+
+
 def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch into the landing sums and gold (replay-safe)."""
+    """Fold one micro-batch into the landing deltas and gold (replay-safe)."""
     version = batch_id + 1
-    lv = wh.current_version(LANDINGS)
-    if lv < version:
-        stored = wh.read_version(LANDINGS, lv) if lv else None
-        landings = wh.write_version(merge_landings(stored, batch), LANDINGS, version)
-    else:
-        landings = wh.read_version(LANDINGS, version)
     gv = wh.current_version(GOLD)
     if gv >= version:
         return
-    touched = (batch.select(F.col("enterprise_number").alias("enterprise"),
-                            file_year().alias("year")).distinct())
-    affected = (landings.withColumn("enterprise", F.col("enterprise_number"))
-                .withColumn("year", file_year())
-                .join(touched, list(A.GOLD_KEY), "left_semi")
-                .drop("enterprise", "year"))
-    fresh = gold_from_landings(affected)
+    lines = batch.withColumn("year", file_year()).filter(F.col("year").isNotNull())
+    # The distinct years of one batch: a short list that drives partition pruning.
+    years = [r.year for r in lines.select("year").distinct().collect()]
+    earlier = _deltas(wh, batch_id, years)
+    fresh_lines = new_lines(lines.drop("year"), earlier)
+    delta = landing_sums(fresh_lines).withColumn("year", file_year())
+    (delta.write.mode("overwrite").partitionBy("year")
+     .parquet(f"{wh.table_dir(LANDINGS)}/batch={batch_id}"))
+    touched = (lines.select(F.col("enterprise_number").alias("enterprise"), "year").distinct())
+    deltas = _deltas(wh, batch_id + 1, years)
+    landings = combine_deltas(deltas.drop("batch", "year", "line_nos")) if deltas is not None \
+        else None
+    fresh = None
+    if landings is not None:
+        affected = (landings.withColumn("enterprise", F.col("enterprise_number"))
+                    .withColumn("year", file_year())
+                    .join(touched, list(A.GOLD_KEY), "left_semi")
+                    .drop("enterprise", "year"))
+        fresh = gold_from_landings(affected).select(*A.GOLD_COLUMNS)
     if gv:
         kept = wh.read_version(GOLD, gv).join(touched, list(A.GOLD_KEY), "left_anti")
-        fresh = kept.select(*A.GOLD_COLUMNS).unionByName(fresh.select(*A.GOLD_COLUMNS))
-    wh.write_version(fresh.select(*A.GOLD_COLUMNS), GOLD, version)
+        fresh = kept.select(*A.GOLD_COLUMNS) if fresh is None else \
+            kept.select(*A.GOLD_COLUMNS).unionByName(fresh)
+    if fresh is None:
+        fresh = wh.spark.createDataFrame([], gold_schema(wh.spark))
+    wh.write_version(fresh, GOLD, version)
 
 
 def run_gold_stream(spark: SparkSession, source: DataFrame, wh: Warehouse,
