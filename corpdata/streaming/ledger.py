@@ -1,7 +1,7 @@
 """Ledger statuses kept current while worker attempts arrive, as a Structured Streaming job.
 
 Each micro-batch of attempts is classified, de-duplicated on ``seq`` against
-the attempts already stored, and merged into that table; only the companies
+the attempts already stored, and appended as that batch's folder; only the companies
 touched by the batch are re-folded (first terminal outcome by ``seq``, else
 the last outcome, and the attempt count) and upserted into the per-company
 state.  Arrival order does not matter because every pick is by ``seq``.
@@ -11,32 +11,46 @@ Versions are numbered after the micro-batch, so a replayed batch is skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpdata.operators import ledger as G
-from corpdata.sources.store import Warehouse
+from corpdata.sources.store import Warehouse, path_exists
 from corpdata.sources.tables import stream_table
 
-ATTEMPTS = "ledger_stream/attempts"
+ATTEMPTS = "ledger_stream/attempt_batches"
 STATE = "ledger_stream/state"
 
 
+ATTEMPT_SCHEMA = ("EnterpriseNumber string, seq bigint, worker string, started_at timestamp, "
+                  "outcome string, error_message string, batch bigint")
+
+
+def _attempts(wh: Warehouse, below: int) -> DataFrame | None:
+    """Stored attempts of batches ``< below`` (append-only, one folder per batch)."""
+    root = wh.table_dir(ATTEMPTS)
+    if not path_exists(wh.spark, root):
+        return None
+    return (wh.spark.read.schema(ATTEMPT_SCHEMA).parquet(root)
+            .filter(F.col("batch") < below).drop("batch"))
+
+
 def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Append the batch's new attempts, then re-fold only the companies it touched.
+
+    A batch's attempts count once the state version of that batch exists, so a
+    batch replayed after a stop rewrites only its own folder.
+    """
     version = batch_id + 1
-    new = G.attempt_outcomes(batch)
-    av = wh.current_version(ATTEMPTS)
-    if av < version:
-        if av:
-            stored = wh.read_version(ATTEMPTS, av)
-            merged = stored.unionByName(new.join(stored.select("seq"), "seq", "left_anti"))
-        else:
-            merged = new
-        attempts = wh.write_version(merged, ATTEMPTS, version)
-    else:
-        attempts = wh.read_version(ATTEMPTS, version)
     sv = wh.current_version(STATE)
     if sv >= version:
         return
-    touched = new.select("EnterpriseNumber").distinct()
+    new = G.attempt_outcomes(batch)
+    earlier = _attempts(wh, batch_id)
+    if earlier is not None:
+        new = new.join(earlier.select("seq"), "seq", "left_anti")
+    new.write.mode("overwrite").parquet(f"{wh.table_dir(ATTEMPTS)}/batch={batch_id}")
+    touched = batch.select("EnterpriseNumber").distinct()
+    attempts = _attempts(wh, batch_id + 1)
     folded = G.fold_outcomes(attempts.join(touched, "EnterpriseNumber", "left_semi"))
     if sv:
         kept = wh.read_version(STATE, sv).join(touched, "EnterpriseNumber", "left_anti")

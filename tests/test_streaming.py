@@ -66,3 +66,18 @@ def test_ledger_stream_matches_batch(spark, mid_dir, duck_mid):
     out = ledger_stream(spark, land, cohort(spark, land), max_files_per_trigger=1)
     assert_same(out, duck_mid, filings.LEDGER_REFRESH_SQL)
     assert duck(mid_dir) is not None
+
+
+def test_ledger_batch_replay_is_skipped(spark, mid_dir, duck_mid):
+    from corpdata.operators import ledger as G
+    from corpdata.plans.register import cohort
+    from corpdata.streaming import ledger as SL
+    land = tempfile.mkdtemp(prefix="landing-")
+    attempts = spark.read.parquet(os.path.join(mid_dir, "fetch_attempt.parquet"))
+    wh = Warehouse.for_data(spark, land)
+    SL.process_batch(wh, attempts, 0)
+    SL.process_batch(wh, attempts, 0)
+    SL.process_batch(wh, attempts.limit(50), 1)
+    state = wh.read_version(SL.STATE, wh.current_version(SL.STATE))
+    out = G.apply_outcomes(cohort(spark, mid_dir), state)
+    assert_same(out, duck_mid, filings.LEDGER_REFRESH_SQL)
