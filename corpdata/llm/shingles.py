@@ -15,6 +15,11 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 STEPS = [np.uint64(x) for x in (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3,
                                 0x1D8E4E27C47D124F, 0xEB44ACCAB455D165, 0x9C6E6877736C46E3, 0x2D358DCCAA6C78A5)]
 
+WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
+"""Bytes that stand between words: white space."""
+WHITE_OR_MARK = WHITE | np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
+"""White space and ASCII punctuation."""
+
 _powers: list[np.ndarray] = []
 
 
@@ -33,7 +38,7 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in ``data``, with A-Z lower-cased, and where each text's words begin.
 
     ``bounds`` holds the texts' first bytes and, last, the end of the data.
@@ -41,7 +46,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     n = len(data)
     if n == 0:
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    ink = (data != 32) & ((data < 9) | (data > 13))
+    ink = ~breaks[data]
     first, last = ink.copy(), ink.copy()
     first[1:] &= ~ink[:-1]
     last[:-1] &= ~ink[1:]
@@ -67,7 +72,7 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(_mixed(out))
 
 
-def text_words(texts: pa.Array) -> Iterator[np.ndarray]:
+def text_words(texts: pa.Array, breaks: np.ndarray = WHITE) -> Iterator[np.ndarray]:
     """The word hashes of each text in turn; null texts have none."""
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -78,20 +83,20 @@ def text_words(texts: pa.Array) -> Iterator[np.ndarray]:
         stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE, "right")) - 1)
         bounds = offsets[at:stop + 1] - offsets[at]
         if bounds[-1] > SLICE:
-            yield np.concatenate(list(_long_text(data[offsets[at]:offsets[stop]])))
+            yield np.concatenate(list(_long_text(data[offsets[at]:offsets[stop]], breaks)))
         else:
-            words, begin = word_hashes(data[offsets[at]:offsets[stop]], bounds)
+            words, begin = word_hashes(data[offsets[at]:offsets[stop]], bounds, breaks)
             for a, b in zip(begin[:-1], begin[1:]):
                 yield words[a:b]
         at = stop
 
 
-def _long_text(data: np.ndarray) -> Iterator[np.ndarray]:
+def _long_text(data: np.ndarray, breaks: np.ndarray) -> Iterator[np.ndarray]:
     """A long text's words, slice by slice; slices end at white space."""
     at = 0
     while at < len(data):
         end = min(at + SLICE, len(data))
-        while end < len(data) and data[end] != 32 and not 9 <= data[end] <= 13:
+        while end < len(data) and not breaks[data[end]]:
             end += 1
-        yield word_hashes(data[at:end], np.array([0, end - at]))[0]
+        yield word_hashes(data[at:end], np.array([0, end - at]), breaks)[0]
         at = end
