@@ -9,7 +9,6 @@ whole columns with array operations.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -30,8 +29,13 @@ RUN_IDS = 200_000
 FILE_SCHEMA = ("part int, first_id long, doc_ids array<long>, lengths array<int>, "
                "words binary, blocks binary")
 
-_UNUSUAL = re.compile("[\\x00-\\x09\\x0b-\\x1f\\x7f-\\xa0\\u0530-\\U0010ffff]|<\\||  |\\n\\n|\\n | \\n| $|^ |\\n$")
-"""Texts with any of these are encoded whole: control and rare characters, special tokens, runs of white space."""
+TEXTS_AT_ONCE = 500
+
+
+def _plain(text: str) -> bool:
+    """Whether all white space in ``text`` is single spaces and line breaks between words."""
+    return (text.replace("\n", "").isprintable() and text[0] not in " \n" and text[-1] not in " \n"
+            and not any(run in text for run in ("  ", "\n\n", "\n ", " \n", "<|")))
 
 
 class TextEncoder:
@@ -54,24 +58,32 @@ class TextEncoder:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit integers."""
-        if not text:
-            return b""
-        if not self.by_piece or _UNUSUAL.search(text):
-            return self._ids([text])[0]
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode pieces not met before; a word and the comma or stop behind it are encoded apart."""
+        marked = {p: p[:-1] for p in pieces if p[-1:] in (",", ".") and p[-2:-1].isascii() and p[-2:-1].isalpha()}
+        new = list((pieces - marked.keys()) | (set(marked.values()) - self.known.keys()))
         # a piece starts with its line break, or else has lost the space before it
-        first, *pieces = text.replace("\n", " \n").split(" ")
-        known = self.known
-        found = list(map(known.get, pieces))
-        if None in found:
-            new = list({p for p, ids in zip(pieces, found) if ids is None})
-            if len(known) + len(new) > self.remember:
-                known.clear()
-                new = list(set(pieces))
-            known.update(zip(new, self._ids([p if p[0] == "\n" else " " + p for p in new])))
-            found = map(known.__getitem__, pieces)
-        return self._ids([first])[0] + b"".join(found)
+        self.known.update(zip(new, self._ids([p if p[0] == "\n" else " " + p for p in new])))
+        comma, stop = self._ids([",", "."])
+        self.known.update({p: self.known[word] + (comma if p[-1] == "," else stop) for p, word in marked.items()})
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        out = [b""] * len(texts)
+        plain = [i for i, t in enumerate(texts) if t and self.by_piece and _plain(t)]
+        whole = sorted({i for i, t in enumerate(texts) if t} - set(plain))
+        for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
+            out[i] = ids
+        pieces = [texts[i].replace("\n", " \n").split(" ") for i in plain]
+        first = self._ids([p.pop(0) for p in pieces])
+        if len(self.known) > self.remember:
+            self.known.clear()
+        distinct = set().union(*pieces)
+        self._learn(distinct - self.known.keys())
+        near = {p: self.known[p] for p in distinct}  # small enough for the processor's cache
+        for i, start, own in zip(plain, first, pieces):
+            out[i] = start + b"".join(map(near.__getitem__, own))
+        return out
 
 
 def _splits_at_spaces(tokenizer) -> bool:
@@ -115,16 +127,17 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, order: list[Column |
                                    ["part", "first_id", "doc_ids", "lengths", "words", "blocks"])
 
         for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = encoder.encode(text.as_py()) + end
-                ids.append(found)
-                names.append(name)
-                lengths.append(len(found) // 4)
-                held += lengths[-1]
-                if held >= RUN_IDS:
-                    yield row()
-                    done += held
-                    ids, names, lengths, held = [], [], [], 0
+            for lot in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = batch.slice(lot, TEXTS_AT_ONCE)
+                for name, found in zip(texts.column(0).to_pylist(), encoder.encode(texts.column(1).to_pylist())):
+                    ids.append(found + end)
+                    names.append(name)
+                    lengths.append(len(ids[-1]) // 4)
+                    held += lengths[-1]
+                    if held >= RUN_IDS:
+                        yield row()
+                        done += held
+                        ids, names, lengths, held = [], [], [], 0
         if held:
             yield row()
 
