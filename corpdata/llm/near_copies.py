@@ -9,7 +9,7 @@ posting list of a common passage:
 2. Each fragment counts how many of a class's shingles occur elsewhere.  A class
    with too few in all can't have a partner, which settles most documents.
 3. Each class left is checked against the one class in another component with
-   which it shares most.  Links merge components until no such check links.
+   which it shares most, twice over.  Links merge components.
    A large group of near copies thus takes one check for each member.
 4. Pairs across components that may still reach the threshold are enumerated by
    prefix and all checked, so the components are exact.
@@ -32,6 +32,8 @@ from corpdata.sources.tables import read_table
 FRAGMENT_SHINGLES = 4_000_000
 """Shingles that a fragment should hold."""
 PAIRS_AT_ONCE = 500_000
+STAR_ROUNDS = 2
+"""Rounds of single checks before all pairs that are still open are checked."""
 
 
 def document_sets(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
@@ -295,7 +297,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     parts = stored(segments(texts.join(open_.select("id"), "id", "left_semi").dropDuplicates(["id"]), words, fragments),
                    "shingle-parts")
     labels = open_.select("id", F.col("id").alias("component"))
-    while total:
+    for _ in range(STAR_ROUNDS if total else 0):
         best = (_candidates(parts, labels, fragments, percent, "best_partners").groupBy("a", "b").agg(F.sum("shared").alias("s"))
                 .groupBy("a").agg(F.max_by("b", F.struct("s", -F.col("b"))).alias("b")))
         links = linked(best, parts, percent).checkpoint()
