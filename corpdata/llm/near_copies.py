@@ -150,19 +150,20 @@ class _Fragment:
     """One fragment's postings: its documents' shingles, sorted, with the documents' components."""
 
     def __init__(self, parts: pa.Table, labels: pa.Table):
-        order = np.argsort(parts.column("id").to_numpy())
-        parts = parts.take(pa.array(order))
+        names, component = labels.column("id").to_numpy(), labels.column("component").to_numpy()
+        by_name = np.argsort(names)
+        at = by_name[np.searchsorted(names[by_name], parts.column("id").to_numpy())]
+        # the documents with the smallest share of shingles of their own come first: they are the middle of their group
+        order = np.lexsort((parts.column("id").to_numpy(), labels.column("own").to_numpy()[at]))
+        parts, at = parts.take(pa.array(order)), at[order]
         self.ids = parts.column("id").to_numpy()
         self.n = parts.column("n").to_numpy()
-        names, component = labels.column("id").to_numpy(), labels.column("component").to_numpy()
-        order = np.argsort(names)
-        at = np.searchsorted(names[order], self.ids)
-        self.component = component[order][at]
+        self.component = component[at]
         grams = parts.column("grams").combine_chunks()
         self.lengths = grams.value_lengths().to_numpy()
         doc = np.repeat(np.arange(len(self.ids)), self.lengths)
         values = grams.flatten().to_numpy()
-        order = np.argsort(values, kind="stable")  # documents stay in order of id
+        order = np.argsort(values, kind="stable")  # documents stay in order
         self.doc = doc[order]
         self.starts, self.df = _runs(values[order])
         self.run = np.repeat(np.arange(len(self.starts)), self.df)
@@ -172,11 +173,11 @@ class _Fragment:
 
     def best_partners(self, percent: int) -> pa.Table:
         """For each document, the document of another component that leads most of its shingles."""
-        lead = self.doc[self.starts]  # the smallest id that has the shingle
+        lead = self.doc[self.starts]  # the first that has the shingle
         label = self.component[self.doc]
         differs = np.flatnonzero(label != self.component[lead][self.run])
         second = np.full(len(self.starts), -1)
-        second[self.run[differs[::-1]]] = self.doc[differs[::-1]]  # the smallest id in another component
+        second[self.run[differs[::-1]]] = self.doc[differs[::-1]]  # the first in another component
         partner = np.where(label == self.component[lead][self.run], second[self.run], lead[self.run])
         known = partner >= 0
         a, b = self.doc[known], partner[known]
@@ -189,9 +190,9 @@ class _Fragment:
         return pa.table({"a": self.ids[a[pick]], "b": self.ids[b[pick]], "shared": shared[pick].astype(np.int64)})
 
     def open_pairs(self, percent: int) -> pa.Table:
-        """All pairs across components that may have ``percent`` of one's shingles here in common.
+        """All pairs across components that have ``percent`` of their union in this fragment in common.
 
-        Linked documents have that much in common in one fragment at least.
+        Linked documents do in one fragment at least, else they couldn't in all together.
         """
         label = self.component[self.doc]
         mixed = np.maximum.reduceat(label, self.starts) != np.minimum.reduceat(label, self.starts)
@@ -225,7 +226,7 @@ class _Fragment:
                 key = np.repeat(y, n) * len(self.starts) + runs
                 found = held[np.minimum(np.searchsorted(held, key), len(held) - 1)] == key
                 common = np.add.reduceat(found.astype(np.int64), np.cumsum(n) - n)
-                near = common >= need[x]
+                near = common * (100 + percent) >= percent * (self.lengths[x] + self.lengths[y])
                 out.append(np.stack([self.ids[x[near]], self.ids[y[near]]]))
             at = stop
         a, b = np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
@@ -238,7 +239,7 @@ def _candidates(parts: DataFrame, labels: DataFrame, fragments: int, percent: in
             return pa.table({c: pa.array([], pa.int64()) for c in ("a", "b", "shared")})
         return getattr(_Fragment(part, label), kind)(percent)
 
-    everywhere = labels.select("id", "component", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1))).alias("fragment"))
+    everywhere = labels.select("id", "component", "own", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1))).alias("fragment"))
     return (parts.groupBy("fragment").cogroup(everywhere.groupBy("fragment"))
             .applyInArrow(find, "a long, b long, shared long"))
 
@@ -253,7 +254,7 @@ def linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
 
 
 def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``id, component`` after joining the components of linked documents; the smallest label wins."""
+    """``labels`` (``id, component``) after joining the components of linked documents; the smallest label wins."""
     name = labels.select(F.col("id"), F.col("component"))
     ends = (links.join(name.toDF("a", "x"), "a").join(name.toDF("b", "y"), "b").where("x != y")
             .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct())
@@ -270,7 +271,7 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
         if not changed:
             break
     return (labels.join(new.withColumnRenamed("old", "component"), "component", "left")
-            .select("id", F.coalesce("new", "component").alias("component")).checkpoint())
+            .withColumn("component", F.coalesce("new", "component")).drop("new").checkpoint())
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -290,13 +291,14 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     fragments = max(8, -(-total // FRAGMENT_SHINGLES))
     shared = shared_counts(docs, words, fragments, text_col)
     open_ = stored(classes.withColumn("class", key).join(shared, "class")
-                   .where(100 * F.col("shared") >= percent * F.col("n")).select("id", "n"), "open-sets")
+                   .where(100 * F.col("shared") >= percent * F.col("n"))
+                   .select("id", "n", (1 - F.col("shared") / F.col("n")).alias("own")), "open-sets")
     total = open_.agg(F.sum("n")).first()[0] or 0
-    fragments = max(8, -(-total // FRAGMENT_SHINGLES))
+    fragments = max(1, -(-total // FRAGMENT_SHINGLES))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     parts = stored(segments(texts.join(open_.select("id"), "id", "left_semi").dropDuplicates(["id"]), words, fragments),
                    "shingle-parts")
-    labels = open_.select("id", F.col("id").alias("component"))
+    labels = open_.select("id", F.col("id").alias("component"), "own")
     for _ in range(STAR_ROUNDS if total else 0):
         best = (_candidates(parts, labels, fragments, percent, "best_partners").groupBy("a", "b").agg(F.sum("shared").alias("s"))
                 .groupBy("a").agg(F.max_by("b", F.struct("s", -F.col("b"))).alias("b")))
