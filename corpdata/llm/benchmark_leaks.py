@@ -186,10 +186,10 @@ class _Matcher:
 def _find(docs: DataFrame, items: list[Item], vocabulary: np.ndarray, weight: np.ndarray, space: np.ndarray,
           vectors: np.ndarray) -> DataFrame:
     """Leaks of ``items`` in all documents; ``vectors`` are the items' latent unit vectors."""
-    terms_of = (space * weight[:, None]).astype(np.float32)
+    terms_of = np.append(space * weight[:, None], np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
     energy = np.append(weight ** 2, 0)  # -1 stands for other words
-    # a window lighter than this is too far from every item
-    least = (LEAST_COSINE ** 2) * min((weight[np.unique(_lookup(vocabulary, i.words))] ** 2).sum() for i in items)
+    # the most that a term can add to a window's product with any item
+    most = np.maximum(terms_of @ vectors.T, 0).max(axis=1)
     step = PASSAGE // 2
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,17 +206,13 @@ def _find(docs: DataFrame, items: list[Item], vocabulary: np.ndarray, weight: np
                 terms = np.full(room.sum(), -1)
                 inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
                 terms[np.repeat(begin, lengths) + inside] = _lookup(vocabulary, np.concatenate(texts))
-                half = energy[terms].reshape(-1, step).sum(axis=1)
-                heavy = np.flatnonzero(half[:-1] + half[1:] >= least)
-                for lot in range(0, len(heavy), 4096):
-                    windows = heavy[lot:lot + 4096]
-                    own = np.sort(terms[windows[:, None] * step + np.arange(PASSAGE)], axis=1)
-                    once = own >= 0
-                    once[:, 1:] &= own[:, 1:] != own[:, :-1]
-                    at, term = np.nonzero(once)[0], own[once]
-                    latent = _sum_groups(terms_of[term], at, len(windows))
-                    norm = np.sqrt(np.bincount(at, weight[term] ** 2, len(windows)))
-                    cosine = latent @ vectors.T / np.maximum(norm, 1e-9)[:, None]
+                norm, bound = (x[terms].reshape(-1, step).sum(axis=1) for x in (energy, most))
+                norm = np.sqrt(np.maximum(norm[:-1] + norm[1:], 1e-9))
+                near = np.flatnonzero(bound[:-1] + bound[1:] >= LEAST_COSINE * norm)
+                for lot in range(0, len(near), 2048):
+                    windows = near[lot:lot + 2048]
+                    latent = terms_of[terms[windows[:, None] * step + np.arange(PASSAGE)]].sum(axis=1)
+                    cosine = latent @ vectors.T / norm[windows, None]
                     for w, i in zip(*np.nonzero(cosine >= LEAST_COSINE)):
                         place = windows[w] * step
                         doc = int(np.searchsorted(begin, place, "right")) - 1
@@ -263,7 +259,8 @@ def _group_leaks(docs: DataFrame, items: list[Item]) -> DataFrame:
     vocabulary = np.unique(np.concatenate([i.words for i in items]))
     probes = np.random.default_rng(1).standard_normal((len(vocabulary), PROBES)).astype(np.float32)
     counts, projected, passages = corpus_sketch(docs, vocabulary, probes)
-    weight = np.log((passages + 2) / (np.minimum(counts, passages) + 1))
+    # squared, so that words of every text weigh next to nothing
+    weight = np.log((passages + 2) / (np.minimum(counts, passages) + 1)) ** 2
     vectors = np.zeros((len(items), len(vocabulary)))
     for row, item in zip(vectors, items):
         terms = np.unique(_lookup(vocabulary, item.words))
