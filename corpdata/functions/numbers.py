@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Exact type used to add amounts: sums do not depend on row order.
-SUM_TYPE = "decimal(28,6)"
+SUM_TYPE = "decimal(38,12)"
 
 
 def _col(c) -> Column:
@@ -84,6 +84,11 @@ def amount(c, type_: str = SUM_TYPE) -> Column:
     return _parse(comma_amount_text(c), type_)
 
 
+def is_amount(c) -> Column:
+    """True when the text reads as an amount, however large or precise."""
+    return _parse(comma_amount_text(c), "double").isNotNull()
+
+
 def cents(c) -> Column:
     """Amount rounded half up to cents as ``decimal(20,2)``; null when unreadable or too large."""
     return F.round(amount(c, "decimal(38,10)"), 2).try_cast("decimal(20,2)")

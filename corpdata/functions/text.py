@@ -19,8 +19,9 @@ def squish(c) -> Column:
 
 
 def fold(c) -> Column:
-    """Case-folded, squished text; accents are kept."""
-    return F.lower(squish(c))
+    """Case-folded (``ß`` equals ``SS``), squished text; accents are kept."""
+    # lower() leaves these two letters apart from their other forms
+    return F.replace(F.replace(F.lower(squish(c)), F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
 
 
 def contains_match(c, pattern: str, literal: bool = False) -> Column:

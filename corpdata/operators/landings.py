@@ -88,8 +88,8 @@ def compact_lines(lines: DataFrame) -> DataFrame:
 def malformed_amounts(lines: DataFrame) -> DataFrame:
     """Per account code: considered lines, unreadable amounts and blank values."""
     kept = (latest_landing(lines)
-            .filter((F.col("line_no") >= 1) & ~F.col("code").isin(ENTITY_NAME, PERIOD_END)))
-    bad = N.amount("value").isNull()
+            .filter((F.col("line_no") >= 1) & ~F.coalesce(F.col("code").isin(ENTITY_NAME, PERIOD_END), F.lit(False))))
+    bad = ~N.is_amount("value")
     blank = F.coalesce(N.strip_spaces("value") == "", F.lit(False))
     return (kept.groupBy("code")
             .agg(F.count(F.lit(1)).alias("n_lines"),

@@ -127,7 +127,7 @@ SELECT code, count(*) AS n_lines,
        count(*) FILTER (WHERE {S.amount_sql('value')} IS NULL) AS n_malformed,
        count(*) FILTER (WHERE {S.strip_sql('value')} = '') AS n_blank
 FROM latest_lines
-WHERE line_no >= 1 AND code NOT IN ('Entity name', 'Accounting period end date')
+WHERE line_no >= 1 AND coalesce(code, '') NOT IN ('Entity name', 'Accounting period end date')
 GROUP BY code HAVING count(*) FILTER (WHERE {S.amount_sql('value')} IS NULL) > 0"""
 
 

@@ -85,7 +85,7 @@ def filing_kpis_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the planned CSV filings' lines in the filing store, then compute their KPIs.
 
     The store keeps one landing per path; a later landing of the same path
-    replaces the earlier one.  KPIs are read back from the stored version, so
+    replaces the earlier one, never the other way round.  KPIs are read back from the stored version, so
     the landed lines are computed once.
     """
     # The plan (at most ten deposits per company) is used three times below;
@@ -101,7 +101,14 @@ def filing_kpis_build(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("path", "landed_at", "line_no", "code", "value"))
     wh = Warehouse.for_data(spark, data_dir)
     current = wh.read("filing_store")
-    merged = landed if current is None else merge_replace(current, landed, ["path"])
+    if current is None:
+        merged = landed
+    else:
+        stored = current.groupBy("path").agg(F.max("landed_at").alias("_stored_at"))
+        newer = (landed.join(stored, "path", "left")
+                 .filter(F.coalesce(F.col("landed_at") >= F.col("_stored_at"), F.lit(True)))
+                 .drop("_stored_at").checkpoint())  # used twice by the merge
+        merged = merge_replace(current, newer, ["path"])
     store = wh.write(merged, "filing_store")
     planned = store.join(files, "path").drop("path")
     return O.filing_kpis(plan, L.code_values(planned))
@@ -174,7 +181,7 @@ def gold_kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(True).alias("in_gold"))
     k = (filing_kpis_table(spark, data_dir)
          .groupBy(F.col("enterprise_number").alias("enterprise"), "year")
-         .agg(*[F.sum(F.col(c).cast(N.SUM_TYPE)).cast("double").alias(a)
+         .agg(*[F.coalesce(F.sum(F.col(c).try_cast(N.SUM_TYPE)).cast("double"), F.sum(c)).alias(a)
                 for c, a in (("chiffre_affaires", "kpi_revenue"), ("resultat_net", "kpi_net"),
                              ("fonds_propres", "kpi_equity"))])
          .withColumn("in_kpis", F.lit(True)))
@@ -193,9 +200,9 @@ def gold_kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_KPI_RECONCILIATION_SQL = f"""WITH {S.GOLD_CTES},
 {KPI_CTES.replace(S.LATEST_LINES + ',', '')},
 kpis AS (SELECT enterprise_number AS enterprise, year,
-       CAST(sum(CAST(ca AS DECIMAL(28,6))) AS DOUBLE) AS kpi_revenue,
-       CAST(sum(CAST(rn AS DECIMAL(28,6))) AS DOUBLE) AS kpi_net,
-       CAST(sum(CAST(fp AS DECIMAL(28,6))) AS DOUBLE) AS kpi_equity FROM k GROUP BY 1, 2)
+       CAST(sum(CAST(ca AS DECIMAL(38,12))) AS DOUBLE) AS kpi_revenue,
+       CAST(sum(CAST(rn AS DECIMAL(38,12))) AS DOUBLE) AS kpi_net,
+       CAST(sum(CAST(fp AS DECIMAL(38,12))) AS DOUBLE) AS kpi_equity FROM k GROUP BY 1, 2)
 SELECT coalesce(g.enterprise, k.enterprise) AS enterprise, coalesce(g.year, k.year) AS year,
   g.enterprise IS NOT NULL AS in_gold, k.enterprise IS NOT NULL AS in_kpis,
   g.chiffre_affaires AS gold_revenue, k.kpi_revenue, g.resultat_net AS gold_net, k.kpi_net,

@@ -11,7 +11,7 @@ def strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '^ +| +$', '', 'g')"
 
 
-def amount_sql(expr: str, type_: str = "DECIMAL(28,6)") -> str:
+def amount_sql(expr: str, type_: str = "DECIMAL(38,12)") -> str:
     """Commas as dots, spaces stripped, plain number -> exact decimal."""
     t = f"replace({strip_sql(expr)}, ',', '.')"
     return f"(CASE WHEN regexp_matches({t}, '{PLAIN_NUMBER_RE}') THEN TRY_CAST({t} AS {type_}) END)"

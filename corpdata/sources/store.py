@@ -17,20 +17,21 @@ from corpdata.session import warehouse_root
 _VERSION_PREFIX = "v"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path on it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers under ``table_dir`` whose write finished."""
-    fs, hpath = _fs(spark, table_dir)
+    fs, hpath = hadoop_path(spark, table_dir)
     if not fs.exists(hpath):
         return []
     jvm = spark.sparkContext._jvm
