@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpdata.functions.numbers import SUM_TYPE
 from corpdata.functions import numbers as N
 from corpdata.operators import accounts as A
 from corpdata.operators.landings import FILE_KEY, file_year
@@ -88,7 +87,7 @@ def gold_from_landings(landings: DataFrame) -> DataFrame:
 
 def delta_schema() -> str:
     """Schema of the stored deltas, partition columns included."""
-    sums = ", ".join(f"`{_code_col(c)}` {SUM_TYPE}" for c in SUM_CODES)
+    sums = ", ".join(f"`{_code_col(c)}` {N.SUM_TYPE}" for c in SUM_CODES)
     return (f"enterprise_number string, file_name string, landed_at timestamp, {sums}, "
             "has_statement boolean, line_nos array<int>, batch bigint, year int")
 
