@@ -119,14 +119,19 @@ def upsert_keys(df: DataFrame) -> DataFrame:
                      & (F.col("year") != 0))
 
 
-def gold_companies(lines: DataFrame) -> DataFrame:
-    """``enterprise`` of every company with at least one gold row.
+def gold_years(lines: DataFrame) -> DataFrame:
+    """``enterprise, year`` of every gold row.
 
     Reads only statement-code lines of the latest landings (no amounts are
-    summed), so it is much cheaper than building gold to list its companies.
+    summed), so it is much cheaper than building gold to list its keys.
     """
     stmt = F.col("code").isin(*STATEMENT_CODES)
     kept = latest_landing(lines.select("enterprise_number", "file_name", "landed_at", "code"),
                           stmt)
     years = kept.select(F.col("enterprise_number").alias("enterprise"), file_year().alias("year"))
-    return upsert_keys(years.filter(F.col("year").isNotNull())).select("enterprise").distinct()
+    return upsert_keys(years).distinct()
+
+
+def gold_companies(lines: DataFrame) -> DataFrame:
+    """``enterprise`` of every company with at least one gold row."""
+    return gold_years(lines).select("enterprise").distinct()

@@ -83,9 +83,30 @@ def claim(ledger: DataFrame, n: int) -> DataFrame:
               .orderBy("EnterpriseNumber").limit(n).withColumn("claimed", F.lit(True)))
     j = ledger.join(F.broadcast(picked), "EnterpriseNumber", "left")
     claimed = F.coalesce(F.col("claimed"), F.lit(False))
-    return j.select("EnterpriseNumber",
-                    F.when(claimed, F.lit(RUNNING)).otherwise(F.col("Status")).alias("Status"),
-                    "Error", claimed.alias("claimed"))
+    return j.select(*[F.when(claimed, F.lit(RUNNING)).otherwise(F.col("Status")).alias("Status")
+                      if c == "Status" else c for c in ledger.columns], claimed.alias("claimed"))
+
+
+def hand_out(ledger: DataFrame, n: int) -> DataFrame:
+    """The ledger after claims of ``n`` companies each until none is pending.
+
+    ``claim_no`` tells which claim took a company: its rank among the pending
+    numbers, ``n`` to a claim, which is what claiming again and again gives.
+    Ranks are counted within key ranges and shifted by the sizes of the ranges
+    before, so no task sees the whole backlog.
+    """
+    ranges = (ledger.filter(F.col("Status") == PENDING).select("EnterpriseNumber")
+              .repartitionByRange("EnterpriseNumber")
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+              .select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_shift")))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy("EnterpriseNumber"))
+    claims = (ranges.withColumn("_rank", within).join(shifts, "_range")
+              .select("EnterpriseNumber",
+                      F.ceil((F.col("_shift") + F.col("_rank")) / n).cast("int").alias("claim_no")))
+    status = F.when(F.col("claim_no").isNotNull(), F.lit(RUNNING)).otherwise(F.col("Status"))
+    return ledger.join(claims, "EnterpriseNumber", "left").withColumn("Status", status)
 
 
 def progress(ledger: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpdata.sources.store import Warehouse
+
 
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str = "rows") -> None:
     """Raise when two rows of ``df`` share ``keys`` (one aggregation job)."""
@@ -24,3 +26,18 @@ def merge_replace(target: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     """
     kept = target.join(updates.select(*keys), list(keys), "left_anti")
     return kept.unionByName(updates.select(*target.columns))
+
+
+def upsert(wh: Warehouse, name: str, updates: DataFrame, keys: Sequence[str],
+           partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Merge ``updates`` into table ``name``, write it as a new version and return it.
+
+    A merge reads the updates twice, so they are computed once into a
+    checkpoint; two updates of the same key are refused.
+    """
+    current = wh.read(name)
+    if current is not None:
+        updates = updates.checkpoint()
+        assert_unique(updates, keys, f"updates of {name}")
+        updates = merge_replace(current.select(*updates.columns), updates, keys)
+    return wh.write(updates, name, partition_by)

@@ -60,18 +60,56 @@ def null_tokens(df: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     return df.select(*cols)
 
 
-def read_extract_csv(spark, path: str, multiline: bool = False) -> DataFrame:
+def read_extract_csv(spark, path: str, multiline: bool = False, columns=None) -> DataFrame:
     """Read one register CSV extract with every column as text.
 
-    No type inference; doubled quotes are escapes.  ``line_no`` records file
-    order (increasing, not contiguous).  Missing tokens are not yet nulled.
+    No type inference; doubled quotes are escapes.  ``columns`` are taken from
+    the header unless given.  An extract without ``line_no`` gets one in file
+    order (increasing, not contiguous).  ``multiline`` lets values hold line
+    breaks; lines must then end in LF.  Missing tokens are not yet nulled.
     """
-    header = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", multiline).csv(path))
-    schema = ", ".join(f"`{c}` string" for c in header.columns)
-    df = (spark.read.option("header", True).option("escape", '"')
-          .option("multiLine", multiline).schema(schema).csv(path))
-    return df.withColumn("line_no", F.monotonically_increasing_id())
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
+    if multiline:
+        reader = reader.option("lineSep", "\n")
+    columns = columns or reader.csv(path).columns
+    df = reader.schema(", ".join(f"`{c}` string" for c in columns)).csv(path)
+    return df if "line_no" in columns else df.withColumn("line_no", F.monotonically_increasing_id())
+
+
+def write_extract_csv(df: DataFrame, path: str) -> None:
+    """Write a register table as CSV: a header, every value in quotes, null as an empty field."""
+    (df.write.option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("lineSep", "\n").csv(path))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column of an all-text table: rows, nulls, distinct values, smallest and greatest value.
+
+    Rows become (column, value) pairs that are counted before anything else, so
+    one shuffle serves all columns and a frequent value is one row in it.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
+                                for c in df.columns]))
+    values = (df.select(cells.alias("c")).select("c.*").groupBy("column", "value")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    found = (values.groupBy("column")
+             .agg(F.sum("_n").alias("n_rows"),
+                  F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("n_null"),
+                  F.count("value").alias("n_distinct"),
+                  F.min("value").alias("min_value"), F.max("value").alias("max_value")))
+    names = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column"))
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("n_rows", "n_null", "n_distinct")]
+    return names.join(found, "column", "left").select("column", *counts, "min_value", "max_value")
+
+
+def first_legal_names(denomination: DataFrame) -> DataFrame:
+    """``EnterpriseNumber, name``: each entity's first legal name in file order, which may be null."""
+    return (denomination.filter(F.col("TypeOfDenomination") == LEGAL_NAME)
+            .groupBy(F.col("EntityNumber").alias("EnterpriseNumber"))
+            .agg(F.min_by("Denomination", "line_no").alias("name")))
 
 
 # ---------------------------------------------------------------- dictionaries

@@ -128,19 +128,10 @@ def payload_verdicts(payloads: DataFrame) -> DataFrame:
 STORE_COLUMNS = ("path", "fetched_at", "n_bytes", "content")
 
 
-def land_payloads(store: DataFrame | None, payloads: DataFrame) -> DataFrame:
-    """The store after landing: per path the latest ok payload (ties: greatest bytes).
-
-    A stored path without a newer ok payload keeps its row; other payloads never
-    change the store.
-    """
-    ok = (payload_verdicts(payloads).filter(F.col("verdict") == "ok")
-          .select(*STORE_COLUMNS))
-    cand = ok if store is None else store.select(*STORE_COLUMNS).unionByName(ok)
-    return (cand.groupBy("path")
-            .agg(F.max_by(F.struct("fetched_at", "n_bytes", "content"),
-                          F.struct("fetched_at", "content")).alias("_w"))
-            .select("path", "_w.*"))
+def ok_payloads(payloads: DataFrame) -> DataFrame:
+    """Downloads that may enter the document store."""
+    return (payload_verdicts(payloads).filter(F.col("verdict") == "ok")
+            .select("path", "fetched_at", "content"))
 
 
 def manifest(done: DataFrame, store_paths: DataFrame) -> DataFrame:

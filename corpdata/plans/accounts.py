@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpdata.operators import accounts as A
 from corpdata.operators import landings as L
-from corpdata.operators.merge import merge_replace
+from corpdata.operators.merge import upsert
 from corpdata.plans import sqlparts as S
 from corpdata.sources.store import Warehouse
 from corpdata.sources.tables import read_table
@@ -33,12 +33,8 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     as a new version partitioned by year, so a rerun after a stop re-derives the
     same rows and never reads a half-written version.
     """
-    updates = gold_table(spark, data_dir)
-    wh = Warehouse.for_data(spark, data_dir)
-    current = wh.read("gold")
-    merged = updates if current is None else merge_replace(
-        current.select(*A.GOLD_COLUMNS), updates, A.GOLD_KEY)
-    return wh.write(merged, "gold", partition_by=["year"])
+    return upsert(Warehouse.for_data(spark, data_dir), "gold", gold_table(spark, data_dir),
+                  A.GOLD_KEY, partition_by=["year"])
 
 
 GOLD_BUILD_SQL = f"WITH {S.GOLD_CTES}\nSELECT * FROM gold"

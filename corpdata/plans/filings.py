@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from corpdata.functions.dates import utc_date
 from corpdata.functions import numbers as N
 from corpdata.functions.numbers import digits
+from corpdata.operators import accounts as A
 from corpdata.operators import filings as O
 from corpdata.operators import landings as L
 from corpdata.operators import ledger as G
 from corpdata.operators import register as R
-from corpdata.operators.merge import merge_replace
+from corpdata.operators.downloads import due_downloads, land
+from corpdata.operators.merge import merge_replace, upsert
 from corpdata.plans import sqlparts as S
 from corpdata.plans.accounts import filing_lines, gold_table
 from corpdata.plans.register import cohort, silver_table
+from corpdata.sources.files import read_filing_csv, write_files
 from corpdata.sources.store import Warehouse
 from corpdata.sources.tables import read_table
 
@@ -81,16 +84,78 @@ def filing_kpis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.filing_kpis(plan, values)
 
 
+def land_filing_downloads(spark: SparkSession, data_dir: str, plan: DataFrame) -> DataFrame:
+    """Land the valid downloads whose path is in ``plan``; returns the store as written."""
+    wh = Warehouse.for_data(spark, data_dir)
+    store = wh.read("filing_downloads")
+    downloads = O.valid_downloads(read_table(spark, data_dir, "filing_payload"))
+    due = (due_downloads(store, downloads).join(plan.select("path", "kind").distinct(), "path")
+           .checkpoint())  # read for the new files and for the kept ones
+    landed = land(store, downloads, due)
+    return wh.write(landed.select("path", "kind", "fetched_at", "n_bytes", "content"), "filing_downloads")
+
+
+def filing_payload_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land planned CSV and PDF downloads in a store keyed by path, newer ones replacing older ones."""
+    return land_filing_downloads(spark, data_dir, deposit_download_plan(spark, data_dir))
+
+
+LANDED_DOWNLOADS = """landed AS (
+  SELECT path, kind, fetched_at, CAST(octet_length(content) AS BIGINT) AS n_bytes, content
+  FROM filing_payload JOIN (SELECT DISTINCT path, kind FROM plan) p USING (path)
+  WHERE http_status NOT BETWEEN 400 AND 599 AND content IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY fetched_at DESC, content DESC) = 1)"""
+
+FILING_PAYLOAD_LANDING_SQL = f"WITH {DEPOSITS_CURRENT}, {DOWNLOAD_PLAN}, {LANDED_DOWNLOADS}\nSELECT * FROM landed"
+
+
+def gold_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly company financials from the landed CSV files alone.
+
+    Each landed CSV is written as a file under its path; company and year are
+    read from the paths.  Every line counts, since a path holds one download.
+    The result is merged by company and year into its own table, apart from the
+    gold that is built from ``filing_line``.
+    """
+    wh = Warehouse.for_data(spark, data_dir)
+    files = filing_payload_landing(spark, data_dir).filter(F.col("kind") == "csv")
+    folder = wh.table_dir("filing_files")
+    if write_files(files, folder):
+        lines = read_filing_csv(spark, folder)
+    else:
+        lines = filing_lines(spark, data_dir).limit(0)
+    gold = A.upsert_keys(A.zero_fill(A.gold_ratios(A.account_sums(lines))))
+    return upsert(wh, "gold_from_files", gold, A.GOLD_KEY, partition_by=["year"])
+
+
+def _field_sql(group: int) -> str:
+    field = '("(?:[^"]|"")*"|[^,]*)'
+    text = f"nullif(regexp_extract(line, '^{field}(?:,{field})?', {group}), '')"
+    return (f"CASE WHEN starts_with({text}, '\"') THEN replace({text}[2:-2], '\"\"', '\"') ELSE {text} END")
+
+
+GOLD_FROM_FILES_SQL = f"""WITH {DEPOSITS_CURRENT}, {DOWNLOAD_PLAN}, {LANDED_DOWNLOADS},
+file_lines AS (SELECT path, rtrim(unnest(string_split(decode(content, 'replace'), chr(10))), chr(13)) AS line
+               FROM landed WHERE kind = 'csv'),
+latest_lines AS (
+  SELECT regexp_extract(path, 'csv/([0-9]{{10}})/', 1) AS enterprise_number,
+    regexp_extract(path, '[^/]+$') AS file_name, {_field_sql(1)} AS code, {_field_sql(2)} AS value
+  FROM file_lines WHERE line <> '' AND regexp_matches(path, 'csv/[0-9]{{10}}/[0-9]{{4}}_')),
+{S.GOLD_SUMS}, {S.GOLD_RAW}, {S.GOLD}
+SELECT * FROM gold"""
+
+
 def filing_kpis_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the planned CSV filings' lines in the filing store, then compute their KPIs.
+    """Land the planned downloads and the planned CSV filings' lines, then compute their KPIs.
 
-    The store keeps one landing per path; a later landing of the same path
-    replaces the earlier one, never the other way round.  KPIs are read back from the stored version, so
-    the landed lines are computed once.
+    The line store keeps one landing per path; a later landing of the same path
+    replaces the earlier one, never the other way round.  KPIs are read back
+    from the stored version, so the landed lines are computed once.
     """
-    # The plan (at most ten deposits per company) is used three times below;
+    # The plan (at most ten deposits per company) is used several times below;
     # checkpointing it parses the listings once and cuts the lineage.
     plan = deposit_download_plan(spark, data_dir).checkpoint()
+    land_filing_downloads(spark, data_dir, plan)
     files = (plan.filter(F.col("kind") == "csv")
              .select("enterprise_number", "path",
                      F.concat(F.col("year").cast("string"), F.lit("_"), F.col("reference"),
@@ -296,10 +361,19 @@ LEDGER_CTES = f"{S.SILVER_CTES}, {S.COHORT}, {ATTEMPT_OUTCOMES}, {LEDGER}"
 LEDGER_REFRESH_SQL = f"WITH {LEDGER_CTES}\nSELECT * FROM ledger"
 
 
-def ledger_claim(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """Claim the next ``n`` pending companies (smallest numbers) and store the ledger."""
-    claimed = G.claim(ledger_table(spark, data_dir), n)
-    return Warehouse.for_data(spark, data_dir).write(claimed, "ledger")
+def ledger_claim(spark: SparkSession, data_dir: str, n: int = 100, stored: bool = False) -> DataFrame:
+    """Claim the next ``n`` pending companies (smallest numbers) and store the ledger.
+
+    With ``stored`` the claim works on the ledger as last stored, so it skips
+    the companies of earlier claims; else the ledger is folded anew from the
+    attempt log first.
+    """
+    wh = Warehouse.for_data(spark, data_dir)
+    ledger = wh.read("ledger") if stored else None
+    if ledger is None:
+        ledger = ledger_table(spark, data_dir)
+    claimed = wh.write(G.claim(ledger.select(*G.LEDGER_COLUMNS), n), "ledger")
+    return claimed.select("EnterpriseNumber", "Status", "Error", "claimed")
 
 
 LEDGER_CLAIM_SQL = f"""WITH {LEDGER_CTES},
@@ -309,6 +383,20 @@ SELECT EnterpriseNumber, CASE WHEN p IS NOT NULL THEN 'running' ELSE Status END
 FROM ledger LEFT JOIN (SELECT EnterpriseNumber, true AS p FROM picked) USING (EnterpriseNumber)"""
 
 
+def ledger_handout(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Hand out the whole pending backlog in claims of ``n`` companies and store the ledger."""
+    wh = Warehouse.for_data(spark, data_dir)
+    handed = wh.write(G.hand_out(ledger_refresh(spark, data_dir), n), "ledger")
+    return handed.select("EnterpriseNumber", "Status", "Error", "claim_no")
+
+
+LEDGER_HANDOUT_SQL = f"""WITH {LEDGER_CTES}
+SELECT EnterpriseNumber, CASE WHEN Status = 'pending' THEN 'running' ELSE Status END AS Status, Error,
+  CASE WHEN Status = 'pending' THEN CAST((row_number() OVER (PARTITION BY Status ORDER BY EnterpriseNumber) + 99) // 100
+       AS INTEGER) END AS claim_no
+FROM ledger"""
+
+
 def ledger_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger companies per status, with shares."""
     return G.progress(ledger_table(spark, data_dir))

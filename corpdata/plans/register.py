@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from corpdata.functions.dates import register_date
 from corpdata.operators import register as R
-from corpdata.operators.merge import assert_unique, merge_replace
+from corpdata.operators.merge import assert_unique, upsert
 from corpdata.plans import sqlparts as S
 from corpdata.sources.store import Warehouse
 from corpdata.sources.tables import RAW_TABLES, REGISTER_TABLES, read_table
@@ -51,6 +52,30 @@ c AS (SELECT 'enterprise' AS "table", count(*) AS n_rows FROM enterprise_n
 SELECT * FROM c UNION ALL SELECT 'total', sum(n_rows) FROM c"""
 
 
+def register_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the register from CSV extracts, every column as text, and profile each column.
+
+    The raw tables are exported as one extract each; only those are read.
+    Missing tokens become null and each table replaces its previous load.
+    """
+    wh = Warehouse.for_data(spark, data_dir)
+    exports = f"{wh.table_dir('register_extracts')}/{uuid.uuid4().hex}"
+    profiles = []
+    for table in REGISTER_TABLES:
+        raw = read_table(spark, data_dir, table)
+        R.write_extract_csv(raw, f"{exports}/{table}")
+        rows = R.null_tokens(R.read_extract_csv(spark, f"{exports}/{table}", True, raw.columns))
+        stored = wh.write(rows, f"register_text/{table}")
+        profiles.append(R.column_profile(stored).select(F.lit(table).alias("table"), "*"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
+REGISTER_CSV_LOAD_SQL = f"WITH {S.REGISTER_NULLED}\n" + "\nUNION ALL ".join(
+    f"""SELECT '{t}' AS "table", '{c}' AS "column", count(*) AS n_rows, count(*) - count("{c}") AS n_null,
+  count(DISTINCT "{c}") AS n_distinct, min(CAST("{c}" AS VARCHAR)) AS min_value, max(CAST("{c}" AS VARCHAR)) AS max_value
+FROM {t}_n""" for t, columns in S.REGISTER_TEXT_COLUMNS.items() for c in [*columns, "line_no"])
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct rows of every raw table, plus a total.
 
@@ -61,6 +86,9 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for name in RAW_TABLES:
         df = read_table(spark, data_dir, name)
+        # whole pages, bodies and files are told apart by their digests
+        df = df.select(*[F.sha2(F.col(c).cast("binary"), 256).alias(c) if c in ("content", "body", "html")
+                         else F.col(c) for c in df.columns])
         groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
                                 F.count(F.lit(1)).alias("n_distinct_rows"))
@@ -92,13 +120,10 @@ def enterprise_nest(spark: SparkSession, data_dir: str) -> DataFrame:
     A stored record with the same company number is replaced whole, new ones
     are inserted, others stay.  Returns the records written by this run.
     """
-    nested = R.enterprise_nest(load_register(spark, data_dir))
-    wh = Warehouse.for_data(spark, data_dir)
-    current = wh.read("enterprise_nested")
-    written = nested if current is None else merge_replace(
-        current.select(*nested.columns), nested, ["EnterpriseNumber"])
-    stored = wh.write(written, "enterprise_nested")
-    return stored.join(nested.select("EnterpriseNumber"), "EnterpriseNumber", "left_semi")
+    reg = load_register(spark, data_dir)
+    stored = upsert(Warehouse.for_data(spark, data_dir), "enterprise_nested", R.enterprise_nest(reg),
+                    ["EnterpriseNumber"])
+    return stored.join(reg["enterprise"].select("EnterpriseNumber"), "EnterpriseNumber", "left_semi")
 
 
 ENTERPRISE_NEST_SQL = f"""WITH {S.REGISTER_NULLED}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpdata.functions.dates import iso_date
 from corpdata.operators import statutes as O
+from corpdata.operators.downloads import due_downloads, land
 from corpdata.sources.store import Warehouse
 from corpdata.sources.tables import read_table
 
@@ -62,15 +63,23 @@ PAYLOAD_VERDICTS_SQL = """SELECT path, fetched_at, http_status, CAST(coalesce(oc
 FROM statute_payload"""
 
 
-def landed_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document store as it stands after landing the valid payloads (not written)."""
-    wh = Warehouse.for_data(spark, data_dir)
-    return O.land_payloads(wh.read(STORE), read_table(spark, data_dir, "statute_payload"))
+def landed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``path`` that the store holds after landing the valid payloads (not written)."""
+    paths = O.ok_payloads(read_table(spark, data_dir, "statute_payload")).select("path")
+    stored = Warehouse.for_data(spark, data_dir).read(STORE)
+    return (paths if stored is None else paths.unionByName(stored.select("path"))).distinct()
 
 
 def payload_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land valid statute payloads into the store, written as a new version."""
-    return Warehouse.for_data(spark, data_dir).write(landed_store(spark, data_dir), STORE)
+    """Land valid statute payloads into the store, written as a new version.
+
+    Files that are stored already are skipped unless a newer download exists.
+    """
+    wh = Warehouse.for_data(spark, data_dir)
+    store = wh.read(STORE)
+    payloads = O.ok_payloads(read_table(spark, data_dir, "statute_payload"))
+    due = due_downloads(store, payloads).checkpoint()  # read for the new files and for the kept ones
+    return wh.write(land(store, payloads, due).select(*O.STORE_COLUMNS), STORE)
 
 
 STORE_SQL = """store AS (
@@ -86,7 +95,7 @@ PAYLOAD_LANDING_SQL = f"WITH {STORE_SQL}\nSELECT * FROM store"
 def statutes_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """DONE statutes whose file the store does not hold yet: the work list after a restart."""
     done = O.done_statutes(statute_listing_merge(spark, data_dir))
-    stored = landed_store(spark, data_dir).select("path")
+    stored = landed_paths(spark, data_dir)
     return (done.join(stored, "path", "left_anti")
             .select("enterprise_number", "documentId", "deedDate", "path"))
 
@@ -104,7 +113,7 @@ WHERE path IS NULL OR path NOT IN (SELECT path FROM store)"""
 
 def manifest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     done = O.done_statutes(statute_listing_merge(spark, data_dir))
-    return O.manifest(done, landed_store(spark, data_dir))
+    return O.manifest(done, landed_paths(spark, data_dir))
 
 
 def statute_manifest_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +37,29 @@ def read_filing_csv(spark: SparkSession, root: str) -> DataFrame:
         "code", "value", "landed_at")
 
 
+def write_files(files: DataFrame, root: str) -> int:
+    """Write each row's ``content`` as the file ``root/path``; returns the number of files.
+
+    A file is written under a hidden name and then moved to its place, so a
+    task that is lost or runs twice never leaves a part of a file.  ``root`` is
+    on a file system that every executor reaches.
+    """
+    def write(batches):
+        base, folder = fs.FileSystem.from_uri(re.sub("^file:/+", "/", root))
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
+                parent, name = f"{folder}/{path}".rsplit("/", 1)
+                hidden = f"{parent}/.{name}.{uuid.uuid4().hex}"
+                base.create_dir(parent, recursive=True)
+                with base.open_output_stream(hidden) as out:
+                    out.write(content)
+                base.move(hidden, f"{parent}/{name}")
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    written = files.select("path", "content").mapInArrow(write, "n bigint")
+    return written.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
 def append_table(df: DataFrame, path: str, mode: str = "append") -> bool:
     """Append (or write with ``mode``) ``df`` to a Parquet table; empty input writes nothing.
 

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 RAW = ("enterprise", "denomination", "address", "activity", "contact", "establishment",
-       "code", "filing_line", "api_response", "statute_payload", "register_page",
+       "code", "filing_line", "filing_payload", "api_response", "statute_payload", "register_page",
        "fetch_attempt")
 
 

@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from tests import (test_accounts_sql, test_filings_sql, test_register_sql, test_reports_sql,
+from tests import (test_accounts_sql, test_companies_sql, test_filings_sql, test_register_sql, test_reports_sql,
                    test_statutes_sql)
 from tests.oracle import assert_same
 
 CASES = [c for m in (test_accounts_sql, test_register_sql, test_reports_sql, test_filings_sql,
-                     test_statutes_sql) for c in m.CASES]
+                     test_statutes_sql, test_companies_sql) for c in m.CASES]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])

@@ -7,6 +7,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (P.register_load, P.REGISTER_LOAD_SQL),
+    (P.register_csv_load, P.REGISTER_CSV_LOAD_SQL),
     (P.load_counts, P.LOAD_COUNTS_SQL),
     (P.code_dictionaries, P.CODE_DICTIONARIES_SQL),
     (P.enterprise_nest, P.ENTERPRISE_NEST_SQL),
