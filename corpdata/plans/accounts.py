@@ -86,11 +86,11 @@ FROM latest_lines"""
 
 def amended_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-years filed under several references, whose amounts gold adds up."""
-    lines = L.with_file_parts(L.latest_landing(filing_lines(spark, data_dir)))
-    rev = F.when(F.col("code") == "70", A.N.amount("value"))
-    per_file = (lines.filter(F.col("year").isNotNull())
-                .groupBy("enterprise_number", "year", "reference")
-                .agg(F.sum(rev).alias("rev")))
+    lines = filing_lines(spark, data_dir)
+    files = L.with_file_parts(lines.select(*L.FILE_KEY).distinct()).filter(F.col("year").isNotNull())
+    revenue = (L.latest_landing(lines, F.col("code") == "70").groupBy(*L.FILE_KEY)
+               .agg(F.sum(A.N.amount("value")).alias("rev")))
+    per_file = files.join(revenue, L.FILE_KEY, "left")
     return (per_file.groupBy("enterprise_number", "year")
             .agg(F.count_distinct("reference").cast("int").alias("n_filings"),
                  F.array_sort(F.collect_set("reference")).alias("references"),
