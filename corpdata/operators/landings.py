@@ -7,7 +7,7 @@ latest landing counts, and exact repeated rows inside a landing count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpdata.functions import numbers as N
@@ -125,15 +125,13 @@ def relanded_files(lines: DataFrame) -> DataFrame:
 
 def late_filings(lines: DataFrame, threshold_days: int = 365) -> DataFrame:
     """Files whose first landing came more than ``threshold_days`` after period end."""
-    w = Window.partitionBy(*FILE_KEY)
-    first = (lines.withColumn("first_landed_at", F.min("landed_at").over(w))
-             .filter(F.col("landed_at") == F.col("first_landed_at")))
-    per_file = (first.groupBy(*FILE_KEY)
-                .agg(F.first("first_landed_at").alias("first_landed_at"),
-                     F.max_by(F.when(F.col("code") == PERIOD_END, F.col("value")),
-                              F.when(F.col("code") == PERIOD_END, F.col("line_no")))
-                     .alias("_pe")))
-    period_end = F.try_to_date(F.col("_pe"), "yyyy-MM-dd")
+    # the period-end line of the earliest landing that has one, the last such line winning
+    order = F.when(F.col("code") == PERIOD_END, F.struct("landed_at", -F.col("line_no")))
+    per_file = (lines.groupBy(*FILE_KEY)
+                .agg(F.min("landed_at").alias("first_landed_at"),
+                     F.min_by(F.struct("landed_at", "value"), order).alias("_pe")))
+    in_first = F.col("_pe.landed_at") == F.col("first_landed_at")
+    period_end = F.when(in_first, F.try_to_date(F.col("_pe.value"), "yyyy-MM-dd"))
     days = F.datediff(utc_date("first_landed_at"), F.col("period_end"))
     return (per_file.withColumn("period_end", period_end)
             .withColumn("days_late", days.cast("int"))
