@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ RUN_IDS = 200_000
 FILE_SCHEMA = ("part int, first_id long, doc_ids array<long>, lengths array<int>, "
                "words binary, blocks binary")
 
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 1000
+WORDS_AT_ONCE = 10_000
 
 
 def _plain(text: str) -> bool:
@@ -55,15 +57,31 @@ class TextEncoder:
         self.by_piece = _splits_at_spaces(self.tokenizer)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word with a space before it; many words go to the tokenizer as lines of one text."""
+        line_break, = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        for lot in range(0, len(words), WORDS_AT_ONCE):
+            lines = " " + "\n ".join(words[lot:lot + WORDS_AT_ONCE])
+            ids = np.array(self.tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == line_break), len(ids)) * 4
+            held = ids.tobytes()
+            yield from (held[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist()))
+
+    def _unknown(self, pieces: Iterable[str]) -> set[str]:
+        return {p for p in pieces if p not in self.known}
+
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces not met before; a word and the comma or stop behind it are encoded apart."""
         marked = {p: p[:-1] for p in pieces if p[-1:] in (",", ".") and p[-2:-1].isascii() and p[-2:-1].isalpha()}
-        new = list((pieces - marked.keys()) | (set(marked.values()) - self.known.keys()))
+        new = pieces.difference(marked).union(self._unknown(marked.values()))
         # a piece starts with its line break, or else has lost the space before it
-        self.known.update(zip(new, self._ids([p if p[0] == "\n" else " " + p for p in new])))
+        lines = [p for p in new if p[0] == "\n"]
+        words = list(new.difference(lines))
+        self.known.update(zip(lines, self._ids(lines)))
+        self.known.update(zip(words, self._word_ids(words)))
         comma, stop = self._ids([",", "."])
         self.known.update({p: self.known[word] + (comma if p[-1] == "," else stop) for p, word in marked.items()})
 
@@ -74,16 +92,32 @@ class TextEncoder:
         whole = sorted({i for i, t in enumerate(texts) if t} - set(plain))
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids
-        pieces = [texts[i].replace("\n", " \n").split(" ") for i in plain]
-        first = self._ids([p.pop(0) for p in pieces])
+        if plain:
+            for i, ids in zip(plain, self._join_pieces([texts[i] for i in plain])):
+                out[i] = ids
+        return out
+
+    def _join_pieces(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of plain texts, put together from those of their distinct pieces."""
+        split = pc.split_pattern(pa.array([t.replace("\n", " \n") for t in texts], pa.large_string()), " ")
+        bounds = split.offsets.to_numpy()
+        found = split.flatten().dictionary_encode()
+        piece, distinct = found.indices.to_numpy().copy(), found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # no space stands before a text's first piece, so each has an entry of its own behind the others
+        first = self._ids([distinct[k] for k in piece[bounds[:-1]]])
+        piece[bounds[:-1]] = np.arange(len(distinct), len(distinct) + len(texts))
         if len(self.known) > self.remember:
             self.known.clear()
-        distinct = set().union(*pieces)
-        self._learn(distinct - self.known.keys())
-        near = {p: self.known[p] for p in distinct}  # small enough for the processor's cache
-        for i, start, own in zip(plain, first, pieces):
-            out[i] = start + b"".join(map(near.__getitem__, own))
-        return out
+        self._learn(self._unknown(distinct))
+        entries = [*map(self.known.__getitem__, distinct), *first]
+        ids = np.frombuffer(b"".join(entries), "<u4")
+        lengths = np.fromiter(map(len, entries), np.int64, len(entries)) // 4
+        starts = np.cumsum(lengths) - lengths
+        n = lengths[piece]
+        ends = np.cumsum(n)
+        joined = ids[np.repeat(starts[piece] - ends + n, n) + np.arange(ends[-1])].tobytes()
+        cuts = np.append(0, ends[bounds[1:] - 1] * 4).tolist()
+        return (joined[a:b] for a, b in zip(cuts[:-1], cuts[1:]))
 
 
 def _splits_at_spaces(tokenizer) -> bool:
