@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ FILE_SCHEMA = ("part int, first_id long, doc_ids array<long>, lengths array<int>
 
 TEXTS_AT_ONCE = 1000
 WORDS_AT_ONCE = 10_000
+SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LEVEL = dict(zip([b for b in range(256) if b not in SHOWN], range(256, 512)))
+"""How byte-level models write bytes: those that can't be seen, as the characters from 256 on."""
 
 
 def _plain(text: str) -> bool:
@@ -40,6 +44,11 @@ def _plain(text: str) -> bool:
             and not any(run in text for run in ("  ", "\n\n", "\n ", " \n", "<|")))
 
 
+def _latin(word: str) -> bool:
+    """Whether ``word`` has only Latin letters, which all versions of Unicode know as such."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0250")
+
+
 class TextEncoder:
     """Encodes texts with a tokenizers file, remembering the ids of words it has met.
 
@@ -60,6 +69,14 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _letter_ids(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words of letters with a space before them, which the model can take at once."""
+        split = self.tokenizer.model.tokenize
+        found = [[t.id for t in split((" " + w).encode().decode("latin-1").translate(BYTE_LEVEL))] for w in words]
+        held = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        ends = (np.cumsum([0, *map(len, found)], dtype=np.int64) * 4).tolist()
+        return (held[a:b] for a, b in zip(ends[:-1], ends[1:]))
+
     def _word_ids(self, words: list[str]) -> Iterator[bytes]:
         """The ids of each word with a space before it; many words go to the tokenizer as lines of one text."""
         line_break, = self.tokenizer.encode("\n", add_special_tokens=False).ids
@@ -75,11 +92,14 @@ class TextEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces not met before; a word and the comma or stop behind it are encoded apart."""
-        marked = {p: p[:-1] for p in pieces if p[-1:] in (",", ".") and p[-2:-1].isascii() and p[-2:-1].isalpha()}
+        marked = {p: p[:-1] for p in pieces if p[-1:] in (",", ".") and len(p) > 1 and _latin(p[-2])}
         new = pieces.difference(marked).union(self._unknown(marked.values()))
         # a piece starts with its line break, or else has lost the space before it
-        lines = [p for p in new if p[0] == "\n"]
-        words = list(new.difference(lines))
+        letters = [*filter(_latin, new)]
+        rest = new.difference(letters)
+        lines = [p for p in rest if p[0] == "\n"]
+        words = list(rest.difference(lines))
+        self.known.update(zip(letters, self._letter_ids(letters)))
         self.known.update(zip(lines, self._ids(lines)))
         self.known.update(zip(words, self._word_ids(words)))
         comma, stop = self._ids([",", "."])
