@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -87,13 +87,10 @@ class TextEncoder:
             held = ids.tobytes()
             yield from (held[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist()))
 
-    def _unknown(self, pieces: Iterable[str]) -> set[str]:
-        return {p for p in pieces if p not in self.known}
-
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces not met before; a word and the comma or stop behind it are encoded apart."""
         marked = {p: p[:-1] for p in pieces if p[-1:] in (",", ".") and len(p) > 1 and _latin(p[-2])}
-        new = pieces.difference(marked).union(self._unknown(marked.values()))
+        new = pieces.difference(marked).union(w for w in marked.values() if w not in self.known)
         # a piece starts with its line break, or else has lost the space before it
         letters = [*filter(_latin, new)]
         rest = new.difference(letters)
@@ -128,8 +125,12 @@ class TextEncoder:
         piece[bounds[:-1]] = np.arange(len(distinct), len(distinct) + len(texts))
         if len(self.known) > self.remember:
             self.known.clear()
-        self._learn(self._unknown(distinct))
-        entries = [*map(self.known.__getitem__, distinct), *first]
+        entries = [*map(self.known.get, distinct)]
+        new = [i for i, e in enumerate(entries) if e is None]
+        self._learn({distinct[i] for i in new})
+        for i in new:
+            entries[i] = self.known[distinct[i]]
+        entries += first
         ids = np.frombuffer(b"".join(entries), "<u4")
         lengths = np.fromiter(map(len, entries), np.int64, len(entries)) // 4
         starts = np.cumsum(lengths) - lengths
