@@ -6,8 +6,9 @@ fragment and summed per pair, so no task needs a whole document or a whole
 posting list of a common passage:
 
 1. Documents with equal sets form a class; only classes are compared.
-2. Each fragment counts how many of a class's shingles occur elsewhere.  A class
-   with too few in all can't have a partner, which settles most documents.
+2. The fragments in the first part of the order count how many of a class's
+   shingles occur elsewhere.  A class with more shingles of its own there than a
+   partner may lack in all can't have a partner, which settles most documents.
 3. Each class left is checked against the one class in another component with
    which it shares most, twice over.  Links merge components.
    A large group of near copies thus takes one check for each member.
@@ -31,25 +32,31 @@ from corpdata.sources.tables import read_table
 
 FRAGMENT_SHINGLES = 4_000_000
 """Shingles that a fragment should hold."""
+COUNTED = 0.4
+"""Part of the global order in which shingles of a class's own are counted.  Any part gives right results."""
 PAIRS_AT_ONCE = 500_000
 STAR_ROUNDS = 2
 """Rounds of single checks before all pairs that are still open are checked."""
 
 
 def document_sets(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id, n_shingles, set_key``: documents with equal sets have equal keys."""
+    """``id, n_shingles, n_counted, set_key``: documents with equal sets have equal keys.
+
+    ``n_counted`` shingles lie in the part of the order that :func:`shared_counts` counts in.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, keys = [], []
+            n, counted, keys = [], [], []
             for hashes in text_words(batch.column(1)):
                 grams = shingle_set(hashes, words)
                 n.append(len(grams))
+                counted.append(len(_counted(grams)))
                 keys.append(xxhash.xxh3_128_digest(grams.tobytes()))
-            yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.binary())],
-                                  ["id", "n_shingles", "set_key"])
+            yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(counted, pa.int64()),
+                                   pa.array(keys, pa.binary())], ["id", "n_shingles", "n_counted", "set_key"])
 
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(sets, "id long, n_shingles long, set_key binary"))
+            .mapInArrow(sets, "id long, n_shingles long, n_counted long, set_key binary"))
 
 
 def _fragment(grams: np.ndarray, fragments: int) -> np.ndarray:
@@ -57,6 +64,11 @@ def _fragment(grams: np.ndarray, fragments: int) -> np.ndarray:
     return ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
 
 
+def _counted(grams: np.ndarray) -> np.ndarray:
+    """The shingles, which are sorted, that lie in the counted part of the order."""
+    return grams[:np.searchsorted(grams, np.uint64(int(COUNTED * 2 ** 64)))]
+
+
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of runs of equal values."""
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, int)
@@ -64,7 +76,7 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_counts(docs: DataFrame, words: int, fragments: int, text_col: str) -> DataFrame:
-    """``class, shared``: at least how many of a class's shingles other classes have too.
+    """``class, shared``: at least how many of a class's counted shingles other classes have too.
 
     Within a batch of documents, repeated shingles are counted at once and sent
     on only once, so a shingle that all documents have stays cheap.  Shingles
@@ -76,7 +88,7 @@ def shared_counts(docs: DataFrame, words: int, fragments: int, text_col: str) ->
             for hashes in text_words(batch.column(0)):
                 grams = shingle_set(hashes, words)
                 if len(grams):
-                    sets.setdefault(_class(xxhash.xxh3_128_digest(grams.tobytes())), grams)
+                    sets.setdefault(_class(xxhash.xxh3_128_digest(grams.tobytes())), _counted(grams))
             if not sets:
                 continue
             grams = np.concatenate(list(sets.values()))
@@ -85,7 +97,9 @@ def shared_counts(docs: DataFrame, words: int, fragments: int, text_col: str) ->
             grams, owner = grams[order], owner[order]
             starts, lengths = _runs(grams)
             again = np.repeat(lengths > 1, lengths)
-            ends = np.searchsorted(_fragment(grams, fragments), np.arange(fragments + 1))
+            # the counted part alone is cut into fragments
+            part_of = (grams / (COUNTED * 2 ** 64) * fragments).astype(np.int32)
+            ends = np.searchsorted(np.minimum(part_of, fragments - 1), np.arange(fragments + 1))
             rows = []
             for f, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
                 if a == b:
@@ -94,8 +108,9 @@ def shared_counts(docs: DataFrame, words: int, fragments: int, text_col: str) ->
                 names, n = np.unique(own[twice], return_counts=True)
                 rows.append((f, part[~twice].tobytes(), own[~twice].tobytes(), np.unique(part[twice]).tobytes(),
                              names.tobytes(), n.astype(np.int64).tobytes()))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)],
-                                  ["fragment", "once", "owner", "twice", "names", "counts"])
+            if rows:
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)],
+                                      ["fragment", "once", "owner", "twice", "names", "counts"])
 
     def count(parts: pa.Table) -> pa.Table:
         def joined(name: str, kind: type) -> np.ndarray:
@@ -286,13 +301,16 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     sets = stored(document_sets(docs, words, id_col, text_col), "shingle-sets")
     full = sets.where("n_shingles > 0")
     key = F.conv(F.hex(F.substring("set_key", 1, 8)), 16, -10).cast("long")
-    classes = full.groupBy("set_key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n")).where("id is not null")
-    total = full.agg(F.sum("n_shingles")).first()[0] or 0
+    classes = full.groupBy("set_key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"),
+                                          F.first("n_counted").alias("n_counted")).where("id is not null")
+    total = full.agg(F.sum("n_counted")).first()[0] or 0
     fragments = max(8, -(-total // FRAGMENT_SHINGLES))
     shared = shared_counts(docs, words, fragments, text_col)
-    open_ = stored(classes.withColumn("class", key).join(shared, "class")
-                   .where(100 * F.col("shared") >= percent * F.col("n"))
-                   .select("id", "n", (1 - F.col("shared") / F.col("n")).alias("own")), "open-sets")
+    own = F.col("n_counted") - F.coalesce("shared", F.lit(0))
+    # a partner lacks at most 100 - percent hundredths of a class's shingles
+    open_ = stored(classes.withColumn("class", key).join(shared, "class", "left")
+                   .where(100 * own <= (100 - percent) * F.col("n"))
+                   .select("id", "n", (own / F.greatest("n_counted", F.lit(1))).alias("own")), "open-sets")
     total = open_.agg(F.sum("n")).first()[0] or 0
     fragments = max(1, -(-total // FRAGMENT_SHINGLES))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

@@ -106,6 +106,14 @@ def test_near_copies_match_all_pairs(docs, texts, empty):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_near_copies_of_few_words(spark):
+    for texts in (["x"], ["x", "X", "y"], ["a b c d e", "a b c d f"]):  # single shingles, wherever they lie in the order
+        few = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+        first = {t.lower(): i for i, t in reversed([*enumerate(texts)])}
+        found = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(few).collect()}
+        assert found == {i: first[t.lower()] for i, t in enumerate(texts)}
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(3)
     for n in (0, 1, 127, 128, 129, 3000):
