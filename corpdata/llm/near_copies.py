@@ -176,12 +176,12 @@ class _Fragment:
         self.component = component[at]
         grams = parts.column("grams").combine_chunks()
         self.lengths = grams.value_lengths().to_numpy()
-        doc = np.repeat(np.arange(len(self.ids)), self.lengths)
+        doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.lengths)
         values = grams.flatten().to_numpy()
         order = np.argsort(values, kind="stable")  # documents stay in order
         self.doc = doc[order]
         self.starts, self.df = _runs(values[order])
-        self.run = np.repeat(np.arange(len(self.starts)), self.df)
+        self.run = np.repeat(np.arange(len(self.starts), dtype=np.int32), self.df)
 
     def near_size(self, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
         return 100 * np.minimum(self.n[a], self.n[b]) >= percent * np.maximum(self.n[a], self.n[b])
@@ -211,6 +211,7 @@ class _Fragment:
         """
         label = self.component[self.doc]
         mixed = np.maximum.reduceat(label, self.starts) != np.minimum.reduceat(label, self.starts)
+        del label  # arrays as long as the fragment go as soon as they have served
         # each document's shingles, rarest first: a partner has one of the first few
         order = np.lexsort((self.df[self.run], self.doc))
         doc = self.doc[order]
@@ -218,8 +219,10 @@ class _Fragment:
         rank = np.arange(len(doc)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         need = -(-percent * self.lengths // 100)
         probe = order[(rank <= (self.lengths - need)[doc]) & mixed[self.run[order]]]
-        place = np.argsort(self.doc * len(self.starts) + self.run)
-        held = (self.doc * len(self.starts) + self.run)[place]
+        del order, doc, rank
+        held = self.doc.astype(np.int64) * len(self.starts) + self.run
+        place = np.argsort(held)
+        held = held[place]
         firsts = np.concatenate([[0], np.cumsum(self.lengths)])
         out = []
         ends = np.cumsum(self.df[self.run[probe]])
