@@ -32,7 +32,6 @@ GROUP = 1000
 PASSAGE = 32
 PROBES = 32
 """Random directions that the corpus is projected on."""
-RANK = 256
 LEAST_COSINE = 0.4
 SAME = 0.75
 """Share of an item's words, in order, that makes a leak."""
@@ -137,8 +136,11 @@ def corpus_sketch(docs: DataFrame, vocabulary: np.ndarray, probes: np.ndarray) -
     return total[:-1, 0], total[:-1, 1:], int(total[-1, 0])
 
 
-def latent_space(probes: np.ndarray, projected: np.ndarray, weight: np.ndarray, items: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Orthonormal latent directions (terms x rank) of the weighted corpus and the items."""
+def latent_space(probes: np.ndarray, projected: np.ndarray, weight: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Orthonormal latent directions (terms x rank) of the weighted corpus and the items.
+
+    All directions stay, so that an item keeps its full length however many there are.
+    """
     # Nystroem: the corpus' term-by-term matrix C is near Y (P'Y)^-1 Y' with Y = C P
     sketch = weight[:, None] * projected
     values, vectors = np.linalg.eigh((probes.T @ projected + projected.T @ probes) / 2)
@@ -146,8 +148,8 @@ def latent_space(probes: np.ndarray, projected: np.ndarray, weight: np.ndarray,
     corpus = (sketch @ vectors[:, good] / np.sqrt(values[good])).T
     if corpus.size:
         corpus = corpus / max(np.linalg.norm(corpus), 1e-30)
-    _, _, directions = np.linalg.svd(np.concatenate([corpus, items / np.sqrt(len(items))]), full_matrices=False)
-    return directions[:rank].T.astype(np.float32)
+    rows = np.concatenate([corpus.reshape(-1, items.shape[1]), items / np.sqrt(len(items))]).astype(np.float32)
+    return np.linalg.svd(rows, full_matrices=False)[2].T
 
 
 def common_subsequence(masks: dict[int, int], size: int, words: list[int]) -> int:
@@ -186,11 +188,12 @@ class _Matcher:
 def _find(docs: DataFrame, items: list[Item], vocabulary: np.ndarray, weight: np.ndarray, space: np.ndarray,
           vectors: np.ndarray) -> DataFrame:
     """Leaks of ``items`` in all documents; ``vectors`` are the items' latent unit vectors."""
-    terms_of = np.append(space * weight[:, None], np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
-    energy = np.append(weight ** 2, 0)  # -1 stands for other words
-    # the most that a term can add to a window's product with any item
-    most = np.maximum(terms_of @ vectors.T, 0).max(axis=1)
+    # what a term adds to a window's product with each item; -1 stands for other words
+    adds = np.append((space * weight[:, None].astype(np.float32)) @ vectors.T, np.zeros((1, len(vectors)), np.float32), axis=0)
+    energy = np.append(weight ** 2, 0)
+    most = np.maximum(adds, 0).max(axis=1)
     step = PASSAGE // 2
+    lot_size = max(1, 2 ** 19 // len(vectors))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matchers = [_Matcher(i, vocabulary) for i in items]
@@ -209,10 +212,9 @@ def _find(docs: DataFrame, items: list[Item], vocabulary: np.ndarray, weight: np
                 norm, bound = (x[terms].reshape(-1, step).sum(axis=1) for x in (energy, most))
                 norm = np.sqrt(np.maximum(norm[:-1] + norm[1:], 1e-9))
                 near = np.flatnonzero(bound[:-1] + bound[1:] >= LEAST_COSINE * norm)
-                for lot in range(0, len(near), 2048):
-                    windows = near[lot:lot + 2048]
-                    latent = terms_of[terms[windows[:, None] * step + np.arange(PASSAGE)]].sum(axis=1)
-                    cosine = latent @ vectors.T / norm[windows, None]
+                for lot in range(0, len(near), lot_size):
+                    windows = near[lot:lot + lot_size]
+                    cosine = adds[terms[windows[:, None] * step + np.arange(PASSAGE)]].sum(axis=1) / norm[windows, None]
                     for w, i in zip(*np.nonzero(cosine >= LEAST_COSINE)):
                         place = windows[w] * step
                         doc = int(np.searchsorted(begin, place, "right")) - 1
@@ -261,13 +263,13 @@ def _group_leaks(docs: DataFrame, items: list[Item]) -> DataFrame:
     counts, projected, passages = corpus_sketch(docs, vocabulary, probes)
     # squared, so that words of every text weigh next to nothing
     weight = np.log((passages + 2) / (np.minimum(counts, passages) + 1)) ** 2
-    vectors = np.zeros((len(items), len(vocabulary)))
+    vectors = np.zeros((len(items), len(vocabulary)), np.float32)
     for row, item in zip(vectors, items):
         terms = np.unique(_lookup(vocabulary, item.words))
         row[terms] = weight[terms]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     space = latent_space(probes, projected, weight, vectors)
-    return _find(docs, items, vocabulary, weight, space, (vectors @ space).astype(np.float32))
+    return _find(docs, items, vocabulary, weight, space, vectors @ space)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:

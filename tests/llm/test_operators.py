@@ -224,6 +224,14 @@ def test_leaks_are_found_reworded_too(spark, empty):
     assert benchmark_leaks.without_leaks(empty, benchmark).count() == 0
 
 
+def test_copies_of_many_items_are_found(spark):
+    items = [_text(1000 + i, 38) for i in range(1000)]
+    docs = [(i, _text(5000 + i, 40) + " " + t + " " + _text(9000 + i, 40)) for i, t in enumerate(items)]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} >= {(i, i) for i in range(1000)}
+
+
 def test_pipeline_stages_chain(spark, small_dir):
     import corpus_pipeline
     found = corpus_pipeline.run(spark, small_dir)
