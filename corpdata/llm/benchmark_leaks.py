@@ -4,12 +4,14 @@
    terms, how many passages have each, and takes a random projection of the
    passages' term matrix: a randomised singular value decomposition gives the
    latent directions of the corpus, to which those of the benchmark are added.
-2. A second pass weighs the terms of overlapping windows of every document,
-   projects them, and takes windows near an item by cosine as candidates.
+2. Items are cut into passages no longer than a window, too.  A second pass weighs
+   the terms of overlapping windows of every document, projects them, and takes
+   windows near an item's passage as candidates: by cosine, or by the share of
+   the passage that they hold if they hold much else besides.
 3. Around a candidate, the longest common subsequence with the item decides, and
    where the wording differs more, whether the item's answer stands there too.
 
-The benchmark is small and is used in groups of :data:`GROUP` items; everything
+The benchmark is small and is used in groups of some :data:`GROUP` passages; everything
 else is spread over the documents, whose texts are never moved.
 """
 
@@ -33,6 +35,8 @@ PASSAGE = 32
 PROBES = 32
 """Random directions that the corpus is projected on."""
 LEAST_COSINE = 0.4
+"""Least product of a window and a passage, relative to the shorter of the two.  A copied passage has at
+least half its squared length in one of the windows over it."""
 SAME = 0.75
 """Share of an item's words, in order, that makes a leak."""
 REWORDED = 0.5
@@ -68,6 +72,12 @@ def _answer_words(text: str) -> int:
     return min(max(n, 3), 8)
 
 
+def item_passages(items: list[Item]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The items' words in near-equal passages of ``PASSAGE`` words at most, and the item of each."""
+    parts = [np.array_split(i.words, -(-len(i.words) // PASSAGE)) for i in items]
+    return [p for own in parts for p in own], np.repeat(np.arange(len(items)), [len(own) for own in parts])
+
+
 def _lookup(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Each word's place in the sorted vocabulary, or -1."""
     at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
@@ -170,13 +180,24 @@ class _Matcher:
         for i, t in enumerate(terms):
             self.masks[t] = self.masks.get(t, 0) | 1 << i
         self.answer = _lookup(vocabulary, item.answer).tolist()
+        self.text, self.seen = None, {}
+
+    def judge(self, terms: np.ndarray, at: int, text: int) -> tuple[float, bool]:
+        """The item's share found in order near word ``at``, and whether its answer is there word for word.
 
-    def judge(self, terms: np.ndarray, at: int) -> tuple[float, bool]:
-        """The item's share found in order near word ``at``, and whether its answer is there word for word."""
-        reach = self.size + self.size // 4
+        ``text`` tells apart the texts that ``terms`` are of.
+        """
+        reach, step = self.size + self.size // 4, max(2, self.size // 8)
         best, where = 0, 0
-        for start in range(max(0, at + PASSAGE - reach - self.size // 4), at + PASSAGE // 2 + 1, max(2, self.size // 8)):
-            found = common_subsequence(self.masks, self.size, terms[start:start + reach].tolist())
+        first = max(0, at + min(0, PASSAGE - reach - self.size // 4))
+        if step >= PASSAGE:  # many windows lie in one copy of a long item and share their starts
+            first -= first % step
+        if self.text != text:
+            self.text, self.seen = text, {}
+        for start in range(first, at + PASSAGE // 2 + 1, step):
+            if start not in self.seen:
+                self.seen[start] = common_subsequence(self.masks, self.size, terms[start:start + reach].tolist())
+            found = self.seen[start]
             if found > best:
                 best, where = found, start
         near = terms[max(0, where - reach):where + 2 * reach].tolist()
@@ -186,18 +207,22 @@ class _Matcher:
 
 
 def _find(docs: DataFrame, items: list[Item], vocabulary: np.ndarray, weight: np.ndarray, space: np.ndarray,
-          vectors: np.ndarray) -> DataFrame:
-    """Leaks of ``items`` in all documents; ``vectors`` are the items' latent unit vectors."""
+          vectors: np.ndarray, lengths_of: np.ndarray, owner: np.ndarray) -> DataFrame:
+    """Leaks of ``items`` in all documents.
+
+    ``vectors`` are the latent unit vectors of the items' passages, ``lengths_of`` their lengths before, ``owner`` their items.
+    """
     # what a term adds to a window's product with each item; -1 stands for other words
     adds = np.append((space * weight[:, None].astype(np.float32)) @ vectors.T, np.zeros((1, len(vectors)), np.float32), axis=0)
     energy = np.append(weight ** 2, 0)
     most = np.maximum(adds, 0).max(axis=1)
+    most_share = np.maximum(adds / lengths_of, 0).max(axis=1)
     step = PASSAGE // 2
     lot_size = max(1, 2 ** 19 // len(vectors))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matchers = [_Matcher(i, vocabulary) for i in items]
         for batch in batches:
+            matchers = [_Matcher(i, vocabulary) for i in items]
             ids = batch.column(0)
             found: dict[tuple[int, int], tuple[float, float, bool, int]] = {}
             for first, texts in _batches(batch.column(1)):
@@ -209,20 +234,25 @@ def _find(docs: DataFrame, items: list[Item], vocabulary: np.ndarray, weight: np
                 terms = np.full(room.sum(), -1)
                 inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
                 terms[np.repeat(begin, lengths) + inside] = _lookup(vocabulary, np.concatenate(texts))
-                norm, bound = (x[terms].reshape(-1, step).sum(axis=1) for x in (energy, most))
-                norm = np.sqrt(np.maximum(norm[:-1] + norm[1:], 1e-9))
-                near = np.flatnonzero(bound[:-1] + bound[1:] >= LEAST_COSINE * norm)
+                norm, bound, share_bound = (x[:-1] + x[1:] for x in (
+                    y[terms].reshape(-1, step).sum(axis=1) for y in (energy, most, most_share)))
+                norm = np.sqrt(np.maximum(norm, 1e-9))
+                near = np.flatnonzero((bound >= LEAST_COSINE * norm) | (share_bound >= LEAST_COSINE))
                 for lot in range(0, len(near), lot_size):
                     windows = near[lot:lot + lot_size]
-                    cosine = adds[terms[windows[:, None] * step + np.arange(PASSAGE)]].sum(axis=1) / norm[windows, None]
-                    for w, i in zip(*np.nonzero(cosine >= LEAST_COSINE)):
+                    product = adds[terms[windows[:, None] * step + np.arange(PASSAGE)]].sum(axis=1)
+                    close: dict[tuple[int, int], float] = {}
+                    for w, p in zip(*np.nonzero(product >= LEAST_COSINE * np.minimum(norm[windows, None], lengths_of))):
+                        pair = int(w), int(owner[p])
+                        close[pair] = max(close.get(pair, 0), float(product[w, p] / norm[windows[w]]))
+                    for (w, i), cosine in close.items():
                         place = windows[w] * step
                         doc = int(np.searchsorted(begin, place, "right")) - 1
-                        key = (first + doc, int(i))
+                        key = (first + doc, i)
                         own_terms = terms[begin[doc]:begin[doc] + lengths[doc]]
-                        share, answered = matchers[i].judge(own_terms, int(place - begin[doc]))
+                        share, answered = matchers[i].judge(own_terms, int(place - begin[doc]), first + doc)
                         if share >= SAME or share >= REWORDED and answered:
-                            new = (share, float(cosine[w, i]), answered, int(place - begin[doc]))
+                            new = (share, cosine, answered, int(place - begin[doc]))
                             found[key] = max(found.get(key, new), new)
             if found:
                 yield pa.record_batch(
@@ -244,12 +274,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.lower(text_col).alias("text"))
     rows = benchmark.select("item_id", F.lower("text").alias("text")).sort("item_id").toLocalIterator()
-    found, group = [], []
+    found, group, passages = [], [], 0
     for row in rows:
         group.append(row)
-        if len(group) == GROUP:
+        passages += len((row["text"] or "").split()) // PASSAGE + 1
+        if passages >= GROUP:
             found.append(_group_leaks(docs, read_items(group)))
-            group = []
+            group, passages = [], 0
     found.append(_group_leaks(docs, read_items(group)))
     return reduce(DataFrame.unionByName, found).withColumnRenamed("id", id_col)
 
@@ -263,13 +294,15 @@ def _group_leaks(docs: DataFrame, items: list[Item]) -> DataFrame:
     counts, projected, passages = corpus_sketch(docs, vocabulary, probes)
     # squared, so that words of every text weigh next to nothing
     weight = np.log((passages + 2) / (np.minimum(counts, passages) + 1)) ** 2
-    vectors = np.zeros((len(items), len(vocabulary)), np.float32)
-    for row, item in zip(vectors, items):
-        terms = np.unique(_lookup(vocabulary, item.words))
+    parts, owner = item_passages(items)
+    vectors = np.zeros((len(parts), len(vocabulary)), np.float32)
+    for row, part in zip(vectors, parts):
+        terms = np.unique(_lookup(vocabulary, part))
         row[terms] = weight[terms]
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    lengths_of = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+    vectors /= lengths_of[:, None]
     space = latent_space(probes, projected, weight, vectors)
-    return _find(docs, items, vocabulary, weight, space, vectors @ space)
+    return _find(docs, items, vocabulary, weight, space, vectors @ space, lengths_of, owner)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:

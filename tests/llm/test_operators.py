@@ -232,6 +232,15 @@ def test_copies_of_many_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} >= {(i, i) for i in range(1000)}
 
 
+def test_copies_of_long_and_short_items_are_found(spark):
+    long, rare = _text(1, 2000), [_text(50 + i, 5) + f" z{i}" for i in range(20)]
+    items = [long, _text(2, 400), *rare]
+    docs = [(0, _text(3, 75) + " " + long + " " + _text(4, 90)), (1, _text(5, 7) + " " + items[1]), (2, " ".join(rare))]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.share == 1} >= {(0, 0), (1, 1), *((2, i) for i in range(2, 22))}
+
+
 def test_pipeline_stages_chain(spark, small_dir):
     import corpus_pipeline
     found = corpus_pipeline.run(spark, small_dir)
