@@ -5,76 +5,71 @@ source of weight w may release its k-th block at k/w and must have it out by
 (k+1)/w.  Taking the released block with the earliest deadline each time keeps
 every source within one block of its target at every moment.
 
-The schedule is worked out for one period of :data:`PERIOD` blocks and repeats,
-so it doesn't grow with the documents.  When a source runs out, a new phase
-shares its time among the others by their weights; nothing is dropped.
+Times follow from the exact weights over the whole run, so no error adds up.
+When a source runs out, the others share its time by their weights; nothing is
+dropped.  The schedule is worked out on the driver and takes one number for each
+block.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpdata.llm.common import place_in_group
 from corpdata.sources.tables import read_table
 
-PERIOD = 1024
-"""Blocks in a repeating schedule; weights are rounded to multiples of one in so many."""
 BLOCK_ROWS = 16
-
-
-def quotas(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Blocks of each source in a period: in proportion, one at least, ``period`` in all."""
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    out = {s: max(1, int(x)) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (out[s] - exact[s], s))
-    k = 0
-    while (left := period - sum(out.values())) != 0:
-        s = by_rest[k % len(by_rest)] if left > 0 else max(out, key=lambda x: (out[x], x))
-        out[s] += 1 if left > 0 else -1
-        k += 1
-    return out
-
-
-def earliest_deadline_first(blocks: dict[str, int]) -> dict[str, list[int]]:
-    """The time slots of each source's blocks in one period of ``sum(blocks.values())`` slots."""
-    period = sum(blocks.values())
-    released: list[list[tuple[int, str]]] = [[] for _ in range(period)]
-    for s, n in blocks.items():
-        for k in range(n):
-            released[k * period // n].append((-(-(k + 1) * period // n), s))
-    ready: list[tuple[int, str]] = []
-    slots: dict[str, list[int]] = {s: [] for s in blocks}
-    for slot in range(period):
-        for job in released[slot]:
-            heapq.heappush(ready, job)
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[tuple]:
-    """The whole schedule: ``(source, first_block, n_blocks, first_slot, period, slots)`` rows.
-
-    A source without a positive weight follows when all others have run out.
-    """
-    left, done, start, rows = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        active = {s: weights[s] for s in left if weights.get(s, 0) > 0} or dict.fromkeys(left, 1.0)
-        share = quotas(active, max(period, len(active)))
-        times = min(left[s] // share[s] for s in active)
-        if times == 0:  # some source ends within this period
-            share, times = {s: min(left[s], share[s]) for s in active}, 1
-        slots, length = earliest_deadline_first(share), sum(share.values())
-        for s, n in share.items():
-            rows.append((s, done[s], n * times, start, length, slots[s]))
-            done[s] += n * times
-            left[s] -= n * times
-        left = {s: n for s, n in left.items() if n}
-        start += length * times
-    return rows
+ROW_BLOCKS = 1024
+"""Blocks of a source in one row of the schedule."""
+
+
+def due_times(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
+    """When each source's target reaches 0, 1, 2... blocks, up to all it has; ``weights`` are positive."""
+    # at level v a source has w * v blocks out, or all; the time is the sum over the sources
+    count, weight = (np.array([x[s] for s in blocks], float) for x in (blocks, weights))
+    order = np.argsort(count / weight, kind="stable")
+    ends = (count / weight)[order]
+    out = np.cumsum(count[order])
+    active = np.cumsum(weight[order][::-1])[::-1]
+    times = out + ends * np.append(active[1:], 0)
+    ends, times = np.append(0, ends), np.append(0, times)
+    # rounded, so that a whole number stays one
+    return {s: np.round(np.interp(np.arange(n + 1) / weights[s], ends, times), 6) for s, n in blocks.items()}
+
+
+def earliest_deadline_first(blocks: dict[str, int], weights: dict[str, float] | None = None) -> dict[str, np.ndarray]:
+    """The time slots of each source's blocks; without weights all sources end together."""
+    blocks = {s: n for s, n in blocks.items() if n}
+    if not blocks:
+        return {}
+    due = due_times(blocks, weights or blocks)
+    source = np.repeat(np.arange(len(blocks)), list(blocks.values()))
+    release = np.concatenate([np.floor(t[:-1]) for t in due.values()]).astype(np.int64)
+    # deadline and source in one number
+    job = np.concatenate([np.ceil(t[1:]) for t in due.values()]).astype(np.int64) * len(blocks) + source
+    order = np.lexsort((job, release))
+    release, job = release[order].tolist(), job[order].tolist()
+    taken, ready, k = np.empty(len(job), np.int64), [], 0
+    for slot in range(len(job)):
+        while k < len(job) and (release[k] <= slot or not ready):
+            heapq.heappush(ready, job[k])
+            k += 1
+        taken[slot] = heapq.heappop(ready) % len(blocks)
+    slots = np.split(np.argsort(taken, kind="stable"), np.cumsum(list(blocks.values()))[:-1])
+    return dict(zip(blocks, slots))
+
+
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
+    """The slots of all blocks.  Sources without a positive weight follow when all others have run out."""
+    first = {s: n for s, n in blocks.items() if weights.get(s, 0) > 0}
+    last = {s: n for s, n in blocks.items() if s not in first}
+    start = sum(first.values())
+    return earliest_deadline_first(first, weights) | {
+        s: slots + start for s, slots in earliest_deadline_first(last, dict.fromkeys(last, 1.0)).items()}
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id",
@@ -93,18 +88,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     counts = {r["source"]: r["n"] for r in docs.groupBy(F.coalesce(F.col(source_col), F.lit(null)).alias("source"))
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     targets = weights if weights is not None else {s: n ** temper for s, n in counts.items()}
-    plan = phases({s: -(-n // block_rows) for s, n in counts.items()}, targets)
-    spark = docs.sparkSession
-    schedule = spark.createDataFrame(
-        plan, "source string, first long, blocks long, start long, period long, slots array<long>")
-    by_source = schedule.groupBy("source").agg(F.array_sort(F.collect_list(
-        F.struct("first", "blocks", "start", "period", "slots"))).alias("phases"))
-    phase = F.filter("phases", lambda p: (p["first"] <= F.col("block")) & (F.col("block") < p["first"] + p["blocks"]))
-    slot = (F.col("p.start") + F.floor((F.col("block") - F.col("p.first")) / F.size("p.slots")) * F.col("p.period")
-            + F.get("p.slots", (F.col("block") - F.col("p.first")) % F.size("p.slots")))
+    slots = schedule({s: -(-n // block_rows) for s, n in counts.items()}, targets)
+    plan = docs.sparkSession.createDataFrame(
+        [(s, i // ROW_BLOCKS, x[i:i + ROW_BLOCKS].tolist()) for s, x in slots.items() for i in range(0, len(x), ROW_BLOCKS)],
+        "source string, part long, slots array<long>")
+    slot = F.get("slots", (F.col("block") % ROW_BLOCKS).cast("int"))
     return (rows.withColumn("block", F.floor(F.col("_nth") / block_rows))
-            .join(F.broadcast(by_source), "source")  # one row per source
-            .withColumn("p", F.get(phase, F.lit(0)))
+            .withColumn("part", F.floor(F.col("block") / ROW_BLOCKS))
+            .join(F.broadcast(plan), ["source", "part"])  # one number for each block
             .select(F.col("id").alias(id_col), F.when(F.col("source") != null, F.col("source")).alias(source_col),
                     "block", slot.alias("slot"),
                     (slot * block_rows + F.col("_nth") % block_rows).alias("position")))

@@ -138,7 +138,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, texts, empty):
 
 def test_mix_stays_within_a_block_of_its_targets():
     weights = {"a": 0.5, "b": 0.3, "c": 0.2}
-    share = mixing.quotas(weights, 100)
+    share = {s: round(100 * w) for s, w in weights.items()}
     order = sorted((slot, s) for s, slots in mixing.earliest_deadline_first(share).items() for slot in slots)
     seen = collections.Counter()
     for t, (slot, s) in enumerate(order, start=1):
@@ -147,6 +147,27 @@ def test_mix_stays_within_a_block_of_its_targets():
         assert all(abs(seen[x] - share[x] * t / 100) < 1 for x in share)
 
 
+def test_mix_stays_within_a_block_of_exact_weights_in_long_runs():
+    cases = [({i: 5000 for i in range(20)}, dict.fromkeys(range(20), 1.0)),
+             ({0: 1, 1: 40_000, 2: 31_000, 3: 7}, {0: 1.0, 1: 40_000.0, 2: 31_000.0, 3: 7.0}),
+             ({i: 30 for i in range(1500)}, {i: 30.0 + i % 2 for i in range(1500)}),
+             ({0: 9000, 1: 20_000, 2: 500}, {0: 2 ** 0.5, 1: 1.0, 2: 0.3})]
+    for blocks, weights in cases:
+        found = mixing.schedule(blocks, weights)
+        assert sorted(x for slots in found.values() for x in slots) == list(range(sum(blocks.values())))
+        left, time, done = dict(blocks), 0.0, dict.fromkeys(blocks, 0.0)
+        while left:  # from one source's end to the next, targets grow evenly
+            total = sum(weights[s] for s in left)
+            span = min((blocks[s] - done[s]) * total / weights[s] for s in left)
+            for s in left:
+                t = np.arange(np.ceil(time), np.floor(time + span) + 1)
+                target = done[s] + (t - time) * weights[s] / total
+                assert (abs(np.searchsorted(found[s], t) - target) < 1 + 1e-6).all()
+                done[s] += span * weights[s] / total
+            time += span
+            left = {s: n for s, n in left.items() if n - done[s] > 1e-6}
+
+
 def test_mix_keeps_every_document(docs, empty):
     found = mixing.mix_sources(docs, {"s1": 3.0, "s2": 1.0}, block_rows=2).collect()
     assert len({r.position for r in found}) == docs.count()
