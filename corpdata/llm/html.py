@@ -4,9 +4,9 @@ The pages of a host share templates.  Laying their element trees over each other
 gives the site's style tree: for each place in the template, how the presentation
 and the text there differ between pages.  Text that varies from page to page is
 content; text that most pages repeat in one presentation has low entropy and
-marks a branch as boilerplate.  What markup names outright (menus, forms,
-adverts, comments...) is dropped without statistics, and what stands in an
-``article`` or ``main`` element is content wherever it repeats.
+marks a branch as boilerplate, inside ``article`` and ``main`` elements too.  What
+markup names outright (menus, forms, adverts, comments...) is dropped without
+statistics.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpdata.llm.common import stored
 from corpdata.llm.urls import host_of
 from corpdata.sources.tables import read_table
 
@@ -59,12 +60,11 @@ LEAST_PAGES = 3
 
 @dataclass
 class Block:
-    """A run of text: its place in the style tree, the inline elements in it, and whether it is known to be content."""
+    """A run of text: its place in the style tree and the inline elements in it."""
 
     text: str
     node: int
     style: str
-    main: bool
 
 
 def blocks(html: str | None) -> list[Block]:
@@ -82,8 +82,8 @@ def blocks(html: str | None) -> list[Block]:
         if text:
             joined = " ".join(unescape("".join(text)).split())
             if joined:
-                _, node, _, main = next(e for e in reversed(stack) if e[0] in BLOCKS or not e[0])
-                out.append(Block(joined, node, " ".join(inline), main))
+                node = next(e for e in reversed(stack) if e[0] in BLOCKS or not e[0])[1]
+                out.append(Block(joined, node, " ".join(inline)))
             text.clear()
         inline.clear()
 
@@ -149,52 +149,52 @@ def _place(parent: int, tag: str, names: str) -> int:
 
 
 def main_text(html: str | None, noise: set[int] = frozenset()) -> str:
-    """The article's blocks joined by empty lines.
+    """The page's blocks but those at the places in ``noise``, joined by empty lines."""
+    return "\n\n".join(b.text for b in blocks(html) if b.node not in noise)
 
-    A page with an ``article`` or ``main`` element has its text there; of other
-    pages, all blocks count but those at the places in ``noise``.
+
+def page_blocks(pages: DataFrame) -> DataFrame:
+    """``id, url, host, page, nodes, texts, styles``: the blocks of pages given as ``id, url, host, html``.
+
+    ``page`` is equal for pages with equal blocks.
     """
-    found = blocks(html)
-    if any(b.main for b in found):
-        return "\n\n".join(b.text for b in found if b.main)
-    return "\n\n".join(b.text for b in found if b.node not in noise)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [blocks(html.as_py()) for html in batch.column(3)]
+            page = [xxhash.xxh64_intdigest("\n".join(f"{b.node} {b.text}" for b in f).encode("utf-8", "replace")) >> 1 for f in found]
+            yield pa.record_batch(
+                [*batch.columns[:3], pa.array(page, pa.int64()), pa.array([[b.node for b in f] for f in found], pa.list_(pa.int64())),
+                 *(pa.array([[getattr(b, x) for b in f] for f in found], pa.list_(pa.string())) for x in ("text", "style"))],
+                ["id", "url", "host", "page", "nodes", "texts", "styles"])
 
+    return pages.select("id", "url", "host", "html").mapInArrow(
+        parse, f"id {pages.schema['id'].dataType.simpleString()}, url string, host string, page long, "
+               "nodes array<long>, texts array<string>, styles array<string>")
 
-def site_noise(pages: DataFrame, html_col: str = "html") -> DataFrame:
+
+def site_noise(parsed: DataFrame) -> DataFrame:
     """Per host, the places of its style tree that hold boilerplate: ``host, noise`` (a list of places).
 
-    ``pages`` has ``host`` and the html.  A place's importance is one minus the
-    entropy of its texts over the host's pages, with a small share for how its
-    presentation varies.  Copies of a page count once.  A place must recur on
-    three pages and a twentieth of the host's, which bounds the list by the size
-    of the template.
+    ``parsed`` is as :func:`page_blocks` gives it.  A place's importance is the
+    entropy of its texts over the pages that have the place, with a small share
+    for how its presentation varies; how many other pages the host has doesn't
+    matter.  Pages with equal blocks count once.  A place must recur on three pages.
     """
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple] = []
-            for i, html in enumerate(batch.column(2)):
-                found = blocks(html.as_py())
-                if any(b.main for b in found):
-                    continue
-                host, page = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-                rows += {(host, page, b.node, xxhash.xxh64_intdigest(b.text) >> 1, b.style) for b in found}
-            if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["host", "page", "node", "text", "style"])
-
-    rows = pages.select("host", F.xxhash64(html_col).alias("page"), html_col)
-    own = rows.where(~F.coalesce(F.col(html_col).rlike(r"(?i)<(?:article|main)[\s>]"), F.lit(True)))
-    found = own.mapInArrow(places, "host string, page long, node long, text long, style string").distinct()
-    sizes = rows.groupBy("host", "page").agg(F.lit(1).alias("one")).groupBy("host").agg(F.sum("one").alias("pages"))
-
-    def entropy(value: str) -> DataFrame:
-        # of the pages on which each value stands, relative to all pages of the host
-        return (found.groupBy("host", "node", value).agg(F.count(F.lit(1)).alias("n")).join(sizes, "host")
-                .groupBy("host", "node", "pages").agg(F.sum("n").alias("seen"), F.sum(F.col("n") * F.log("n")).alias("repeat"))
-                .select("host", "node", "pages", "seen", (F.col("repeat") / F.col("seen") / F.log("pages")).alias(f"same_{value}")))
-
-    both = entropy("text").join(entropy("style").drop("pages", "seen"), ["host", "node"])
-    importance = (1 - STYLE_SHARE) * (1 - F.col("same_text")) + STYLE_SHARE * (1 - F.col("same_style"))
-    return (both.where((F.col("seen") >= LEAST_PAGES) & (F.col("seen") * 20 >= F.col("pages")) & (F.col("pages") > 1))
+    block = F.explode(F.arrays_zip("nodes", F.transform("texts", lambda t: F.xxhash64(t)).alias("texts"), "styles"))
+    found = (parsed.where("host is not null").select("host", "page", block.alias("b"))
+             .select("host", "page", F.col("b.nodes").alias("node"), F.col("b.texts").alias("text"), F.col("b.styles").alias("style"))
+             .distinct())
+    sizes = (found.groupBy("host", "node", "page").agg(F.lit(1).alias("one")).groupBy("host", "node")
+             .agg(F.sum("one").alias("pages")).where(F.col("pages") >= LEAST_PAGES))
+
+    def repeated(value: str) -> DataFrame:
+        # of the pages on which each value stands
+        return (found.groupBy("host", "node", value, "page").agg(F.lit(1).alias("one"))
+                .groupBy("host", "node", value).agg(F.sum("one").alias("n"))
+                .groupBy("host", "node").agg((F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias(f"same_{value}")))
+
+    importance = 1 - ((1 - STYLE_SHARE) * F.col("same_text") + STYLE_SHARE * F.col("same_style")) / F.log("pages")
+    return (sizes.join(repeated("text"), ["host", "node"]).join(repeated("style"), ["host", "node"])
             .where(importance < LOW_IMPORTANCE).groupBy("host").agg(F.collect_set("node").alias("noise")))
 
 
@@ -203,18 +203,13 @@ def extract_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
 
     Null, empty and purely technical pages have an empty text.
     """
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [main_text(html.as_py(), set(noise or ()))
-                     for html, noise in zip(batch.column(2), batch.column(3).to_pylist())]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
-                                   pa.array([len(t) for t in texts], pa.int64())], ["id", "url", "text", "n_chars"])
-
-    rows = pages.select(F.col(id_col).alias("id"), F.col("url").cast("string"), "html", host_of(F.col("url")).alias("host"))
-    noise = site_noise(rows)
-    id_type = rows.schema["id"].dataType.simpleString()
-    return (rows.join(noise, "host", "left").select("id", "url", "html", "noise")
-            .mapInArrow(extract, f"id {id_type}, url string, text string, n_chars long").withColumnRenamed("id", id_col))
+    parsed = stored(page_blocks(pages.select(
+        F.col(id_col).alias("id"), F.col("url").cast("string"), host_of(F.col("url")).alias("host"), "html")), "page-blocks")
+    # stored, so that its size is known and pages needn't be moved to join it
+    noise = stored(site_noise(parsed), "site-noise")
+    kept = F.filter("texts", lambda _, i: ~F.array_contains(F.coalesce("noise", F.array().cast("array<bigint>")), F.get("nodes", i)))
+    return (parsed.join(noise, "host", "left").select(F.col("id").alias(id_col), "url", F.array_join(kept, "\n\n").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

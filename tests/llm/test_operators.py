@@ -212,6 +212,13 @@ def test_page_text_by_markup_and_by_site(spark):
     assert {r.page_id: r.text for r in found} == {**{i: f"Story {i}\n\nMore {i}" for i in range(20)}, 20: ""}
 
 
+def test_repeated_places_go_from_articles_and_stories_beside_them_stay(spark):
+    rows = [(i, f"http://h.org/{i}", f"<main><div class=t><p>Story {i}</div><div class=z>Write to us</div></main>") for i in range(9)]
+    rows += [(i, f"http://t.org/{i}", f"<article class=x>Teaser</article><div class=s>Story {i}</div>") for i in range(9, 18)]
+    found = html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(18)}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # made-up personal data
     text = "card 4539 1488 0343 6467, not 4539148803436468; +1 (555) 010-9999, ann.b7@mail.example, 10.2.3.4, 31.12.1999, 1999-12-31"
