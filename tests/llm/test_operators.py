@@ -219,6 +219,12 @@ def test_repeated_places_go_from_articles_and_stories_beside_them_stay(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(18)}
 
 
+def test_boilerplate_goes_whatever_the_size_of_the_site(spark):
+    rows = [(i, f"http://h.org/{i}", f"<div class=t>Story {i}</div>" + "<div class=z>All rights kept</div>" * (i < 10)) for i in range(1000)]
+    found = html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(1000)}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # made-up personal data
     text = "card 4539 1488 0343 6467, not 4539148803436468; +1 (555) 010-9999, ann.b7@mail.example, 10.2.3.4, 31.12.1999, 1999-12-31"
