@@ -18,9 +18,18 @@ from corpdata.sources.tables import read_table
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 CARD = r"(?<![\w.+-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]|\.[0-9])"
-PHONE = r"(?<![\w+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![\w-])"
 IPV4 = r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])"
 DATE = r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w/-]|\.[0-9])"
+_DIGIT = "[ ().-]{0,2}[0-9]"  # written out for each digit below, as look-behinds take no repeated groups
+_PHONE_START = r"(?<![\w+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})"
+_KNOWN_LENGTHS = "|".join((
+    "(?:45|47|65)" + _DIGIT * 8, "(?:27|31|33|34|41|48|61|351|420)" + _DIGIT * 9, "(?:1|7|30|44|52|90|91)" + _DIGIT * 10,
+    "32[ ().-]{0,2}4[ ().-]{0,2}[5-9]" + _DIGIT * 7, "32(?![ ().-]{0,2}4[ ().-]{0,2}[5-9])" + _DIGIT * 8))
+"""Country codes whose numbers have a fixed length, with that many digits."""
+PHONE = (rf"(?:{_PHONE_START}(?:[ .-]?[0-9]{{2,4}}){{2,4}}(?![\w-])(?<=\+(?:{_KNOWN_LENGTHS}))"
+         # others have 15 digits at most and end before an address or a date
+         rf"|{_PHONE_START}(?:[ .-]?[0-9]{{2,4}}){{2}}(?:[ .-]?(?!{IPV4}|{DATE})[0-9]{{2,4}}){{0,2}}(?![\w-])"
+         rf"(?<=\+[0-9]{_DIGIT * 5}{f'(?:{_DIGIT})?' * 9}))")
 ANY = "|".join((EMAIL, IPV4, DATE, PHONE, CARD))
 
 ROUNDS = 8

@@ -241,6 +241,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert found[1].n_replaced == 6
 
 
+def test_phone_numbers_end_before_other_numbers(spark):
+    # made-up personal data
+    phones = ["+1 (826) 555-4081", "+33 1 23 45 67 89", "+32 2 555 12 34", "+32 475 12 34 56", "+44 20 7946 0958", "+352 26 12 34"]
+    after = ["", " 190.137.223.204", " 2024-05-06", " 31.12.1999"]
+    counts = [" 2024", " 150 people"]  # only a known length tells these from a phone number's end
+    rows = [(p, a, p + a) for p in phones for a in after + counts * (p != phones[-1])]
+    df = spark.createDataFrame(rows, "phone string, after string, text string")
+    found = df.select("phone", "after", F.regexp_extract_all("text", F.lit(personal.ANY), F.lit(0)).alias("found")).collect()
+    assert {(r.phone, r.after): r.found for r in found} == {
+        (p, a): [p] + [a.strip()] * (a in after[1:]) for p, a, _ in rows}
+    new = {r.doc_id: r.text for r in personal.replace_personal(
+        spark.createDataFrame([(1, phones[0]), (2, phones[0] + after[1])], "doc_id long, text string"), "k").collect()}
+    assert new[2].startswith(new[1] + " ") and "190.137" not in new[2]
+
+
 def test_number_permutation_is_one_to_one(spark):
     df = spark.range(271 * 270).select(personal.permute_number(F.col("id"), 271, 270, "k").alias("n"))
     assert tuple(df.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()) == (271 * 270, 0, 271 * 270 - 1)
