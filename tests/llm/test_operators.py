@@ -290,6 +290,14 @@ def test_copies_of_long_and_short_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found if r.share == 1} >= {(0, 0), (1, 1), *((2, i) for i in range(2, 22))}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    import corpus_pipeline
+    a, b, c = (_text(i, 60) for i in range(3))
+    rows = [(7, a), (7, a), (3, a), (None, a), (None, b), (None, b), (5, c)]
+    found = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(found.collect(), key=str) == sorted([(3, a), (None, b), (5, c)], key=lambda r: f"Row(doc_id={r[0]}, text={r[1]!r})")
+
+
 def test_pipeline_stages_chain(spark, small_dir):
     import corpus_pipeline
     found = corpus_pipeline.run(spark, small_dir)
