@@ -40,7 +40,7 @@ def _number_chars_only(s: Column) -> Column:
     return F.translate(s, NUMBER_CHARS, "") == ""
 
 
-def _parse(s: Column, type_: str) -> Column:
+def parse_number(s: Column, type_: str) -> Column:
     """``s`` cast to ``type_`` when it is a plain number, else null.
 
     Spark's text-to-number casts accept exactly the plain-number grammar
@@ -54,7 +54,7 @@ def _parse(s: Column, type_: str) -> Column:
 
 def is_plain_number(c) -> Column:
     """True when the text, surrounding spaces removed, is a plain number."""
-    return _parse(strip_spaces(c), "double").isNotNull()
+    return parse_number(strip_spaces(c), "double").isNotNull()
 
 
 def plain_number(c) -> Column:
@@ -62,7 +62,7 @@ def plain_number(c) -> Column:
 
     Decimal commas are not numbers here (filing KPI rules).
     """
-    return _parse(strip_spaces(c), "double")
+    return parse_number(strip_spaces(c), "double")
 
 
 def is_blank(c) -> Column:
@@ -75,23 +75,14 @@ def comma_amount_text(c) -> Column:
     return F.translate(strip_spaces(c), ",", ".")
 
 
-def amount(c, type_: str = SUM_TYPE) -> Column:
-    """Account amount as an exact decimal; null when not a finite plain number.
-
-    Commas become dots first, so ``12,5`` reads 12.5 while ``1.234,56`` (two
-    dots) is unreadable.  ``NaN``, empty and out-of-range values give null.
-    """
-    return _parse(comma_amount_text(c), type_)
-
-
 def is_amount(c) -> Column:
     """True when the text reads as an amount, however large or precise."""
-    return _parse(comma_amount_text(c), "double").isNotNull()
+    return parse_number(comma_amount_text(c), "double").isNotNull()
 
 
 def cents(c) -> Column:
     """Amount rounded half up to cents as ``decimal(20,2)``; null when unreadable or too large."""
-    return F.round(amount(c, "decimal(38,10)"), 2).try_cast("decimal(20,2)")
+    return parse_number(comma_amount_text(c), "decimal(20,2)")
 
 
 def safe_ratio(num, den, scale: float = 1.0) -> Column:

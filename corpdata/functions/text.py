@@ -18,10 +18,15 @@ def squish(c) -> Column:
     return F.regexp_replace(F.regexp_replace(_col(c), f"^{_WS}+|{_WS}+$", ""), f"{_WS}+", " ")
 
 
+APART = "\ue000"
+"""Stands for the dotless i, which case folding keeps apart from i."""
+
+
 def fold(c) -> Column:
-    """Case-folded (``ß`` equals ``SS``), squished text; accents are kept."""
-    # lower() leaves these two letters apart from their other forms
-    return F.replace(F.replace(F.lower(squish(c)), F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
+    """Case-folded (``ß`` equals ``SS``, ``ﬁ`` equals ``FI``), squished text; accents are kept."""
+    # all forms of a letter share their capital, except the capital ß and the last sigma of a word
+    capitals = F.replace(F.upper(F.translate(squish(c), "ı", APART)), F.lit("ẞ"), F.lit("SS"))
+    return F.translate(F.lower(capitals), f"ς{APART}", "σı")
 
 
 def contains_match(c, pattern: str, literal: bool = False) -> Column:

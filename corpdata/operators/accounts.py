@@ -3,8 +3,8 @@
 Every company-year is one conditional aggregation over the latest landing of
 its files: each metric is ``sum(amount) filter (code = c)``.  That replaces a
 pivot plus three joins by one partial (map-side) aggregation and one shuffle.
-Repeated codes and amended filings of the same year add up; amounts are summed
-as exact decimals so the result does not depend on row order.
+Repeated codes and amended filings of the same year add up; sums are exact,
+whatever the size of the amounts, and do not depend on row order.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpdata.functions import exact as X
 from corpdata.functions import numbers as N
 from corpdata.operators.landings import file_year, latest_landing
 
@@ -47,6 +48,10 @@ METRIC_LABELS = ("Chiffre d'affaires", "Achats", "Variation des stocks", "EBIT",
                  "Ratio de liquidité", "Taux d'endettement")
 
 
+SUM_METRICS = {**{m: (c,) for m, c in CODE_METRICS.items()}, **GROUP_METRICS}
+"""Account codes added up in each summed metric."""
+
+
 def account_sums(lines: DataFrame) -> DataFrame:
     """Per company-year: the summed amount of every metric code, 0 when absent.
 
@@ -54,22 +59,38 @@ def account_sums(lines: DataFrame) -> DataFrame:
     ``code`` and ``value``.  Only company-years with a statement code line,
     readable or not, are kept.
     """
-    codes = metric_codes()
-    base = (lines.filter(F.col("code").isin(*codes))
-            .select(F.col("enterprise_number").alias("enterprise"),
-                    file_year().alias("year"), "code", N.amount("value").alias("_amt"))
+    base = (lines.filter(F.col("code").isin(*metric_codes()))
+            .select(F.col("enterprise_number").alias("enterprise"), file_year().alias("year"), "code",
+                    F.inline(X.parts("value")))
             .filter(F.col("year").isNotNull()))
-    amt = F.col("_amt")
+    aggs = [F.sum(F.when(F.col("code").isin(*codes), F.col("value"))).alias(m) for m, codes in SUM_METRICS.items()]
+    aggs.append(F.bool_or(F.col("code").isin(*STATEMENT_CODES)).alias("has_statement"))
+    return join_bands(base.groupBy(*GOLD_KEY, "band").agg(*aggs))
 
-    def total(code_list):
-        return F.coalesce(F.sum(F.when(F.col("code").isin(*code_list), amt)),
-                          F.lit(0).cast(N.SUM_TYPE))
 
-    aggs = [total([c]).alias(name) for name, c in CODE_METRICS.items()]
-    aggs += [total(cs).alias(name) for name, cs in GROUP_METRICS.items()]
-    aggs.append(F.bool_or(F.col("code").isin(*STATEMENT_CODES)).alias("_has_statement"))
-    return (base.groupBy(*GOLD_KEY).agg(*aggs)
-            .filter("_has_statement").drop("_has_statement"))
+def join_bands(sums: DataFrame) -> DataFrame:
+    """Company-years with a statement line, their metrics joined from the exact sums of each band.
+
+    ``sums`` has ``enterprise, year, band``, the summed metrics and
+    ``has_statement``.  Band 0 alone holds nearly all amounts, so the other
+    bands are gathered on the side and the exact join only runs where there are any.
+    """
+    metrics = list(SUM_METRICS)
+    values = F.array(*[F.coalesce(F.col(m), F.lit(0).cast(N.SUM_TYPE)) for m in metrics])
+    rows = (sums.groupBy(*GOLD_KEY)
+            .agg(*[F.coalesce(F.sum(F.when(F.col("band") == 0, F.col(m))), F.lit(0)).cast(N.SUM_TYPE).alias(m) for m in metrics],
+                 F.collect_list(F.when(F.col("band") != 0, F.struct("band", values.alias("values")))).alias("_rest"),
+                 F.bool_or("has_statement").alias("_kept"))
+            .filter("_kept"))
+
+    def total(base, i):
+        rest = F.transform("_rest", lambda r: F.struct(r["band"].alias("band"), F.get(r["values"], i).alias("value")))
+        return X.joined(F.concat(F.array(F.struct(F.lit(0).alias("band"), base.alias("value"))), rest))
+
+    exact = F.when(F.size("_rest") > 0, F.transform(F.array(*metrics), total))
+    return (rows.withColumn("_exact", exact)
+            .select(*GOLD_KEY, *[F.coalesce(F.get("_exact", F.lit(i)), F.col(m).cast("double")).alias(m)
+                                 for i, m in enumerate(metrics)]))
 
 
 def gold_ratios(sums: DataFrame) -> DataFrame:

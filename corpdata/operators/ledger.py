@@ -58,6 +58,7 @@ def fold_outcomes(outcomes: DataFrame) -> DataFrame:
                  F.min(F.when(terminal, F.col("seq"))).alias("_first_seq"),
                  F.max_by("outcome", F.when(F.col("outcome").isNotNull(), F.col("seq")))
                  .alias("_last"),
+                 F.max(F.when(F.col("outcome").isNotNull(), F.col("seq"))).alias("_last_seq"),
                  F.count_distinct("seq").alias("_n")))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpdata.sources.parts import PartedTable
 from corpdata.sources.store import Warehouse
 
 
@@ -28,16 +29,42 @@ def merge_replace(target: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     return kept.unionByName(updates.select(*target.columns))
 
 
-def upsert(wh: Warehouse, name: str, updates: DataFrame, keys: Sequence[str],
-           partition_by: Sequence[str] | None = None) -> DataFrame:
+def upsert(wh: Warehouse, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge ``updates`` into table ``name``, write it as a new version and return it.
 
-    A merge reads the updates twice, so they are computed once into a
+    A merge reads the updates several times, so they are computed once into a
     checkpoint; two updates of the same key are refused.
     """
+    updates = updates.checkpoint()
+    assert_unique(updates, keys, f"updates of {name}")
     current = wh.read(name)
     if current is not None:
-        updates = updates.checkpoint()
-        assert_unique(updates, keys, f"updates of {name}")
         updates = merge_replace(current.select(*updates.columns), updates, keys)
-    return wh.write(updates, name, partition_by)
+    return wh.write(updates, name)
+
+
+def upsert_parts(wh: Warehouse, name: str, updates: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+    """Merge ``updates`` into a table stored in one part for each value of ``part``, one of the ``keys``.
+
+    Only parts in which a row is new or differs are written again; ``part`` must
+    have few values, which reach the driver.  Two updates of the same key are refused.
+    """
+    updates = updates.checkpoint()
+    assert_unique(updates, keys, f"updates of {name}")
+    table = PartedTable(wh, name)
+
+    def parts_of(rows: DataFrame) -> list:
+        return [r[part] for r in rows.select(part).distinct().collect()]
+
+    touched = parts_of(updates)
+    current = table.read(map(str, touched))
+    rows = updates
+    if current is not None:
+        current = current.select(*updates.columns)
+        touched = parts_of(updates.subtract(current))
+        changed = F.col(part).isin(touched)
+        rows = merge_replace(current.filter(changed), updates.filter(changed), keys)
+    if touched or not table.exists():
+        table.replace(rows, part, touched)
+    stored = table.read()
+    return updates if stored is None else stored.select(*updates.columns)

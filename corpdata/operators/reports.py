@@ -34,15 +34,12 @@ def kpi_display(kpis: DataFrame) -> DataFrame:
 
 def financial_history(gold: DataFrame, years) -> DataFrame:
     """One row per company and metric, labelled, with one column per year."""
-    pairs = ", ".join(f"{i + 1}, '{m}', {m}" for i, m in enumerate(GOLD_METRICS))
-    long = gold.selectExpr("enterprise", "year",
-                           f"stack({len(GOLD_METRICS)}, {pairs}) AS (pos, metric, value)")
-    labels = F.element_at(F.array(*[F.lit(x) for x in METRIC_LABELS]), F.col("pos"))
-    wide = (long.groupBy("enterprise", "metric", "pos")
-            .agg(*[F.max(F.when(F.col("year") == y, F.col("value"))).alias(f"y{y}")
-                   for y in years]))
-    return wide.select("enterprise", "metric", F.col("pos").cast("int").alias("pos"),
-                       labels.alias("label"), *[f"y{y}" for y in years])
+    metrics = F.struct(*GOLD_METRICS)
+    companies = gold.groupBy("enterprise").agg(*[F.max(F.when(F.col("year") == y, metrics)).alias(f"y{y}") for y in years])
+    rows = [F.struct(F.lit(m).alias("metric"), F.lit(i + 1).alias("pos"), F.lit(label).alias("label"),
+                     *[F.col(f"y{y}")[m].alias(f"y{y}") for y in years])
+            for i, (m, label) in enumerate(zip(GOLD_METRICS, METRIC_LABELS))]
+    return companies.select("enterprise", F.inline(F.array(*rows)))
 
 
 REVENUE = "Chiffre d'affaires"

@@ -2,8 +2,7 @@
 
 Saved listing pages are walked per company in offset order the way the pager
 walks them: a missing or broken page stops the walk, and so does an empty page
-or reaching the announced total.  The walk is a set of window aggregates over
-each company's pages, so no company's pages are collected into one value.
+or reaching the announced total.
 """
 
 from __future__ import annotations
@@ -18,81 +17,42 @@ DONE = "DONE"
 MIN_VALID_BYTES = 1000
 
 
-def latest_pages(responses: DataFrame) -> DataFrame:
-    """Per (company, offset) the statute page with the latest fetch (ties: greatest body)."""
-    pages = responses.filter(F.col("source") == "statutes")
-    keep = F.struct("fetched_at", "http_status", "content_type", "body")
-    return (pages.groupBy("enterprise_number", "page_offset")
-            .agg(F.max_by(keep, F.struct("fetched_at", "body")).alias("_p"))
-            .select("enterprise_number", "page_offset", "_p.*"))
-
-
-BLOCK = 1024
-"""Pages per block in the two-level running count of a company's listing."""
-
-
-def running_items(pages: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Add ``cum``: items on the company's pages up to and including this one.
-
-    Two levels, so no task holds all pages of a company: a running sum inside
-    blocks of ``block`` page indices, plus a running sum over the block totals
-    (``block`` times fewer rows).
-    """
-    p = pages.withColumn("_b", F.floor(F.col("k") / block))
-    totals = (p.groupBy("enterprise_number", "_b").agg(F.sum("n_items").alias("_bt")))
-    wb = (Window.partitionBy("enterprise_number").orderBy("_b")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    before = totals.withColumn("_base", F.coalesce(F.sum("_bt").over(wb), F.lit(0))).drop("_bt")
-    wi = (Window.partitionBy("enterprise_number", "_b").orderBy("k")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (p.join(before, ["enterprise_number", "_b"])
-            .withColumn("cum", F.col("_base") + F.sum("n_items").over(wi))
-            .drop("_b", "_base"))
-
-
-def listing_walk(responses: DataFrame, page_size: int = PAGE_SIZE,
-                 block: int = BLOCK) -> DataFrame:
+def listing_walk(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Statutes collected per company, in walk order, with a 1-based ``pos``.
 
     The walk visits page indices 0, 1, 2, ... (offset / page size) and stops
     before the first missing or broken page, or after the first page that is
-    empty or reaches the announced total.  Each cut-off is a per-company
-    minimum (an aggregation), and the running item count is two-level, so a
-    company with a huge listing is spread over many tasks.
+    empty or reaches the announced total.  Of a page saved several times the
+    latest fetch counts (ties: greatest body).
+
+    The pages are shuffled and sorted once; all windows below run over that one
+    order, a page at a time, and spill where a company has very many.
     """
-    p = latest_pages(responses).filter((F.col("page_offset") >= 0)
-                                       & (F.col("page_offset") % page_size == 0))
-    j = F.from_json("body", STATUTE_LISTING_SCHEMA)
+    json = F.from_json("body", STATUTE_LISTING_SCHEMA)
     valid = ((F.col("http_status") == 200)
              & F.coalesce(F.col("content_type"), F.lit("")).contains("application/json")
              & F.json_object_keys("body").isNotNull())
-    p = p.select("enterprise_number", (F.col("page_offset") / page_size).cast("long").alias("k"),
-                 valid.alias("valid"), j.alias("j"))
-    n_items = F.when(F.col("j.statutes").isNull(), F.lit(0)).otherwise(F.size("j.statutes"))
-    p = p.withColumn("n_items", n_items).withColumn(
-        "total", F.coalesce(F.col("j.totalItems"), F.lit(0)))
-    p = running_items(p, block)
-    # first missing index: 0 when page 0 is absent, else the first k + 1 that is absent
-    nxt = p.select("enterprise_number", (F.col("k") - 1).alias("k"), F.lit(True).alias("_has_next"))
-    missing = (p.select("enterprise_number", "k").join(nxt, ["enterprise_number", "k"], "left")
-               .groupBy("enterprise_number")
-               .agg(F.min(F.when(F.col("_has_next").isNull(), F.col("k") + 1)).alias("_gap_after"),
-                    F.min("k").alias("_first_k")))
-    stop_after = (F.col("n_items") == 0) | (F.col("cum") >= F.col("total"))
-    cuts = (p.groupBy("enterprise_number")
-            .agg(F.min(F.when(~F.col("valid"), F.col("k"))).alias("_first_bad"),
-                 F.min(F.when(stop_after, F.col("k"))).alias("_first_stop"))
-            .join(missing, "enterprise_number"))
-    limit = F.when(F.col("_first_k") > 0, F.lit(0)).otherwise(F.col("_gap_after"))
-    walked = (p.join(cuts, "enterprise_number")
-              .filter((F.col("k") < limit)
-                      & (F.col("_first_bad").isNull() | (F.col("k") < F.col("_first_bad")))
-                      & (F.col("_first_stop").isNull() | (F.col("k") <= F.col("_first_stop")))))
-    items = walked.select("enterprise_number", (F.col("cum") - F.col("n_items")).alias("_base"),
-                          F.posexplode("j.statutes").alias("_i", "s"))
-    return items.select("enterprise_number",
-                        (F.col("_base") + F.col("_i") + 1).cast("int").alias("pos"),
-                        "s.documentId", "s.deedDate", "s.documentStatus", "s.documentTitle")
+    company = Window.partitionBy("enterprise_number")
+    saved = company.orderBy("k", F.desc("fetched_at"), F.desc("body"))
+    walk = company.orderBy("k")
+    before = walk.rowsBetween(Window.unboundedPreceding, -1)
+    pages = (responses.filter((F.col("source") == "statutes") & (F.col("page_offset") >= 0)
+                              & (F.col("page_offset") % page_size == 0))
+             .withColumn("k", (F.col("page_offset") / page_size).cast("long"))
+             .withColumn("_previous", F.lag("k").over(saved))
+             .filter(F.col("_previous").isNull() | (F.col("_previous") != F.col("k")))
+             .select("enterprise_number", "k", valid.alias("_valid"), json.alias("_j")))
+    items = F.coalesce(F.size("_j.statutes"), F.lit(0))
+    pages = (pages.withColumn("_items", F.when(items > 0, items).otherwise(0))
+             .withColumn("_base", F.coalesce(F.sum("_items").over(before), F.lit(0)))
+             .withColumn("_reached", F.col("_valid") & (F.row_number().over(walk) - 1 == F.col("k"))))
+    ends = (~F.col("_reached") | (F.col("_items") == 0)
+            | (F.col("_base") + F.col("_items") >= F.coalesce("_j.totalItems", F.lit(0))))
+    walked = (pages.withColumn("_ended", F.coalesce(F.bool_or(ends).over(before), F.lit(False)))
+              .filter(F.col("_reached") & ~F.col("_ended")))
+    return (walked.select("enterprise_number", "_base", F.posexplode("_j.statutes").alias("_i", "s"))
+            .select("enterprise_number", (F.col("_base") + F.col("_i") + 1).cast("int").alias("pos"),
+                    "s.documentId", "s.deedDate", "s.documentStatus", "s.documentTitle"))
 
 
 def statute_path(enterprise, deed_date, document_id):

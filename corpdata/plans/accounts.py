@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpdata.functions.exact import exact_sums
 from corpdata.operators import accounts as A
 from corpdata.operators import landings as L
-from corpdata.operators.merge import upsert
+from corpdata.operators.merge import upsert_parts
 from corpdata.plans import sqlparts as S
 from corpdata.sources.store import Warehouse
 from corpdata.sources.tables import read_table
@@ -29,12 +30,12 @@ def gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from the landed lines and upsert it by (enterprise, year).
 
-    Stored company-years absent from this run stay.  The merged table is written
-    as a new version partitioned by year, so a rerun after a stop re-derives the
-    same rows and never reads a half-written version.
+    Stored company-years absent from this run stay.  Only years in which a row
+    changed are written again; a rerun after a stop gives the same rows and
+    never reads a half-written version.
     """
-    return upsert(Warehouse.for_data(spark, data_dir), "gold", gold_table(spark, data_dir),
-                  A.GOLD_KEY, partition_by=["year"])
+    return upsert_parts(Warehouse.for_data(spark, data_dir), "gold", gold_table(spark, data_dir),
+                  A.GOLD_KEY, "year")
 
 
 GOLD_BUILD_SQL = f"WITH {S.GOLD_CTES}\nSELECT * FROM gold"
@@ -88,16 +89,16 @@ def amended_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-years filed under several references, whose amounts gold adds up."""
     lines = filing_lines(spark, data_dir)
     files = L.with_file_parts(lines.select(*L.FILE_KEY).distinct()).filter(F.col("year").isNotNull())
-    revenue = (L.latest_landing(lines, F.col("code") == "70").groupBy(*L.FILE_KEY)
-               .agg(F.sum(A.N.amount("value")).alias("rev")))
-    per_file = files.join(revenue, L.FILE_KEY, "left")
-    return (per_file.groupBy("enterprise_number", "year")
-            .agg(F.count_distinct("reference").cast("int").alias("n_filings"),
-                 F.array_sort(F.collect_set("reference")).alias("references"),
-                 F.coalesce(F.sum("rev"), F.lit(0)).cast("double").alias("revenue_summed"),
-                 F.coalesce(F.max_by("rev", "reference"), F.lit(0)).cast("double")
-                 .alias("revenue_last"))
-            .filter(F.col("n_filings") >= 2))
+    amended = (files.groupBy("enterprise_number", "year")
+               .agg(F.count_distinct("reference").cast("int").alias("n_filings"),
+                    F.array_sort(F.collect_set("reference")).alias("references"))
+               .filter(F.col("n_filings") >= 2))
+    key = ["enterprise_number", "year"]
+    last = amended.select(*key, F.element_at("references", -1).alias("_last"))
+    revenue = L.with_file_parts(L.latest_landing(lines, F.col("code") == "70")).join(last, key)
+    sums = exact_sums(revenue, key, {"revenue_summed": F.col("value"),
+                                     "revenue_last": F.when(F.col("reference") == F.col("_last"), F.col("value"))})
+    return amended.join(sums, key, "left").fillna(0.0, ["revenue_summed", "revenue_last"])
 
 
 AMENDED_FILINGS_SQL = f"""WITH {S.LATEST_LINES},

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpdata.functions.dates import utc_date
-from corpdata.functions import numbers as N
+from corpdata.functions.exact import exact_sums
 from corpdata.functions.numbers import digits
 from corpdata.operators import accounts as A
 from corpdata.operators import filings as O
 from corpdata.operators import landings as L
 from corpdata.operators import ledger as G
 from corpdata.operators import register as R
-from corpdata.operators.downloads import due_downloads, land
-from corpdata.operators.merge import merge_replace, upsert
+from corpdata.operators.downloads import FileStore, newest_contents
+from corpdata.operators.merge import upsert_parts
 from corpdata.plans import sqlparts as S
 from corpdata.plans.accounts import filing_lines, gold_table
 from corpdata.plans.register import cohort, silver_table
@@ -86,13 +86,10 @@ def filing_kpis_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_filing_downloads(spark: SparkSession, data_dir: str, plan: DataFrame) -> DataFrame:
     """Land the valid downloads whose path is in ``plan``; returns the store as written."""
-    wh = Warehouse.for_data(spark, data_dir)
-    store = wh.read("filing_downloads")
     downloads = O.valid_downloads(read_table(spark, data_dir, "filing_payload"))
-    due = (due_downloads(store, downloads).join(plan.select("path", "kind").distinct(), "path")
-           .checkpoint())  # read for the new files and for the kept ones
-    landed = land(store, downloads, due)
-    return wh.write(landed.select("path", "kind", "fetched_at", "n_bytes", "content"), "filing_downloads")
+    planned = downloads.select("path", "fetched_at").join(plan.select("path", "kind").distinct(), "path")
+    store = FileStore(Warehouse.for_data(spark, data_dir), "filing_downloads")
+    return store.land(planned, newest_contents(downloads)).select("path", "kind", "fetched_at", "n_bytes", "content")
 
 
 def filing_payload_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +122,7 @@ def gold_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         lines = filing_lines(spark, data_dir).limit(0)
     gold = A.upsert_keys(A.zero_fill(A.gold_ratios(A.account_sums(lines))))
-    return upsert(wh, "gold_from_files", gold, A.GOLD_KEY, partition_by=["year"])
+    return upsert_parts(wh, "gold_from_files", gold, A.GOLD_KEY, "year")
 
 
 def _field_sql(group: int) -> str:
@@ -161,25 +158,20 @@ def filing_kpis_build(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.concat(F.col("year").cast("string"), F.lit("_"), F.col("reference"),
                               F.lit(".csv")).alias("file_name"))
              .dropDuplicates(["path"]))
-    lines = filing_lines(spark, data_dir).join(files.select(*L.FILE_KEY), L.FILE_KEY, "left_semi")
-    landed = (L.latest_landing(lines).join(files, L.FILE_KEY)
-              .select("path", "landed_at", "line_no", "code", "value"))
-    wh = Warehouse.for_data(spark, data_dir)
-    current = wh.read("filing_store")
-    if current is None:
-        merged = landed
-    else:
-        stored = current.groupBy("path").agg(F.max("landed_at").alias("_stored_at"))
-        newer = (landed.join(stored, "path", "left")
-                 .filter(F.coalesce(F.col("landed_at") >= F.col("_stored_at"), F.lit(True)))
-                 .drop("_stored_at").checkpoint())  # used twice by the merge
-        merged = merge_replace(current, newer, ["path"])
-    store = wh.write(merged, "filing_store")
+    lines = filing_lines(spark, data_dir)
+
+    def landed(due: DataFrame) -> DataFrame:
+        names = due.join(files, "path").select("path", *L.FILE_KEY, "landed_at")
+        return (lines.join(names, [*L.FILE_KEY, "landed_at"])
+                .select("path", "landed_at", "line_no", "code", "value").dropDuplicates())
+
+    landings = lines.select(*L.FILE_KEY, "landed_at").distinct().join(files, L.FILE_KEY).select("path", "landed_at")
+    store = FileStore(Warehouse.for_data(spark, data_dir), "filing_store", stamp="landed_at").land(landings, landed)
     planned = store.join(files, "path").drop("path")
     return O.filing_kpis(plan, L.code_values(planned))
 
 
-def _kpi_sql() -> str:
+def _kpi_sql(lines: str) -> str:
     codes = O.KPI_NUMERIC_CODES
 
     def v(c):
@@ -187,8 +179,8 @@ def _kpi_sql() -> str:
                 "ELSE 0 END)")
 
     cols = ",\n    ".join(f"{v(c)} AS \"c{c}\"" for c in codes)
-    return f"""{DEPOSITS_CURRENT}, {DOWNLOAD_PLAN}, {S.LATEST_LINES},
-items AS (SELECT enterprise_number, year, reference, year || '_' || reference || '.csv' AS file_name
+    return f"""{DEPOSITS_CURRENT}, {DOWNLOAD_PLAN}, {lines},
+items AS (SELECT DISTINCT enterprise_number, year, reference, year || '_' || reference || '.csv' AS file_name
           FROM plan WHERE kind = 'csv'),
 kept AS (SELECT enterprise_number, file_name, {S.strip_sql('code')} AS code, line_no, value
          FROM latest_lines WHERE line_no >= 1),
@@ -210,11 +202,10 @@ k AS (SELECT i.enterprise_number, i.year, i.reference, p.entity, p.period_end,
   FROM items i JOIN per_file p USING (enterprise_number, file_name))"""
 
 
-KPI_CTES = _kpi_sql()
+KPI_CTES = _kpi_sql(S.LATEST_LINES)
 """CTEs ending in ``k``: per-filing code values of the planned CSV filings."""
 
-FILING_KPIS_BUILD_SQL = f"""WITH {KPI_CTES}
-SELECT enterprise_number, year, reference, entity, period_end,
+KPI_ROWS = """SELECT enterprise_number, year, reference, entity, period_end,
   ca AS chiffre_affaires, mb AS marge_brute, ebitda, ebit, rn AS resultat_net,
   round_even(mb / nullif(ca, 0) * 100, 2) AS taux_marge_brute,
   round_even(ebitda / nullif(ca, 0) * 100, 2) AS taux_ebitda,
@@ -223,6 +214,40 @@ SELECT enterprise_number, year, reference, entity, period_end,
   fp AS fonds_propres, ta AS total_actif, round_even(fp / nullif(ta, 0) * 100, 2) AS autonomie_fin
 FROM k"""
 
+FILING_KPIS_BUILD_SQL = f"WITH {KPI_CTES}\n{KPI_ROWS}"
+
+
+FILING_PATH = r"(?s)^csv/([0-9]{10})/([0-9]{4})_(.*)\.csv$"
+"""Where a filing's CSV body lands: company, year and reference."""
+
+
+def filing_kpis_from_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs of each planned CSV filing from the newest valid download of its body, without landing anything."""
+    plan = deposit_download_plan(spark, data_dir)
+    downloads = O.valid_downloads(read_table(spark, data_dir, "filing_payload").filter(F.col("path").rlike(FILING_PATH)))
+    newest = downloads.groupBy("path").agg(F.max("fetched_at").alias("fetched_at"))
+    planned = newest.join(plan.filter(F.col("kind") == "csv").select("path"), "path", "left_semi")
+
+    def part(i: int) -> Column:
+        return F.regexp_extract("path", FILING_PATH, i)
+
+    files = newest_contents(downloads)(planned).select(part(1).alias("enterprise_number"), part(2).cast("int").alias("year"),
+                                                       part(3).alias("reference"), "content")
+    lines = O.body_lines(files).withColumn("file_name", F.concat_ws("_", "year", F.concat("reference", F.lit(".csv"))))
+    items = lines.select("enterprise_number", "year", "reference", F.lit("csv").alias("kind")).distinct()
+    return O.filing_kpis(items, L.code_values(lines))
+
+
+BODY_LINES = f"""{LANDED_DOWNLOADS},
+file_lines AS (SELECT path, rtrim(unnest(lines), chr(13)) AS line, generate_subscripts(lines, 1) - 1 AS line_no
+               FROM (SELECT path, string_split(decode(content, 'replace'), chr(10)) AS lines FROM landed WHERE kind = 'csv')),
+latest_lines AS (
+  SELECT regexp_extract(path, '^csv/([0-9]{{10}})/', 1) AS enterprise_number, regexp_extract(path, '[^/]+$') AS file_name,
+    line_no, {_field_sql(1)} AS code, {_field_sql(2)} AS value
+  FROM file_lines WHERE trim(line) <> '')"""
+
+FILING_KPIS_FROM_BODIES_SQL = f"WITH {_kpi_sql(BODY_LINES)}\n{KPI_ROWS}"
+
 
 def filing_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company, the filing KPI history by year descending."""
@@ -244,12 +269,10 @@ def gold_kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "enterprise", "year", F.col("chiffre_affaires").alias("gold_revenue"),
         F.col("resultat_net").alias("gold_net"), F.col("fonds_propres").alias("gold_equity"),
         F.lit(True).alias("in_gold"))
-    k = (filing_kpis_table(spark, data_dir)
-         .groupBy(F.col("enterprise_number").alias("enterprise"), "year")
-         .agg(*[F.coalesce(F.sum(F.col(c).try_cast(N.SUM_TYPE)).cast("double"), F.sum(c)).alias(a)
-                for c, a in (("chiffre_affaires", "kpi_revenue"), ("resultat_net", "kpi_net"),
-                             ("fonds_propres", "kpi_equity"))])
-         .withColumn("in_kpis", F.lit(True)))
+    kpis = filing_kpis_table(spark, data_dir).withColumnRenamed("enterprise_number", "enterprise")
+    k = exact_sums(kpis, ["enterprise", "year"], {
+        "kpi_revenue": F.col("chiffre_affaires").cast("string"), "kpi_net": F.col("resultat_net").cast("string"),
+        "kpi_equity": F.col("fonds_propres").cast("string")}).withColumn("in_kpis", F.lit(True))
     j = g.join(k, ["enterprise", "year"], "full")
     diff = F.col("gold_revenue") - F.col("kpi_revenue")
     both = F.coalesce(F.col("in_gold"), F.lit(False)) & F.coalesce(F.col("in_kpis"), F.lit(False))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corpdata.functions.dates import register_date
 from corpdata.operators import register as R
+from corpdata.operators.ledger import PENDING
 from corpdata.operators.merge import assert_unique, upsert
 from corpdata.plans import sqlparts as S
 from corpdata.sources.store import Warehouse
@@ -173,9 +174,10 @@ def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_ledger_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the lodging cohort and rebuild the work ledger with pending rows."""
-    seed = cohort(spark, data_dir).select("EnterpriseNumber", F.lit("pending").alias("Status"))
+    seed = cohort(spark, data_dir).select("EnterpriseNumber", F.lit(PENDING).alias("Status"),
+                                          F.lit(None).cast("string").alias("Error"), F.lit(0).alias("n_attempts"))
     assert_unique(seed, ["EnterpriseNumber"], "cohort")
-    return Warehouse.for_data(spark, data_dir).write(seed, "ledger_seed")
+    return Warehouse.for_data(spark, data_dir).write(seed, "ledger").select("EnterpriseNumber", "Status")
 
 
 COHORT_LEDGER_SEED_SQL = (f"WITH {S.SILVER_CTES}, {S.COHORT}\n"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpdata.functions.dates import iso_date
 from corpdata.operators import statutes as O
-from corpdata.operators.downloads import due_downloads, land
+from corpdata.operators.downloads import FileStore, newest_contents
 from corpdata.sources.store import Warehouse
 from corpdata.sources.tables import read_table
 
@@ -66,20 +66,18 @@ FROM statute_payload"""
 def landed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``path`` that the store holds after landing the valid payloads (not written)."""
     paths = O.ok_payloads(read_table(spark, data_dir, "statute_payload")).select("path")
-    stored = Warehouse.for_data(spark, data_dir).read(STORE)
+    stored = FileStore(Warehouse.for_data(spark, data_dir), STORE).index()
     return (paths if stored is None else paths.unionByName(stored.select("path"))).distinct()
 
 
 def payload_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land valid statute payloads into the store, written as a new version.
+    """Land valid statute payloads into the store.
 
     Files that are stored already are skipped unless a newer download exists.
     """
-    wh = Warehouse.for_data(spark, data_dir)
-    store = wh.read(STORE)
     payloads = O.ok_payloads(read_table(spark, data_dir, "statute_payload"))
-    due = due_downloads(store, payloads).checkpoint()  # read for the new files and for the kept ones
-    return wh.write(land(store, payloads, due).select(*O.STORE_COLUMNS), STORE)
+    store = FileStore(Warehouse.for_data(spark, data_dir), STORE)
+    return store.land(payloads.select("path", "fetched_at"), newest_contents(payloads)).select(*O.STORE_COLUMNS)
 
 
 STORE_SQL = """store AS (

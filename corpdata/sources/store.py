@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``."""
+    fs, hpath = hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers under ``table_dir`` whose write finished."""
     fs, hpath = hadoop_path(spark, table_dir)

@@ -17,33 +17,28 @@ stop rewrites only its own delta and is never counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpdata.functions import exact as X
 from corpdata.functions import numbers as N
 from corpdata.operators import accounts as A
 from corpdata.operators.landings import FILE_KEY, file_year
+from corpdata.sources.parts import PartedTable
 from corpdata.sources.store import Warehouse, path_exists
 from corpdata.sources.tables import stream_table
 
 LANDING_KEY = FILE_KEY + ["landed_at"]
-SUM_CODES = tuple(sorted(set(A.CODE_METRICS.values())
-                         | {c for cs in A.GROUP_METRICS.values() for c in cs}))
 LANDINGS = "gold_stream/landing_deltas"
 GOLD = "gold_stream/gold"
 
 
-def _code_col(c: str) -> str:
-    return f"s{c}"
-
-
 def landing_sums(lines: DataFrame) -> DataFrame:
-    """Per landing: summed amount per metric code, counted line numbers, statement flag."""
-    amt = N.amount("value")
-    aggs = [F.sum(F.when(F.col("code") == c, amt)).alias(_code_col(c)) for c in SUM_CODES]
-    return (lines.groupBy(*LANDING_KEY)
-            .agg(*aggs,
-                 F.bool_or(F.col("code").isin(*A.STATEMENT_CODES)).alias("has_statement"),
+    """Per landing and band of amounts: summed metrics, counted line numbers, statement flag."""
+    aggs = [F.sum(F.when(F.col("code").isin(*codes), F.col("value"))).alias(m) for m, codes in A.SUM_METRICS.items()]
+    return (lines.select(*LANDING_KEY, "line_no", "code", F.inline(X.parts("value")))
+            .groupBy(*LANDING_KEY, "band")
+            .agg(*aggs, F.bool_or(F.col("code").isin(*A.STATEMENT_CODES)).alias("has_statement"),
                  F.collect_set("line_no").alias("line_nos")))
 
 
@@ -57,38 +52,19 @@ def new_lines(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return lines.join(seen, LANDING_KEY + ["line_no"], "left_anti")
 
 
-def combine_deltas(deltas: DataFrame) -> DataFrame:
-    """One row per landing from its per-batch partial sums."""
-    aggs = [F.sum(_code_col(c)).alias(_code_col(c)) for c in SUM_CODES]
-    return (deltas.groupBy(*LANDING_KEY)
-            .agg(*aggs, F.bool_or("has_statement").alias("has_statement")))
-
-
-def gold_from_landings(landings: DataFrame) -> DataFrame:
-    """Gold rows from the latest landing of each file."""
-    w = Window.partitionBy(*FILE_KEY)
-    latest = (landings.withColumn("_m", F.max("landed_at").over(w))
-              .filter(F.col("landed_at") == F.col("_m"))
-              .withColumn("enterprise", F.col("enterprise_number"))
-              .withColumn("year", file_year()))
-    zero = F.lit(0).cast(N.SUM_TYPE)
-
-    def total(codes):
-        return F.coalesce(F.sum(sum((F.coalesce(F.col(_code_col(c)), zero) for c in codes), zero)),
-                          zero)
-
-    aggs = [total([c]).alias(m) for m, c in A.CODE_METRICS.items()]
-    aggs += [total(cs).alias(m) for m, cs in A.GROUP_METRICS.items()]
-    sums = (latest.filter(F.col("year").isNotNull()).groupBy(*A.GOLD_KEY)
-            .agg(*aggs, F.bool_or("has_statement").alias("_s"))
-            .filter("_s").drop("_s"))
-    return A.upsert_keys(A.zero_fill(A.gold_ratios(sums)))
+def gold_from_deltas(deltas: DataFrame) -> DataFrame:
+    """Gold rows from the per-batch sums, taking the latest landing of each file."""
+    latest = deltas.groupBy(*FILE_KEY).agg(F.max("landed_at").alias("landed_at"))
+    sums = (deltas.join(latest, LANDING_KEY, "left_semi")
+            .groupBy(F.col("enterprise_number").alias("enterprise"), "year", "band")
+            .agg(*[F.sum(m).alias(m) for m in A.SUM_METRICS], F.bool_or("has_statement").alias("has_statement")))
+    return A.upsert_keys(A.zero_fill(A.gold_ratios(A.join_bands(sums))))
 
 
 def delta_schema() -> str:
     """Schema of the stored deltas, partition columns included."""
-    sums = ", ".join(f"`{_code_col(c)}` {N.SUM_TYPE}" for c in SUM_CODES)
-    return (f"enterprise_number string, file_name string, landed_at timestamp, {sums}, "
+    sums = ", ".join(f"{m} {N.SUM_TYPE}" for m in A.SUM_METRICS)
+    return (f"enterprise_number string, file_name string, landed_at timestamp, band int, {sums}, "
             "has_statement boolean, line_nos array<int>, batch bigint, year int")
 
 
@@ -104,8 +80,7 @@ def _deltas(wh: Warehouse, below: int, years: list[int]) -> DataFrame | None:
 def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch into the landing deltas and gold (replay-safe)."""
     version = batch_id + 1
-    gv = wh.current_version(GOLD)
-    if gv >= version:
+    if wh.current_version(GOLD) >= version:
         return
     lines = batch.withColumn("year", file_year()).filter(F.col("year").isNotNull())
     # The distinct years of one batch: a short list that drives partition pruning.
@@ -117,22 +92,18 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
      .parquet(f"{wh.table_dir(LANDINGS)}/batch={batch_id}"))
     touched = (lines.select(F.col("enterprise_number").alias("enterprise"), "year").distinct())
     deltas = _deltas(wh, batch_id + 1, years)
-    landings = combine_deltas(deltas.drop("batch", "year", "line_nos")) if deltas is not None \
-        else None
     fresh = None
-    if landings is not None:
-        affected = (landings.withColumn("enterprise", F.col("enterprise_number"))
-                    .withColumn("year", file_year())
-                    .join(touched, list(A.GOLD_KEY), "left_semi")
-                    .drop("enterprise", "year"))
-        fresh = gold_from_landings(affected).select(*A.GOLD_COLUMNS)
-    if gv:
-        kept = wh.read_version(GOLD, gv).join(touched, list(A.GOLD_KEY), "left_anti")
-        fresh = kept.select(*A.GOLD_COLUMNS) if fresh is None else \
-            kept.select(*A.GOLD_COLUMNS).unionByName(fresh)
+    if deltas is not None:
+        company_year = [F.col("enterprise_number") == F.col("enterprise"), deltas["year"] == touched["year"]]
+        fresh = gold_from_deltas(deltas.join(touched, company_year, "left_semi")).select(*A.GOLD_COLUMNS)
+    gold = PartedTable(wh, GOLD)
+    stored = gold.read(map(str, years))
+    if stored is not None:
+        kept = stored.join(touched, list(A.GOLD_KEY), "left_anti").select(*A.GOLD_COLUMNS)
+        fresh = kept if fresh is None else kept.unionByName(fresh)
     if fresh is None:
-        fresh = wh.spark.createDataFrame([], gold_schema(wh.spark))
-    wh.write_version(fresh, GOLD, version)
+        fresh = wh.spark.createDataFrame([], gold_schema())
+    gold.replace(fresh, "year", years, version)
 
 
 def run_gold_stream(spark: SparkSession, source: DataFrame, wh: Warehouse,
@@ -146,15 +117,12 @@ def run_gold_stream(spark: SparkSession, source: DataFrame, wh: Warehouse,
 
 
 def current_gold(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    gv = wh.current_version(GOLD)
-    if not gv:
-        return spark.createDataFrame([], gold_schema(spark))
-    return wh.read_version(GOLD, gv).select(*A.GOLD_COLUMNS)
+    stored = PartedTable(wh, GOLD).read()
+    return spark.createDataFrame([], gold_schema()) if stored is None else stored.select(*A.GOLD_COLUMNS)
 
 
-def gold_schema(spark: SparkSession):
-    cols = ", ".join(["enterprise string", "year int"] + [f"{m} double" for m in A.GOLD_METRICS])
-    return cols
+def gold_schema() -> str:
+    return ", ".join(["enterprise string", "year int"] + [f"{m} double" for m in A.GOLD_METRICS])
 
 
 def gold_stream(spark: SparkSession, data_dir: str,

@@ -11,6 +11,7 @@ CASES = [
     (P.filing_kpis_build, P.FILING_KPIS_BUILD_SQL),
     (P.filing_payload_landing, P.FILING_PAYLOAD_LANDING_SQL),
     (P.gold_from_files, P.GOLD_FROM_FILES_SQL),
+    (P.filing_kpis_from_bodies, P.FILING_KPIS_FROM_BODIES_SQL),
     (P.filing_kpi_history, P.FILING_KPI_HISTORY_SQL),
     (P.gold_kpi_reconciliation, P.GOLD_KPI_RECONCILIATION_SQL),
     (P.response_health, P.RESPONSE_HEALTH_SQL),

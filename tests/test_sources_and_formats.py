@@ -47,12 +47,15 @@ def test_filing_csv_round_trip(spark):
 
 
 def test_filing_bodies(spark):
-    # Made-up CSV body for the test.
-    body = "Rubric,Amount\r\n70,900\n\n 70 ,1000\n60,\"12,5\"\n"
-    df = spark.createDataFrame([("d1", body)], "id string, body string")
-    rows = FO.parse_filing_bodies(df).orderBy("line_no").collect()
-    assert [(r.code, r.value, r.amount) for r in rows] == [
-        ("70", "900", 900.0), ("70", "1000", 1000.0), ("60", "12,5", None)]
+    # made-up CSV bodies
+    bodies = [("a", b'Rubric,Amount\r\n70,900\n\n 70 ,1000,more\n60,"12,5"\r\n"say ""x""",back\\slash\n71\n   \n"",""'),
+              ("b", b"only a header"), ("c", b""), ("d", b"h\n\xff,1"), ("e", b"h\n" + b'"' + b'""' * 20000 + b'",1')]
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in bodies], "id string, content binary")
+    rows = FO.body_lines(df).orderBy("id", "line_no").collect()
+    assert [(r.line_no, r.code, r.value) for r in rows if r.id == "a"] == [
+        (1, "70", "900"), (3, "70", "1000"), (4, "60", "12,5"), (5, 'say "x"', "back\\slash"), (6, "71", ""), (8, "", "")]
+    assert [(r.id, r.code, r.value) for r in rows if r.id in "bcd"] == [("d", "\ufffd", "1")]
+    assert [(len(r.code), r.value) for r in rows if r.id == "e"] == [(20000, "1")]
 
 
 def test_append_writes_nothing_for_empty_input(spark):

@@ -20,13 +20,6 @@ def test_matches_sql(spark, mid_dir, duck_mid, job, sql):
     assert_same(job(spark, mid_dir), duck_mid, sql)
 
 
-def test_walk_across_small_blocks_matches_sql(spark, mid_dir, duck_mid):
-    import os
-    from corpdata.operators.statutes import listing_walk
-    responses = spark.read.parquet(os.path.join(mid_dir, "api_response.parquet"))
-    assert_same(listing_walk(responses, block=2), duck_mid, P.STATUTE_LISTING_MERGE_SQL)
-
-
 def test_walk_rules_on_made_up_pages(spark):
     # Made-up listing pages for the test: 45 items announced, pages of 20, 20 and 5.
     import json
@@ -40,7 +33,9 @@ def test_walk_rules_on_made_up_pages(spark):
     schema = ("source string, enterprise_number string, page_offset int, fetched_at string, "
               "http_status int, content_type string, body string")
     from corpdata.operators.statutes import listing_walk
-    full = spark.createDataFrame([page(0, 20), page(20, 20), page(40, 5)], schema)
-    assert listing_walk(full, block=1).count() == 45
+    # pages come in no order, one of them saved twice
+    full = spark.createDataFrame([page(20, 20), page(0, 20), page(40, 5), page(0, 20)], schema)
+    walked = listing_walk(full).orderBy("pos").collect()
+    assert [(r.pos, r.documentId) for r in walked] == [(i + 1, f"d{i}") for i in range(45)]
     broken = spark.createDataFrame([page(0, 20), page(20, 0, body="<html>"), page(40, 5)], schema)
-    assert listing_walk(broken, block=1).count() == 20
+    assert listing_walk(broken).count() == 20

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from corpdata.plans import accounts, filings
+from corpdata.sources.parts import PartedTable
 from corpdata.sources.store import Warehouse
 from corpdata.streaming import gold as SG
 from tests.oracle import assert_same, duck
@@ -78,6 +79,23 @@ def test_ledger_batch_replay_is_skipped(spark, mid_dir, duck_mid):
     SL.process_batch(wh, attempts, 0)
     SL.process_batch(wh, attempts, 0)
     SL.process_batch(wh, attempts.limit(50), 1)
-    state = wh.read_version(SL.STATE, wh.current_version(SL.STATE))
-    out = G.apply_outcomes(cohort(spark, mid_dir), state)
+    out = G.apply_outcomes(cohort(spark, mid_dir), PartedTable(wh, SL.STATE).read())
     assert_same(out, duck_mid, filings.LEDGER_REFRESH_SQL)
+
+
+def test_a_batch_of_attempts_writes_its_own_companies(spark, tmp_path):
+    from corpdata.streaming import ledger as SL
+    # made-up attempts: company, seq, finished, results
+    def batch(*rows):
+        return spark.createDataFrame([(c, s, "filings", None, done, n, None, None) for c, s, done, n in rows],
+                                     "EnterpriseNumber string, seq bigint, worker string, started_at timestamp, "
+                                     "finished boolean, n_results int, http_status int, message string")
+
+    wh = Warehouse(spark, str(tmp_path))
+    SL.process_batch(wh, batch(("a", 5, True, 0), ("a", 6, False, None), ("b", 1, True, 2)), 0)
+    parts = PartedTable(wh, SL.STATE).parts()
+    SL.process_batch(wh, batch(("a", 3, True, 4), ("a", 4, False, None), ("a", 5, True, 0), ("a", 9, False, None)), 1)
+    assert len([p for p, f in PartedTable(wh, SL.STATE).parts().items() if parts[p] != f]) == 1
+    states = {r.EnterpriseNumber: r for r in PartedTable(wh, SL.STATE).read().collect()}
+    assert (states["a"]._first.outcome, states["a"]._last, states["a"]._n) == ("done", "running", 5)
+    assert [tuple(r) for r in states["a"]._seen] == [(3, 6), (9, 9)] and states["b"]._n == 1
