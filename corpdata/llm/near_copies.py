@@ -12,8 +12,10 @@ posting list of a common passage:
 3. Each class left is checked against the one class in another component with
    which it shares most, twice over.  Links merge components.
    A large group of near copies thus takes one check for each member.
-4. Pairs across components that may still reach the threshold are enumerated by
-   prefix and all checked, so the components are exact.
+4. Across components, a document's partners are sought by its rarest shingles over
+   the whole order, of which a partner has some.  The fragments count how many a
+   pair shares, the counts are summed, and pairs with enough are checked, so the
+   components are exact.
 """
 
 from __future__ import annotations
@@ -30,10 +32,16 @@ from corpdata.llm.common import stored
 from corpdata.llm.shingles import shingle_set, text_words
 from corpdata.sources.tables import read_table
 
-FRAGMENT_SHINGLES = 4_000_000
-"""Shingles that a fragment should hold."""
+FRAGMENT_SHINGLES = 1_000_000
+"""Shingles that a fragment should hold where documents are compared; results don't depend on it."""
+COUNTED_AT_ONCE = 4_000_000
+"""Shingles that a fragment should hold where they are only counted."""
+LOT = 500_000
+"""Shingles that a task gathers before it passes them on."""
 COUNTED = 0.4
 """Part of the global order in which shingles of a class's own are counted.  Any part gives right results."""
+SLICE_BITS = 4
+"""A fragment is counted in ``2 ** SLICE_BITS`` slices, one after the other."""
 PAIRS_AT_ONCE = 500_000
 STAR_ROUNDS = 2
 """Rounds of single checks before all pairs that are still open are checked."""
@@ -75,63 +83,85 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(ordered)))
 
 
+def _by_fragment(sets: dict[int, np.ndarray], fragments: int) -> Iterator[pa.RecordBatch]:
+    """The counted shingles of some classes, cut where fragments meet; those that several of them have come once."""
+    if not sets:
+        return
+    grams = np.concatenate(list(sets.values()))
+    owner = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(x) for x in sets.values()])
+    order = np.argsort(grams)
+    grams, owner = grams[order], owner[order]
+    starts, lengths = _runs(grams)
+    again = np.repeat(lengths > 1, lengths)
+    # the counted part alone is cut into fragments
+    part_of = (grams / (COUNTED * 2 ** 64) * fragments).astype(np.int32)
+    ends = np.searchsorted(np.minimum(part_of, fragments - 1), np.arange(fragments + 1))
+    rows = []
+    for f, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+        if a == b:
+            continue
+        part, own, twice = grams[a:b].astype(np.uint32), owner[a:b], again[a:b]
+        names, n = np.unique(own[twice], return_counts=True)
+        rows.append((f, part[~twice].tobytes(), own[~twice].tobytes(), np.unique(part[twice]).tobytes(),
+                     names.tobytes(), n.astype(np.int64).tobytes()))
+    if rows:
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)],
+                              ["fragment", "once", "owner", "twice", "names", "counts"])
+
+
+def _shared_in_fragment(parts: pa.Table) -> pa.Table:
+    """``class, shared``: how many of a fragment's shingles each class has in common with others."""
+    def joined(name: str, kind: type) -> np.ndarray:
+        return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in parts.column(name)] or [np.zeros(0, kind)])
+
+    grams, owner, twice = joined("once", np.uint32), joined("owner", np.int64), joined("twice", np.uint32)
+    names, counts = [joined("names", np.int64)], [joined("counts", np.int64)]
+    del parts
+    slice_of = (grams >> np.uint32(32 - SLICE_BITS)).astype(np.uint8)
+    for i in range(1 << SLICE_BITS):  # slice by slice, as sorting takes several times the room of what is sorted
+        here = np.flatnonzero(slice_of == i)
+        here = here[np.argsort(grams[here])]
+        some, own = grams[here], owner[here]
+        starts, lengths = _runs(some)
+        if not len(starts):
+            continue
+        # copies of one class aren't partners
+        other = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
+        other |= np.isin(some[starts], twice)
+        found, n = np.unique(own[np.repeat(other, lengths)], return_counts=True)
+        names.append(found)
+        counts.append(n)
+    names, counts = np.concatenate(names), np.concatenate(counts)
+    order = np.argsort(names)
+    names, counts = names[order], counts[order]
+    starts, _ = _runs(names)
+    return pa.table({"class": names[starts], "shared": np.add.reduceat(counts, starts) if len(counts) else counts})
+
+
 def shared_counts(docs: DataFrame, words: int, fragments: int, text_col: str) -> DataFrame:
     """``class, shared``: at least how many of a class's counted shingles other classes have too.
 
-    Within a batch of documents, repeated shingles are counted at once and sent
+    Within a lot of documents, repeated shingles are counted at once and sent
     on only once, so a shingle that all documents have stays cheap.  Shingles
     travel as 32 bits; a rare false match only lets a document through.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {}
+            sets, held = {}, 0
             for hashes in text_words(batch.column(0)):
                 grams = shingle_set(hashes, words)
                 if len(grams):
-                    sets.setdefault(_class(xxhash.xxh3_128_digest(grams.tobytes())), _counted(grams))
-            if not sets:
-                continue
-            grams = np.concatenate(list(sets.values()))
-            owner = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(x) for x in sets.values()])
-            order = np.argsort(grams)
-            grams, owner = grams[order], owner[order]
-            starts, lengths = _runs(grams)
-            again = np.repeat(lengths > 1, lengths)
-            # the counted part alone is cut into fragments
-            part_of = (grams / (COUNTED * 2 ** 64) * fragments).astype(np.int32)
-            ends = np.searchsorted(np.minimum(part_of, fragments - 1), np.arange(fragments + 1))
-            rows = []
-            for f, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
-                if a == b:
-                    continue
-                part, own, twice = grams[a:b].astype(np.uint32), owner[a:b], again[a:b]
-                names, n = np.unique(own[twice], return_counts=True)
-                rows.append((f, part[~twice].tobytes(), own[~twice].tobytes(), np.unique(part[twice]).tobytes(),
-                             names.tobytes(), n.astype(np.int64).tobytes()))
-            if rows:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)],
-                                      ["fragment", "once", "owner", "twice", "names", "counts"])
-
-    def count(parts: pa.Table) -> pa.Table:
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(parts.column(name).to_pylist()), kind)
-        grams, owner = joined("once", np.uint32), joined("owner", np.int64)
-        order = np.lexsort((owner, grams))
-        grams, owner = grams[order], owner[order]
-        starts, lengths = _runs(grams)
-        # copies of one class aren't partners
-        other = owner[starts] != owner[starts + lengths - 1]
-        other |= np.isin(grams[starts], joined("twice", np.uint32))
-        names = np.concatenate([owner[np.repeat(other, lengths)], joined("names", np.int64)])
-        n = np.concatenate([np.ones(len(names) - len(joined("names", np.int64)), np.int64), joined("counts", np.int64)])
-        order = np.argsort(names)
-        names, n = names[order], n[order]
-        starts, _ = _runs(names)
-        return pa.table({"class": names[starts], "shared": np.add.reduceat(n, starts) if len(n) else n})
+                    counted = _counted(grams).copy()
+                    held += len(counted)
+                    sets.setdefault(_class(xxhash.xxh3_128_digest(grams.tobytes())), counted)
+                if held >= LOT:
+                    yield from _by_fragment(sets, fragments)
+                    sets, held = {}, 0
+            yield from _by_fragment(sets, fragments)
 
     cuts = docs.select(F.col(text_col).alias("text")).mapInArrow(
         cut, "fragment int, once binary, owner binary, twice binary, names binary, counts binary")
-    return (cuts.groupBy("fragment").applyInArrow(count, "class long, shared long")
+    return (cuts.groupBy("fragment").applyInArrow(_shared_in_fragment, "class long, shared long")
             .groupBy("class").agg(F.sum("shared").alias("shared")))
 
 
@@ -143,20 +173,26 @@ def segments(docs: DataFrame, words: int, fragments: int) -> DataFrame:
     """``id, n, fragment, grams``: each document's part of each fragment.  ``docs`` has ``id`` and ``text``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, parts, grams, lengths = [], [], [], [], []
+            names, sets, held = [], [], 0
             for name, hashes in zip(batch.column(0).to_pylist(), text_words(batch.column(1))):
-                own = shingle_set(hashes, words)
-                starts, n = _runs(_fragment(own, fragments))
-                parts.append(_fragment(own[starts], fragments))
-                ids += [name] * len(starts)
-                sizes += [len(own)] * len(starts)
-                grams.append(own)
-                lengths.append(n)
-            if ids:
-                ends = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype(np.int32)
-                held = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(grams).view(np.int64)))
-                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                                       pa.array(np.concatenate(parts)), held], ["id", "n", "fragment", "grams"])
+                names.append(name)
+                sets.append(shingle_set(hashes, words))
+                held += len(sets[-1])
+                if held >= LOT:
+                    yield rows(names, sets)
+                    names, sets, held = [], [], 0
+            if names:
+                yield rows(names, sets)
+
+    def rows(names: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        runs = [_runs(_fragment(own, fragments)) for own in sets]
+        count = [len(starts) for starts, _ in runs]
+        parts = np.concatenate([_fragment(own[starts], fragments) for own, (starts, _) in zip(sets, runs)])
+        ends = np.concatenate([[0], np.cumsum(np.concatenate([n for _, n in runs]))]).astype(np.int32)
+        held = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+        return pa.record_batch([pa.array(np.repeat(np.array(names, np.int64), count)),
+                                pa.array(np.repeat(np.array([len(x) for x in sets], np.int64), count)),
+                                pa.array(parts), held], ["id", "n", "fragment", "grams"])
 
     return docs.select("id", "text").mapInArrow(cut, "id long, n long, fragment int, grams array<long>")
 
@@ -174,6 +210,7 @@ class _Fragment:
         self.ids = parts.column("id").to_numpy()
         self.n = parts.column("n").to_numpy()
         self.component = component[at]
+        self.reach, self.least = (labels.column(c).to_numpy()[at] for c in ("reach", "least"))
         grams = parts.column("grams").combine_chunks()
         self.lengths = grams.value_lengths().to_numpy()
         doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.lengths)
@@ -202,31 +239,22 @@ class _Fragment:
         order = np.lexsort((shared, a))
         last = np.flatnonzero(np.append(a[order][1:] != a[order][:-1], True)) if len(a) else np.zeros(0, int)
         pick = order[last]
-        return pa.table({"a": self.ids[a[pick]], "b": self.ids[b[pick]], "shared": shared[pick].astype(np.int64)})
+        return _pairs(self.ids[a[pick]], self.ids[b[pick]], shared[pick], np.zeros(len(pick)))
 
-    def open_pairs(self, percent: int) -> pa.Table:
-        """All pairs across components that have ``percent`` of their union in this fragment in common.
+    def frequencies(self, percent: int) -> pa.Table:
+        """How many of a document's (``a``) shingles have a frequency of class ``b`` (``shared``)."""
+        held, counts = np.unique(self.doc.astype(np.int64) * 64 + _frequency_class(self.df)[self.run], return_counts=True)
+        return _pairs(self.ids[held // 64], held % 64, counts, np.zeros(len(held)))
 
-        Linked documents do in one fragment at least, else they couldn't in all together.
-        """
+    def open_pairs(self, percent: int) -> pa.Table:
+        """Pairs across components that share some of the first document's rarest shingles, and how many of them."""
         label = self.component[self.doc]
         mixed = np.maximum.reduceat(label, self.starts) != np.minimum.reduceat(label, self.starts)
-        del label  # arrays as long as the fragment go as soon as they have served
-        # each document's shingles, rarest first: a partner has one of the first few
-        order = np.lexsort((self.df[self.run], self.doc))
-        doc = self.doc[order]
-        _, lengths = _runs(doc)
-        rank = np.arange(len(doc)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        need = -(-percent * self.lengths // 100)
-        probe = order[(rank <= (self.lengths - need)[doc]) & mixed[self.run[order]]]
-        del order, doc, rank
-        held = self.doc.astype(np.int64) * len(self.starts) + self.run
-        place = np.argsort(held)
-        held = held[place]
-        firsts = np.concatenate([[0], np.cumsum(self.lengths)])
-        out = []
+        probe = np.flatnonzero((_frequency_class(self.df)[self.run] <= self.reach[self.doc]) & mixed[self.run])
+        del label
+        out, at = [], 0
+        probe = probe[np.argsort(self.doc[probe], kind="stable")]  # a pair's shingles stand together
         ends = np.cumsum(self.df[self.run[probe]])
-        at = 0
         while at < len(probe):
             stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")))
             runs = self.run[probe[at:stop]]
@@ -234,32 +262,52 @@ class _Fragment:
             a = np.repeat(self.doc[probe[at:stop]], n)
             b = self.doc[np.repeat(self.starts[runs], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
             good = (self.component[a] != self.component[b]) & self.near_size(a, b, percent)
-            pairs = np.unique(a[good].astype(np.int64) * len(self.ids) + b[good])
+            pairs, shared = np.unique(a[good].astype(np.int64) * len(self.ids) + b[good], return_counts=True)
             a, b = np.divmod(pairs, len(self.ids))
-            for k in range(0, len(a), 20_000):
-                x, y = a[k:k + 20_000], b[k:k + 20_000]
-                n = self.lengths[x]
-                # x's shingles here, looked up among y's
-                runs = self.run[place[np.repeat(firsts[x], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]]
-                key = np.repeat(y, n) * len(self.starts) + runs
-                found = held[np.minimum(np.searchsorted(held, key), len(held) - 1)] == key
-                common = np.add.reduceat(found.astype(np.int64), np.cumsum(n) - n)
-                near = common * (100 + percent) >= percent * (self.lengths[x] + self.lengths[y])
-                out.append(np.stack([self.ids[x[near]], self.ids[y[near]]]))
+            out.append((self.ids[a], self.ids[b], shared, self.least[a]))
             at = stop
-        a, b = np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
-        return pa.table({"a": a, "b": b, "shared": np.zeros(len(a), np.int64)})
+        return _pairs(*map(np.concatenate, zip(*out))) if out else _pairs(*[np.zeros(0)] * 4)
+
 
+def _frequency_class(df: np.ndarray) -> np.ndarray:
+    """0 for shingles of a single document, then a class for every fourfold frequency."""
+    return np.ceil(np.log2(df) / 2).astype(np.int8)
 
-def _candidates(parts: DataFrame, labels: DataFrame, fragments: int, percent: int, kind: str) -> DataFrame:
+
+def _pairs(a: np.ndarray, b: np.ndarray, shared: np.ndarray, least: np.ndarray) -> pa.Table:
+    return pa.table({k: v.astype(np.int64) for k, v in (("a", a), ("b", b), ("shared", shared), ("least", least))})
+
+
+def _candidates(parts: DataFrame, labels: DataFrame, percent: int, kind: str) -> DataFrame:
     def find(part: pa.Table, label: pa.Table) -> pa.Table:
         if part.num_rows == 0:
-            return pa.table({c: pa.array([], pa.int64()) for c in ("a", "b", "shared")})
+            return _pairs(*[np.zeros(0)] * 4)
         return getattr(_Fragment(part, label), kind)(percent)
 
-    everywhere = labels.select("id", "component", "own", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1))).alias("fragment"))
-    return (parts.groupBy("fragment").cogroup(everywhere.groupBy("fragment"))
-            .applyInArrow(find, "a long, b long, shared long"))
+    # a label goes where its document has shingles
+    present = parts.select(F.col("id").alias("doc"), F.col("fragment").alias("part")).join(labels, F.col("doc") == F.col("id"))
+    present = present.select("part", *[F.col(c).alias(c) for c in ("id", "component", "own", "reach", "least")])
+    return (parts.groupBy("fragment").cogroup(present.groupBy("part"))
+            .applyInArrow(find, "a long, b long, shared long, least long"))
+
+
+def with_rarest(parts: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """``labels`` with ``reach``, the frequency class up to which a document's rarest shingles go, and ``least``.
+
+    A partner may lack ``100 - percent`` hundredths of a document's shingles, so
+    it has one at least of the rarest ones if these are more.  Of all shingles
+    up to ``reach`` it has ``least`` or more.
+    """
+    counts = _candidates(parts, labels, percent, "frequencies").groupBy("a", "b").agg(F.sum("shared").alias("n"))
+    own = counts.groupBy(F.col("a").alias("id")).agg(F.array_sort(F.collect_list(F.struct("b", "n"))).alias("own"),
+                                                     F.sum("n").alias("n"))
+    lacking = F.floor((100 - percent) * F.col("n") / 100)
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-1).cast("long").alias("reach"))
+    rarest = F.aggregate("own", start, lambda s, x: F.when(s["n"] > lacking, s).otherwise(
+        F.struct((s["n"] + x["n"]).alias("n"), x["b"].alias("reach"))))
+    reached = own.select("id", rarest.alias("r"), lacking.alias("lacking")).select(
+        "id", "r.reach", (F.col("r.n") - F.col("lacking")).alias("least"))
+    return labels.drop("reach", "least").join(reached, "id").checkpoint()
 
 
 def linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -307,7 +355,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     classes = full.groupBy("set_key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"),
                                           F.first("n_counted").alias("n_counted")).where("id is not null")
     total = full.agg(F.sum("n_counted")).first()[0] or 0
-    fragments = max(8, -(-total // FRAGMENT_SHINGLES))
+    fragments = max(8, -(-total // COUNTED_AT_ONCE))
     shared = shared_counts(docs, words, fragments, text_col)
     own = F.col("n_counted") - F.coalesce("shared", F.lit(0))
     # a partner lacks at most 100 - percent hundredths of a class's shingles
@@ -319,16 +367,19 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     parts = stored(segments(texts.join(open_.select("id"), "id", "left_semi").dropDuplicates(["id"]), words, fragments),
                    "shingle-parts")
-    labels = open_.select("id", F.col("id").alias("component"), "own")
+    none = F.lit(0).cast("long")
+    labels = open_.select("id", F.col("id").alias("component"), "own", none.alias("reach"), none.alias("least"))
     for _ in range(STAR_ROUNDS if total else 0):
-        best = (_candidates(parts, labels, fragments, percent, "best_partners").groupBy("a", "b").agg(F.sum("shared").alias("s"))
+        best = (_candidates(parts, labels, percent, "best_partners").groupBy("a", "b").agg(F.sum("shared").alias("s"))
                 .groupBy("a").agg(F.max_by("b", F.struct("s", -F.col("b"))).alias("b")))
         links = linked(best, parts, percent).checkpoint()
         if links.isEmpty():
             break
         labels = merge_components(labels, links)
     if total:
-        rest = _candidates(parts, labels, fragments, percent, "open_pairs")
+        rest = _candidates(parts, with_rarest(parts, labels, percent), percent, "open_pairs")
+        rest = (rest.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("least").alias("least"))
+                .where("shared >= least"))
         rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         labels = merge_components(labels, linked(rest, parts, percent).checkpoint())
     groups = classes.select("set_key", "id").join(labels, "id", "left").select(

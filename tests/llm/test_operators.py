@@ -106,6 +106,42 @@ def test_near_copies_match_all_pairs(docs, texts, empty):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("rounds", [0, 2])
+def test_near_copies_in_many_fragments(spark, monkeypatch, rounds):
+    monkeypatch.setattr(near_copies, "FRAGMENT_SHINGLES", 300)
+    monkeypatch.setattr(near_copies, "STAR_ROUNDS", rounds)
+    rng = random.Random(8)
+    shared = _text(70, 40).split()
+    texts = []
+    for i in range(12):
+        base = _text(80 + i, 60).split() + shared
+        for _ in range(5):
+            copy = list(base)
+            for _ in range(rng.randint(0, 5)):
+                copy[rng.randrange(len(copy))] = "edit" + str(rng.random())
+            texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in map(_words, texts)]
+    group = list(range(len(sets)))
+    for a, b in ((a, b) for a in range(len(sets)) for b in range(a)):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            x, y = sorted((group[a], group[b]))
+            group = [x if g == y else g for g in group]
+    assert 12 < len(set(group)) < 60
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs, 4, 80).collect()} == dict(enumerate(group))
+
+
+@pytest.mark.parametrize("fragments", [1, 100])
+def test_a_common_passage_makes_no_candidates(spark, fragments):
+    passage = _text(60, 50)
+    docs = spark.createDataFrame([(i, f"{_text(7000 + i, 50)} {passage}") for i in range(200)], "id long, text string")
+    parts = near_copies.segments(docs, 5, fragments).checkpoint()
+    zero = F.lit(0).cast("long")
+    labels = docs.select("id", F.col("id").alias("component"), F.lit(0.5).alias("own"), zero.alias("reach"), zero.alias("least"))
+    labels = near_copies.with_rarest(parts, labels, 80)
+    assert near_copies._candidates(parts, labels, 80, "open_pairs").count() == 0
+
+
 def test_near_copies_of_few_words(spark):
     for texts in (["x"], ["x", "X", "y"], ["a b c d e", "a b c d f"]):  # single shingles, wherever they lie in the order
         few = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
