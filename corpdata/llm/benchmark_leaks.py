@@ -27,7 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpdata.llm.shingles import WHITE_OR_MARK, text_words
+from corpdata.llm.common import numbered
+from corpdata.llm.shingles import STEPS, WHITE_OR_MARK, text_words
 from corpdata.sources.tables import read_table
 
 GROUP = 1000
@@ -42,7 +43,10 @@ SAME = 0.75
 REWORDED = 0.5
 """Share that makes a leak if the answer is there, too."""
 LEAST_WORDS = 5
+"""Items of fewer words must stand in a document word for word; single words must be all there is of it."""
 BLOCK_TERMS = 512
+LEAKS = "id long, item_id long, share double, cosine double, answered boolean, at_word long"
+LEAK_COLUMNS = [c.split()[0] for c in LEAKS.split(", ")]
 
 
 @dataclass
@@ -55,21 +59,21 @@ class Item:
 
 
 def read_items(rows: list) -> list[Item]:
-    """Items with at least ``LEAST_WORDS`` words; others can't be told from chance."""
+    """The items that have words."""
     rows = [r for r in rows if r["text"]]
     texts = [r["text"].strip() for r in rows]
     answers = [" ".join(t.replace("\n", " ").split()[-_answer_words(t):]) for t in texts]
     if not rows:
         return []
     words, last = (text_words(pa.array(x, pa.string()), WHITE_OR_MARK) for x in (texts, answers))
-    return [Item(r["item_id"], w, a) for r, w, a in zip(rows, words, last) if len(w) >= LEAST_WORDS]
+    return [Item(r["item_id"], w, a) for r, w, a in zip(rows, words, last) if len(w)]
 
 
 def _answer_words(text: str) -> int:
-    """How many words the last sentence has, three to eight being counted."""
+    """How many words the last sentence has, three at least being counted."""
     words = text.split()
     n = next((k for k in range(1, len(words)) if words[-k - 1][-1] in ".?!:"), len(words))
-    return min(max(n, 3), 8)
+    return max(n, 3)
 
 
 def item_passages(items: list[Item]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -258,10 +262,37 @@ def _find(docs: DataFrame, items: list[Item], vocabulary: np.ndarray, weight: np
                 yield pa.record_batch(
                     [ids.take(pa.array([d for d, _ in found])), pa.array([items[i].item_id for _, i in found], pa.int64()),
                      *map(pa.array, zip(*found.values()))],
-                    ["id", "item_id", "share", "cosine", "answered", "at_word"])
+                    LEAK_COLUMNS)
 
-    return docs.select("id", "text").mapInArrow(
-        search, "id long, item_id long, share double, cosine double, answered boolean, at_word long")
+    return docs.select("id", "text").mapInArrow(search, LEAKS)
+
+
+def _exact_leaks(docs: DataFrame, items: list[Item]) -> DataFrame:
+    """Documents that hold items of few words, found by the hashes of all runs of so many words."""
+    known: dict[int, dict[int, list[int]]] = {}
+    for item in items:
+        key = int((item.words * np.array(STEPS[:len(item.words)])).sum())
+        known.setdefault(len(item.words), {}).setdefault(key, []).append(item.item_id)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = {n: np.array(sorted(ids), np.uint64) for n, ids in known.items()}
+        for batch in batches:
+            found = []
+            for i, words in enumerate(text_words(batch.column(1), WHITE_OR_MARK)):
+                for n, own in keys.items():
+                    if len(words) < n or n == 1 < len(words):
+                        continue
+                    runs = sum(words[k:len(words) - n + 1 + k] * STEPS[k] for k in range(n))
+                    at = np.flatnonzero(np.isin(runs, own))
+                    first = dict(zip(runs[at[::-1]].tolist(), at[::-1].tolist()))
+                    found += [(i, item, place) for run, place in first.items() for item in known[n][run]]
+            if found:
+                rows, ids, places = zip(*found)
+                ones = pa.array(np.ones(len(found)))
+                yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(ids, pa.int64()), ones, ones,
+                                       pa.array([True] * len(found)), pa.array(places, pa.int64())], LEAK_COLUMNS)
+
+    return docs.select("id", "text").mapInArrow(search, LEAKS)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -269,8 +300,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Case and punctuation don't count.  ``share`` is the part of the item's words found in order, ``cosine`` the
     latent similarity of the passage at ``at_word``, ``answered`` whether the
-    item's last sentence stands there word for word.  Null texts and items, and
-    items of fewer than five words, match nothing.
+    item's last sentence stands there word for word.  Items of fewer than five
+    words count only where they stand word for word, single words only as a
+    whole text.  Null and empty texts and items match nothing.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.lower(text_col).alias("text"))
     rows = benchmark.select("item_id", F.lower("text").alias("text")).sort("item_id").toLocalIterator()
@@ -286,9 +318,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def _group_leaks(docs: DataFrame, items: list[Item]) -> DataFrame:
+    short = [i for i in items if len(i.words) < LEAST_WORDS]
+    items = [i for i in items if len(i.words) >= LEAST_WORDS]
+    if short:
+        exact = _exact_leaks(docs, short)
+        return exact.unionByName(_group_leaks(docs, items)) if items else exact
     if not items:
-        return docs.sparkSession.createDataFrame(
-            [], "id long, item_id long, share double, cosine double, answered boolean, at_word long")
+        return docs.sparkSession.createDataFrame([], LEAKS)
     vocabulary = np.unique(np.concatenate([i.words for i in items]))
     probes = np.random.default_rng(1).standard_normal((len(vocabulary), PROBES)).astype(np.float32)
     counts, projected, passages = corpus_sketch(docs, vocabulary, probes)
@@ -305,9 +341,14 @@ def _group_leaks(docs: DataFrame, items: list[Item]) -> DataFrame:
     return _find(docs, items, vocabulary, weight, space, vectors @ space, lengths_of, owner)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents in which no benchmark item was found, with all their columns."""
-    return docs.join(find_leaks(docs, benchmark, id_col).select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents in which no benchmark item was found, with all their columns.
+
+    Each row is judged by its own text, whether its id is missing, repeated or unique.
+    """
+    rows, number = numbered(docs, "searched-documents")
+    leaks = find_leaks(rows, benchmark, number, text_col).select(number).distinct()
+    return rows.join(leaks, number, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` stored with a number for each row, and the number's column, whose name no other column has.
+
+    Ids may repeat or be missing; a stored row keeps its number.
+    """
+    column = "_row"
+    while column in df.columns:
+        column += "_"
+    return stored(df.withColumn(column, F.monotonically_increasing_id()), name), column
+
+
 def place_in_group(rows: DataFrame, group: str, key: str, out: str, buckets: int = 1024) -> DataFrame:
     """Number the rows of each group 0, 1, 2... without sending a group to one task.
 

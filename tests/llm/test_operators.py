@@ -309,6 +309,22 @@ def test_leaks_are_found_reworded_too(spark, empty):
     assert benchmark_leaks.without_leaks(empty, benchmark).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "Who won?"), (2, "blue"), (3, "one two three four"), (4, "Who won?"), (5, _text(3, 20))]
+    docs = [(1, "So who WON, then"), (2, "who has won"), (3, "sky blue"), (4, " Blue! "), (5, "zero one two three four"), (6, None)]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.at_word) for r in found} == {(1, 1, 1), (1, 4, 1), (4, 2, 0), (5, 3, 1)}
+
+
+def test_leaks_go_by_row_and_not_by_id(spark):
+    item, clean = _text(100, 30), _text(5, 60)
+    rows = [(None, item, 1), (None, clean, 2), (7, item, 3), (7, clean, 4)]
+    left = benchmark_leaks.without_leaks(spark.createDataFrame(rows, "doc_id long, text string, _row long"),
+                                         spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r._row for r in left.collect()) == [2, 4] and left.columns == ["doc_id", "text", "_row"]
+
+
 def test_copies_of_many_items_are_found(spark):
     items = [_text(1000 + i, 38) for i in range(1000)]
     docs = [(i, _text(5000 + i, 40) + " " + t + " " + _text(9000 + i, 40)) for i, t in enumerate(items)]
