@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpdata.llm import benchmark_leaks, mixing, near_copies, quality, tokens
-from corpdata.llm.common import scratch_path, stored
+from corpdata.llm.common import numbered, scratch_path
 from corpdata.sources.tables import read_table
 
 
@@ -22,12 +22,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the smallest id, a single row where ids repeat or are missing."""
-    # stored, so that a row keeps its number
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_copies.near_copy_groups(rows, id_col="_row")
-    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first)
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows, number = numbered(docs, "numbered-documents")
+    groups = near_copies.near_copy_groups(rows, id_col=number)
+    first = F.min_by(number, F.struct(F.col("doc_id").isNull(), "doc_id", number)).alias(number)
+    kept = rows.select(number, "doc_id").join(groups, number).groupBy("component_id").agg(first)
+    return rows.join(kept, number, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
