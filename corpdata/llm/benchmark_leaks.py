@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpdata.llm.common import numbered
+from corpdata.llm.common import numbered, release_memory
 from corpdata.llm.shingles import STEPS, WHITE_OR_MARK, text_words
 from corpdata.sources.tables import read_table
 
@@ -88,7 +88,7 @@ def _lookup(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == words, at, -1)
 
 
-def _batches(texts: pa.Array, words_at_once: int = 1_000_000) -> Iterator[tuple[int, list[np.ndarray]]]:
+def _batches(texts: pa.Array, words_at_once: int = 200_000) -> Iterator[tuple[int, list[np.ndarray]]]:
     """The texts' word hashes in lots, each with its first text's place."""
     first, held, n = 0, [], 0
     for i, w in enumerate(text_words(texts, WHITE_OR_MARK)):
@@ -133,6 +133,7 @@ def corpus_sketch(docs: DataFrame, vocabulary: np.ndarray, probes: np.ndarray) -
                 order = np.argsort(term, kind="stable")
                 total[:-1, 1:] += _sum_groups(sums[passage[order]], term[order], n_terms)
                 total[:-1, 0] += np.bincount(term, minlength=n_terms)
+        release_memory()
         part = TaskContext.get().partitionId()
         starts = range(0, n_terms + 1, BLOCK_TERMS)
         yield pa.record_batch([pa.array(starts, pa.int32()), pa.array([part % 64] * len(starts), pa.int32()),
@@ -222,7 +223,7 @@ def _find(docs: DataFrame, items: list[Item], vocabulary: np.ndarray, weight: np
     most = np.maximum(adds, 0).max(axis=1)
     most_share = np.maximum(adds / lengths_of, 0).max(axis=1)
     step = PASSAGE // 2
-    lot_size = max(1, 2 ** 19 // len(vectors))
+    lot_size = max(1, 2 ** 17 // len(vectors))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,6 +264,7 @@ def _find(docs: DataFrame, items: list[Item], vocabulary: np.ndarray, weight: np
                     [ids.take(pa.array([d for d, _ in found])), pa.array([items[i].item_id for _, i in found], pa.int64()),
                      *map(pa.array, zip(*found.values()))],
                     LEAK_COLUMNS)
+            release_memory()
 
     return docs.select("id", "text").mapInArrow(search, LEAKS)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +43,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give memory that is free in this Python process back to the machine.
+
+    A Python worker lives on after its task, and so would all the memory that
+    the task has ever used, beside what the executor's next steps need.
+    """
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):  # only the GNU C library keeps freed memory for long
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """``df`` stored with a number for each row, and the number's column, whose name no other column has.
 

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpdata.llm.common import stored
+from corpdata.llm.common import release_memory, stored
 from corpdata.llm.shingles import shingle_set, text_words
 from corpdata.sources.tables import read_table
 
@@ -36,7 +36,7 @@ FRAGMENT_SHINGLES = 1_000_000
 """Shingles that a fragment should hold where documents are compared; results don't depend on it."""
 COUNTED_AT_ONCE = 4_000_000
 """Shingles that a fragment should hold where they are only counted."""
-LOT = 500_000
+LOT = 250_000
 """Shingles that a task gathers before it passes them on."""
 COUNTED = 0.4
 """Part of the global order in which shingles of a class's own are counted.  Any part gives right results."""
@@ -111,6 +111,7 @@ def _by_fragment(sets: dict[int, np.ndarray], fragments: int) -> Iterator[pa.Rec
 
 def _shared_in_fragment(parts: pa.Table) -> pa.Table:
     """``class, shared``: how many of a fragment's shingles each class has in common with others."""
+    release_memory()  # of the fragment before
     def joined(name: str, kind: type) -> np.ndarray:
         return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in parts.column(name)] or [np.zeros(0, kind)])
 
@@ -158,6 +159,7 @@ def shared_counts(docs: DataFrame, words: int, fragments: int, text_col: str) ->
                     yield from _by_fragment(sets, fragments)
                     sets, held = {}, 0
             yield from _by_fragment(sets, fragments)
+            release_memory()
 
     cuts = docs.select(F.col(text_col).alias("text")).mapInArrow(
         cut, "fragment int, once binary, owner binary, twice binary, names binary, counts binary")
@@ -183,6 +185,7 @@ def segments(docs: DataFrame, words: int, fragments: int) -> DataFrame:
                     names, sets, held = [], [], 0
             if names:
                 yield rows(names, sets)
+            release_memory()
 
     def rows(names: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         runs = [_runs(_fragment(own, fragments)) for own in sets]
@@ -280,6 +283,7 @@ def _pairs(a: np.ndarray, b: np.ndarray, shared: np.ndarray, least: np.ndarray)
 
 def _candidates(parts: DataFrame, labels: DataFrame, percent: int, kind: str) -> DataFrame:
     def find(part: pa.Table, label: pa.Table) -> pa.Table:
+        release_memory()  # of the fragment before
         if part.num_rows == 0:
             return _pairs(*[np.zeros(0)] * 4)
         return getattr(_Fragment(part, label), kind)(percent)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpdata.llm import simple8b
-from corpdata.llm.common import scratch_path
+from corpdata.llm.common import release_memory, scratch_path
 from corpdata.sources.tables import read_table
 
 END_ID = 0
@@ -150,15 +150,6 @@ def _splits_at_spaces(tokenizer) -> bool:
             and not parts.get("truncation") and not parts.get("padding"))
 
 
-_encoders: dict[str, TextEncoder] = {}
-
-
-def _encoder(path: str) -> TextEncoder:
-    if path not in _encoders:  # kept while the Python worker lives
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
-
-
 def encode_documents(docs: DataFrame, tokenizer_path: str, order: list[Column | str],
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents in ``order`` as rows of the file format (``FILE_SCHEMA``).
@@ -167,7 +158,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, order: list[Column |
     ``tokenizer_path`` must be readable on every executor.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, part = TextEncoder(tokenizer_path), TaskContext.get().partitionId()
         end = np.array([END_ID], "<u4").tobytes()
         ids: list[bytes] = []
         names: list[int | None] = []
@@ -195,6 +186,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, order: list[Column |
                         ids, names, lengths, held = [], [], [], 0
         if held:
             yield row()
+        del encoder, ids  # the words that it has met fill hundreds of megabytes
+        release_memory()
 
     keys = {f"_k{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(order)}
     ordered = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
