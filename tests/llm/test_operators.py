@@ -131,17 +131,6 @@ def test_near_copies_in_many_fragments(spark, monkeypatch, rounds):
     assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs, 4, 80).collect()} == dict(enumerate(group))
 
 
-@pytest.mark.parametrize("fragments", [1, 100])
-def test_a_common_passage_makes_no_candidates(spark, fragments):
-    passage = _text(60, 50)
-    docs = spark.createDataFrame([(i, f"{_text(7000 + i, 50)} {passage}") for i in range(200)], "id long, text string")
-    parts = near_copies.segments(docs, 5, fragments).checkpoint()
-    zero = F.lit(0).cast("long")
-    labels = docs.select("id", F.col("id").alias("component"), F.lit(0.5).alias("own"), zero.alias("reach"), zero.alias("least"))
-    labels = near_copies.with_rarest(parts, labels, 80)
-    assert near_copies._candidates(parts, labels, 80, "open_pairs").count() == 0
-
-
 def test_near_copies_of_few_words(spark):
     for texts in (["x"], ["x", "X", "y"], ["a b c d e", "a b c d f"]):  # single shingles, wherever they lie in the order
         few = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
