@@ -300,12 +300,41 @@ def _candidates(parts: DataFrame, labels: DataFrame, percent: int, kind: str) ->
             .applyInArrow(find, "a long, b long, shared long"))
 
 
+def _common_shingles(part: pa.Table, pairs: pa.Table) -> pa.Table:
+    """How many of a fragment's shingles each pair has in common, and the sizes of the whole sets."""
+    release_memory()  # of the fragment before
+    part = part.take(pa.array(np.argsort(part.column("id").to_numpy()))) if part.num_rows else part
+    ids, size, grams = part.column("id").to_numpy(), part.column("n").to_numpy(), part.column("grams").combine_chunks()
+    a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
+    x, y = np.searchsorted(ids, a), np.searchsorted(ids, b)
+    here = (x < len(ids)) & (y < len(ids))
+    here[here] = (ids[x[here]] == a[here]) & (ids[y[here]] == b[here])
+    x, y = x[here], y[here]
+    lengths = grams.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    firsts = np.cumsum(lengths) - lengths
+    distinct, run = np.unique(grams.flatten().to_numpy(), return_inverse=True)
+    held = np.sort(np.repeat(np.arange(len(ids)), lengths) * len(distinct) + run)
+    both, ends, at = np.zeros(len(x), np.int64), np.cumsum(lengths[x]), 0
+    while at < len(x):
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")))
+        n = lengths[x[at:stop]]
+        own = run[np.repeat(firsts[x[at:stop]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        key = np.repeat(y[at:stop], n) * len(distinct) + own  # the first one's shingles, looked up among the second's
+        found = held[np.minimum(np.searchsorted(held, key), len(held) - 1)] == key
+        both[at:stop] = np.add.reduceat(found.astype(np.int64), np.cumsum(n) - n)
+        at = stop
+    return pa.table({"a": ids[x], "b": ids[y], "na": size[x], "nb": size[y], "both": both})
+
+
 def linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets have ``percent`` of their union in common, counted by fragment."""
-    left = parts.select(F.col("id").alias("a"), F.col("n").alias("na"), "fragment", F.col("grams").alias("ga"))
-    right = parts.select(F.col("id").alias("b"), F.col("n").alias("nb"), "fragment", F.col("grams").alias("gb"))
-    return (pairs.join(left, "a").join(right, ["b", "fragment"])
-            .groupBy("a", "b", "na", "nb").agg(F.sum(F.size(F.array_intersect("ga", "gb"))).alias("both"))
+    """The pairs ``a, b`` whose sets have ``percent`` of their union in common, counted by fragment.
+
+    Shingles move once, to their fragment; the narrow pairs follow the first document's.
+    """
+    places = parts.select(F.col("id").alias("a"), F.col("fragment").alias("part"))
+    counts = (parts.groupBy("fragment").cogroup(pairs.join(places, "a").select("part", "a", "b").groupBy("part"))
+              .applyInArrow(_common_shingles, "a long, b long, na long, nb long, both long"))
+    return (counts.groupBy("a", "b", "na", "nb").agg(F.sum("both").alias("both"))
             .where(F.col("both") * (100 + percent) >= percent * (F.col("na") + F.col("nb"))).select("a", "b"))
 
 
