@@ -10,6 +10,8 @@ the key can undo it.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,7 +186,9 @@ def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace personal data in all documents.
 
-    The session setting ``corpdata.pseudonym.key`` holds the secret key.
+    The session setting ``corpdata.pseudonym.key`` holds the secret key.  Without
+    it each call draws a key of its own and forgets it: nobody can undo these
+    pseudonyms, and those of another call differ.
     """
-    key = spark.conf.get("corpdata.pseudonym.key", "") or "unset"
+    key = spark.conf.get("corpdata.pseudonym.key", "") or secrets.token_hex(32)
     return replace_personal(read_table(spark, data_dir, "documents"), key)

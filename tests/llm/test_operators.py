@@ -266,6 +266,12 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert found[1].n_replaced == 6
 
 
+def test_pseudonyms_have_no_fixed_key(spark, tmp_path):
+    # a made-up card number
+    spark.createDataFrame([(1, "4539 1488 0343 6467")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert len({personal.document_pseudonyms(spark, str(tmp_path)).first().text for _ in range(2)}) == 2
+
+
 def test_phone_numbers_end_before_other_numbers(spark):
     # made-up personal data
     phones = ["+1 (826) 555-4081", "+33 1 23 45 67 89", "+32 2 555 12 34", "+32 475 12 34 56", "+44 20 7946 0958", "+352 26 12 34"]
