@@ -1,15 +1,16 @@
 """Finding benchmark items in documents, reworded ones too, by latent semantic retrieval.
 
 1. All documents are cut into passages.  One pass counts, for the benchmark's
-   terms, how many passages have each, and takes a random projection of the
-   passages' term matrix: a randomised singular value decomposition gives the
-   latent directions of the corpus, to which those of the benchmark are added.
-2. Items are cut into passages no longer than a window, too.  A second pass weighs
-   the terms of overlapping windows of every document, projects them, and takes
-   windows near an item's passage as candidates: by cosine, or by the share of
-   the passage that they hold if they hold much else besides.
+   terms, how many passages have each; a second takes a random projection of the
+   passages' weighted term matrix.  This randomised singular value decomposition
+   gives the corpus' :data:`RANK` strongest latent directions, in which words used
+   in the same surroundings lie close together.
+2. Items are cut into passages no longer than a window, too.  A third pass projects
+   overlapping windows of every document and takes those near an item's passage as
+   candidates for a reworded item if its answer stands there.  Copies are sought
+   by the terms themselves, as so few directions don't tell one text from all others.
 3. Around a candidate, the longest common subsequence with the item decides, and
-   where the wording differs more, whether the item's answer stands there too.
+   where the wording differs more, whether the item's whole answer stands there too.
 
 The benchmark is small and is used in groups of some :data:`GROUP` passages; everything
 else is spread over the documents, whose texts are never moved.
@@ -35,9 +36,15 @@ GROUP = 1000
 PASSAGE = 32
 PROBES = 32
 """Random directions that the corpus is projected on."""
+RANK = 24
+"""Latent directions that are kept of them."""
 LEAST_COSINE = 0.4
-"""Least product of a window and a passage, relative to the shorter of the two.  A copied passage has at
-least half its squared length in one of the windows over it."""
+"""Least product of a window's terms and a passage's, relative to the shorter of the two.  A copied passage
+has at least half its squared length in one of the windows over it."""
+LEAST_LATENT = 0.7
+"""Least cosine of a window and a passage in the latent space."""
+ANCHOR = 3
+"""Words at an answer's start by which its places are found."""
 SAME = 0.75
 """Share of an item's words, in order, that makes a leak."""
 REWORDED = 0.5
@@ -151,20 +158,55 @@ def corpus_sketch(docs: DataFrame, vocabulary: np.ndarray, probes: np.ndarray) -
     return total[:-1, 0], total[:-1, 1:], int(total[-1, 0])
 
 
-def latent_space(probes: np.ndarray, projected: np.ndarray, weight: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Orthonormal latent directions (terms x rank) of the weighted corpus and the items.
-
-    All directions stay, so that an item keeps its full length however many there are.
-    """
-    # Nystroem: the corpus' term-by-term matrix C is near Y (P'Y)^-1 Y' with Y = C P
+def latent_space(docs: DataFrame, vocabulary: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The corpus' strongest latent directions (terms x rank), of length 1."""
+    probes = np.random.default_rng(1).standard_normal((len(vocabulary), PROBES))
+    _, projected, _ = corpus_sketch(docs, vocabulary, (weight[:, None] * probes).astype(np.float32))
+    # Nystroem: the weighted term-by-term matrix C is near Y (P'Y)^-1 Y' with Y = C P
     sketch = weight[:, None] * projected
-    values, vectors = np.linalg.eigh((probes.T @ projected + projected.T @ probes) / 2)
-    good = values > 1e-9 * max(values.max(), 1e-30)
-    corpus = (sketch @ vectors[:, good] / np.sqrt(values[good])).T
-    if corpus.size:
-        corpus = corpus / max(np.linalg.norm(corpus), 1e-30)
-    rows = np.concatenate([corpus.reshape(-1, items.shape[1]), items / np.sqrt(len(items))]).astype(np.float32)
-    return np.linalg.svd(rows, full_matrices=False)[2].T
+    values, vectors = np.linalg.eigh((probes.T @ sketch + sketch.T @ probes) / 2)
+    good = values > 1e-6 * max(values.max(), 1e-30)
+    return np.linalg.svd(sketch @ vectors[:, good] / np.sqrt(values[good]), full_matrices=False)[0][:, :RANK]
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1), 1e-9)[:, None]
+
+
+class _Answers:
+    """Where the answers of ``items`` may stand in a run of terms."""
+
+    def __init__(self, items: list[Item], vocabulary: np.ndarray):
+        self.base = len(vocabulary) + 1
+        self.reach = np.array([len(i.words) + len(i.words) // 4 for i in items])
+        starts = [_lookup(vocabulary, i.answer[:ANCHOR]) for i in items]
+        self.keys = {}
+        for n in {len(s) for s in starts} - {0}:
+            own = [i for i, s in enumerate(starts) if len(s) == n]
+            keys = np.array([self._runs(starts[i], n)[0] for i in own])
+            order = np.argsort(keys, kind="stable")
+            self.keys[n] = keys[order], np.array(own)[order]
+
+    def _runs(self, terms: np.ndarray, n: int) -> np.ndarray:
+        return sum((terms[k:len(terms) - n + 1 + k] + 1) * self.base ** k for k in range(n))
+
+    def places(self, terms: np.ndarray) -> np.ndarray:
+        """Sorted numbers ``item * len(terms) + place`` of all answer starts."""
+        found = [np.zeros(0, np.int64)]
+        for n, (keys, own) in self.keys.items():
+            runs = self._runs(terms, n)
+            at = np.flatnonzero(np.isin(runs, keys))
+            first, last = (np.searchsorted(keys, runs[at], side) for side in ("left", "right"))
+            many = last - first
+            inside = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            found.append(own[np.repeat(first, many) + inside] * len(terms) + np.repeat(at, many))
+        return np.sort(np.concatenate(found))
+
+    def near(self, places: np.ndarray, item: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+        """Whether an answer of each ``item`` starts within its reach of the window at ``at``; ``size`` is that of the run."""
+        low = item * size + np.maximum(at - self.reach[item], 0)
+        high = item * size + np.minimum(at + PASSAGE + self.reach[item], size - 1)
+        return np.searchsorted(places, low) < np.searchsorted(places, high, "right")
 
 
 def common_subsequence(masks: dict[int, int], size: int, words: list[int]) -> int:
@@ -215,15 +257,34 @@ def _find(docs: DataFrame, items: list[Item], vocabulary: np.ndarray, weight: np
           vectors: np.ndarray, lengths_of: np.ndarray, owner: np.ndarray) -> DataFrame:
     """Leaks of ``items`` in all documents.
 
-    ``vectors`` are the latent unit vectors of the items' passages, ``lengths_of`` their lengths before, ``owner`` their items.
+    ``vectors`` are the unit term vectors of the items' passages, ``lengths_of`` their lengths before, ``owner`` their
+    items; ``space`` holds the latent directions.
     """
-    # what a term adds to a window's product with each item; -1 stands for other words
-    adds = np.append((space * weight[:, None].astype(np.float32)) @ vectors.T, np.zeros((1, len(vectors)), np.float32), axis=0)
+    def with_other_words(rows: np.ndarray) -> np.ndarray:
+        return np.append(rows, np.zeros((1, rows.shape[1])), axis=0).astype(np.float32)  # at -1
+
+    # what a term adds to a window's product with each item, and to its place in the latent space
+    adds = with_other_words(weight[:, None] * vectors.T)
+    latent, latent_items = with_other_words(weight[:, None] * space), _unit(vectors @ space).astype(np.float32)
     energy = np.append(weight ** 2, 0)
     most = np.maximum(adds, 0).max(axis=1)
     most_share = np.maximum(adds / lengths_of, 0).max(axis=1)
     step = PASSAGE // 2
     lot_size = max(1, 2 ** 17 // len(vectors))
+    answers = _Answers(items, vocabulary)
+
+    def reworded(terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Windows near an item in the latent space and near its answer: window, item, cosine."""
+        places = answers.places(terms)
+        if not len(places):
+            return
+        halves = latent[terms].reshape(-1, step, latent.shape[1]).sum(axis=1)
+        windows = _unit(halves[:-1] + halves[1:])
+        for lot in range(0, len(windows), 16 * lot_size):
+            cosine = windows[lot:lot + 16 * lot_size] @ latent_items.T
+            w, p = np.nonzero(cosine >= LEAST_LATENT)
+            good = answers.near(places, owner[p], (lot + w) * step, len(terms))
+            yield from zip((lot + w[good]).tolist(), owner[p[good]].tolist(), cosine[w[good], p[good]].tolist())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,22 +304,24 @@ def _find(docs: DataFrame, items: list[Item], vocabulary: np.ndarray, weight: np
                     y[terms].reshape(-1, step).sum(axis=1) for y in (energy, most, most_share)))
                 norm = np.sqrt(np.maximum(norm, 1e-9))
                 near = np.flatnonzero((bound >= LEAST_COSINE * norm) | (share_bound >= LEAST_COSINE))
+                close: dict[tuple[int, int], float] = {}
                 for lot in range(0, len(near), lot_size):
                     windows = near[lot:lot + lot_size]
                     product = adds[terms[windows[:, None] * step + np.arange(PASSAGE)]].sum(axis=1)
-                    close: dict[tuple[int, int], float] = {}
                     for w, p in zip(*np.nonzero(product >= LEAST_COSINE * np.minimum(norm[windows, None], lengths_of))):
-                        pair = int(w), int(owner[p])
+                        pair = int(windows[w]), int(owner[p])
                         close[pair] = max(close.get(pair, 0), float(product[w, p] / norm[windows[w]]))
-                    for (w, i), cosine in close.items():
-                        place = windows[w] * step
-                        doc = int(np.searchsorted(begin, place, "right")) - 1
-                        key = (first + doc, i)
-                        own_terms = terms[begin[doc]:begin[doc] + lengths[doc]]
-                        share, answered = matchers[i].judge(own_terms, int(place - begin[doc]), first + doc)
-                        if share >= SAME or share >= REWORDED and answered:
-                            new = (share, cosine, answered, int(place - begin[doc]))
-                            found[key] = max(found.get(key, new), new)
+                for w, i, cosine in reworded(terms):
+                    close[w, i] = max(close.get((w, i), 0), cosine)
+                for (w, i), cosine in sorted(close.items()):
+                    place = w * step
+                    doc = int(np.searchsorted(begin, place, "right")) - 1
+                    key = (first + doc, i)
+                    own_terms = terms[begin[doc]:begin[doc] + lengths[doc]]
+                    share, answered = matchers[i].judge(own_terms, int(place - begin[doc]), first + doc)
+                    if share >= SAME or share >= REWORDED and answered:
+                        new = (share, cosine, answered, int(place - begin[doc]))
+                        found[key] = max(found.get(key, new), new)
             if found:
                 yield pa.record_batch(
                     [ids.take(pa.array([d for d, _ in found])), pa.array([items[i].item_id for _, i in found], pa.int64()),
@@ -301,8 +364,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per document and benchmark item found in it.
 
     Case and punctuation don't count.  ``share`` is the part of the item's words found in order, ``cosine`` the
-    latent similarity of the passage at ``at_word``, ``answered`` whether the
-    item's last sentence stands there word for word.  Items of fewer than five
+    similarity of the passage at ``at_word``, by its terms or in the latent space, whichever is higher, ``answered``
+    whether the item's last sentence stands there word for word.  Items of fewer than five
     words count only where they stand word for word, single words only as a
     whole text.  Null and empty texts and items match nothing.
     """
@@ -328,8 +391,7 @@ def _group_leaks(docs: DataFrame, items: list[Item]) -> DataFrame:
     if not items:
         return docs.sparkSession.createDataFrame([], LEAKS)
     vocabulary = np.unique(np.concatenate([i.words for i in items]))
-    probes = np.random.default_rng(1).standard_normal((len(vocabulary), PROBES)).astype(np.float32)
-    counts, projected, passages = corpus_sketch(docs, vocabulary, probes)
+    counts, _, passages = corpus_sketch(docs, vocabulary, np.zeros((len(vocabulary), 0), np.float32))
     # squared, so that words of every text weigh next to nothing
     weight = np.log((passages + 2) / (np.minimum(counts, passages) + 1)) ** 2
     parts, owner = item_passages(items)
@@ -339,8 +401,7 @@ def _group_leaks(docs: DataFrame, items: list[Item]) -> DataFrame:
         row[terms] = weight[terms]
     lengths_of = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
     vectors /= lengths_of[:, None]
-    space = latent_space(probes, projected, weight, vectors)
-    return _find(docs, items, vocabulary, weight, space, vectors @ space, lengths_of, owner)
+    return _find(docs, items, vocabulary, weight, latent_space(docs, vocabulary, weight), vectors, lengths_of, owner)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:

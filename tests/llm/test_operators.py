@@ -304,6 +304,28 @@ def test_leaks_are_found_reworded_too(spark, empty):
     assert benchmark_leaks.without_leaks(empty, benchmark).count() == 0
 
 
+def test_rewording_is_found_in_the_latent_space(spark, monkeypatch):
+    # made-up topics with two words for each thing; texts on a topic use either
+    rng = random.Random(4)
+    frame = "if the one with a was by its own and there when of all in this that for some".split()
+    def told(topic, form):
+        names = [f"{form or rng.choice('ab')}{chr(97 + topic)}{chr(97 + k)}" for k in range(12)]
+        rng.shuffle(names)
+        return names
+    def item(names, answer):
+        return " ".join(f"{w} {names[i // 2]}" if i % 2 else w for i, w in enumerate(frame)) + ". " + " ".join(frame[answer:answer + 4])
+    items = [item(told(t, form), 2 * t + (form == "b")) for t in range(8) for form in "ab"]
+    docs = [" ".join(x for _ in range(8) for x in (*told(t, ""), *rng.sample(frame, 12))) for t in range(8) for _ in range(30)]
+    docs.append(item(told(2, "b"), 4))  # item 4, in the other words
+    docs, items = (spark.createDataFrame([*enumerate(x)], s) for x, s in (
+        (docs, "doc_id long, text string"), (items, "item_id long, text string")))
+    def hits():
+        return {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, items).collect()}
+    assert (240, 4) in hits()
+    monkeypatch.setattr(benchmark_leaks, "LEAST_LATENT", 2.0)
+    assert (240, 4) not in hits()
+
+
 def test_short_items_are_found_word_for_word(spark):
     items = [(1, "Who won?"), (2, "blue"), (3, "one two three four"), (4, "Who won?"), (5, _text(3, 20))]
     docs = [(1, "So who WON, then"), (2, "who has won"), (3, "sky blue"), (4, " Blue! "), (5, "zero one two three four"), (6, None)]
