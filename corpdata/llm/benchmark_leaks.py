@@ -136,10 +136,11 @@ def corpus_sketch(docs: DataFrame, vocabulary: np.ndarray, probes: np.ndarray) -
                 term = _lookup(vocabulary, np.concatenate(texts))
                 known = term >= 0
                 passage, term = np.divmod(np.unique(passage[known] * n_terms + term[known]), n_terms)
-                sums = _sum_groups(probes[term], passage, int(passages.sum()))
-                order = np.argsort(term, kind="stable")
-                total[:-1, 1:] += _sum_groups(sums[passage[order]], term[order], n_terms)
                 total[:-1, 0] += np.bincount(term, minlength=n_terms)
+                if probes.shape[1]:
+                    sums = _sum_groups(probes[term], passage, int(passages.sum()))
+                    order = np.argsort(term, kind="stable")
+                    total[:-1, 1:] += _sum_groups(sums[passage[order]], term[order], n_terms)
         release_memory()
         part = TaskContext.get().partitionId()
         starts = range(0, n_terms + 1, BLOCK_TERMS)
