@@ -25,3 +25,8 @@ def test_silver_plan_stays_in_the_jvm(spark, small_dir):
 def test_page_jobs_parse_pages_with_arrow(spark, small_dir):
     plan = _plan(pages.company_sheet_build(spark, small_dir))
     assert any(n in plan for n in ("PythonMapInArrow", "MapInArrow"))
+
+
+def test_latest_landings_are_found_without_sorting_lines(spark, small_dir):
+    plan = _plan(accounts.gold_ratios_raw(spark, small_dir))
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan and "REPARTITION_BY_NUM" in plan
