@@ -30,3 +30,8 @@ def test_page_jobs_parse_pages_with_arrow(spark, small_dir):
 def test_latest_landings_are_found_without_sorting_lines(spark, small_dir):
     plan = _plan(accounts.gold_ratios_raw(spark, small_dir))
     assert "ShuffledHashJoin" in plan and "Sort [" not in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_late_filings_sort_period_ends_only(spark, small_dir):
+    plan = _plan(accounts.late_filings(spark, small_dir))
+    assert "EqualTo(code,Accounting period end date)" in plan
