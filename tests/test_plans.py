@@ -1,6 +1,6 @@
 """Physical-plan checks: pushdown, no Python in the gold plan, Python only where pages are parsed."""
 
-from corpdata.plans import accounts, pages, register
+from corpdata.plans import accounts, filings, pages, register
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonMapInArrow", "MapInArrow",
                 "MapInPandas", "FlatMapGroupsInPandas")
@@ -35,3 +35,10 @@ def test_latest_landings_are_found_without_sorting_lines(spark, small_dir):
 def test_late_filings_sort_period_ends_only(spark, small_dir):
     plan = _plan(accounts.late_filings(spark, small_dir))
     assert "EqualTo(code,Accounting period end date)" in plan
+
+
+def test_kpis_of_a_file_are_worked_out_where_its_lines_are(spark, small_dir):
+    plan = _plan(filings.filing_kpi_history(spark, small_dir))
+    lines = [x for x in plan.splitlines() if "FileScan parquet" in x and "filing_line" in x and "value#" in x]
+    assert len(lines) == 1 and plan.count("REPARTITION_BY_NUM") == 1
+    assert "LeftSemi" not in plan.split("REPARTITION_BY_NUM")[0]
