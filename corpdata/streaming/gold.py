@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from corpdata.functions import exact as X
 from corpdata.functions import numbers as N
 from corpdata.operators import accounts as A
-from corpdata.operators.landings import FILE_KEY, file_year
+from corpdata.operators.landings import FILE_KEY, by_file, file_year
 from corpdata.sources.parts import PartedTable
 from corpdata.sources.store import Warehouse, path_exists
 from corpdata.sources.tables import stream_table
@@ -42,9 +42,14 @@ def landing_sums(lines: DataFrame) -> DataFrame:
                  F.collect_set("line_no").alias("line_nos")))
 
 
+def with_landings(sums: DataFrame, lines: DataFrame) -> DataFrame:
+    """``sums`` and an empty sum for each landing of ``lines``: a landing counts even without any code of gold."""
+    return sums.unionByName(lines.select(*LANDING_KEY, F.lit(0).alias("band")).distinct(), allowMissingColumns=True)
+
+
 def new_lines(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Lines of the batch not yet counted for their landing in earlier deltas."""
-    lines = batch.dropDuplicates(LANDING_KEY + ["line_no"])
+    """Lines with an account code of gold that aren't yet counted for their landing in earlier deltas."""
+    lines = by_file(batch.filter(F.col("code").isin(*A.metric_codes()))).dropDuplicates(LANDING_KEY + ["line_no"])
     if earlier is None:
         return lines
     touched = earlier.join(lines.select(*LANDING_KEY).distinct(), LANDING_KEY, "left_semi")
@@ -55,9 +60,7 @@ def new_lines(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
 def gold_from_deltas(deltas: DataFrame) -> DataFrame:
     """Gold rows from the per-batch sums, taking the latest landing of each file."""
     latest = deltas.groupBy(*FILE_KEY).agg(F.max("landed_at").alias("landed_at"))
-    sums = (deltas.join(latest, LANDING_KEY, "left_semi")
-            .groupBy(F.col("enterprise_number").alias("enterprise"), "year", "band")
-            .agg(*[F.sum(m).alias(m) for m in A.SUM_METRICS], F.bool_or("has_statement").alias("has_statement")))
+    sums = deltas.join(latest, LANDING_KEY, "left_semi").withColumnRenamed("enterprise_number", "enterprise")
     return A.upsert_keys(A.zero_fill(A.gold_ratios(A.join_bands(sums))))
 
 
@@ -87,8 +90,9 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     years = [r.year for r in lines.select("year").distinct().collect()]
     earlier = _deltas(wh, batch_id, years)
     fresh_lines = new_lines(lines.drop("year"), earlier)
-    delta = landing_sums(fresh_lines).withColumn("year", file_year())
-    (delta.write.mode("overwrite").partitionBy("year")
+    delta = with_landings(landing_sums(fresh_lines), lines).withColumn("year", file_year())
+    (delta.hint("rebalance", F.col("year")).write  # few files for each year
+     .mode("overwrite").partitionBy("year")
      .parquet(f"{wh.table_dir(LANDINGS)}/batch={batch_id}"))
     touched = (lines.select(F.col("enterprise_number").alias("enterprise"), "year").distinct())
     deltas = _deltas(wh, batch_id + 1, years)

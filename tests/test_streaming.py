@@ -55,6 +55,18 @@ def test_gold_batch_replay_is_skipped(spark, mid_dir, duck_mid):
     assert_same(SG.current_gold(spark, wh), duck_mid, accounts.GOLD_BUILD_SQL)
 
 
+def test_gold_stream_keeps_gold_codes_and_every_landing(spark, tmp_path):
+    # made-up lines: the second landing has no code of gold, so the company-year goes
+    rows = [("0200000001", "2023_A.csv", 1, "70", "5", 1), ("0200000001", "2023_A.csv", 2, "999", "6", 1),
+            ("0200000001", "2023_A.csv", 1, "999", "7", 2), ("0200000002", "2023_B.csv", 1, "70", "8", 1)]
+    lines = (spark.createDataFrame(rows, "enterprise_number string, file_name string, line_no int, code string, value string, t int")
+             .selectExpr("* except(t)", "timestamp_seconds(t) AS landed_at"))
+    assert {r.code for r in SG.new_lines(lines, None).collect()} == {"70"}
+    wh = Warehouse(spark, str(tmp_path))
+    SG.process_batch(wh, lines, 0)
+    assert [(r.enterprise, r.chiffre_affaires) for r in SG.current_gold(spark, wh).collect()] == [("0200000002", 8.0)]
+
+
 def test_ledger_stream_matches_batch(spark, mid_dir, duck_mid):
     land = tempfile.mkdtemp(prefix="landing-")
     for path, part in _land_parts(mid_dir, "fetch_attempt", land, 3, seed=3):
