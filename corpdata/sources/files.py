@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Landing layout: csv/{ten-digit company}/{year}_{reference}.csv
 COMPANY_IN_PATH = r"/csv/([0-9]{10})/"
 FILE_NAME_IN_PATH = r"/([^/]+\.csv)$"
+READ_AT_ONCE = 8_000_000
+"""Bytes of files that a task gathers before it passes them on."""
 
 
 def read_filing_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -37,15 +39,20 @@ def read_filing_csv(spark: SparkSession, root: str) -> DataFrame:
         "code", "value", "landed_at")
 
 
-def write_files(files: DataFrame, root: str) -> int:
-    """Write each row's ``content`` as the file ``root/path``; returns the number of files.
+def _file_system(root: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", root))
 
-    A file is written under a hidden name and then moved to its place, so a
-    task that is lost or runs twice never leaves a part of a file.  ``root`` is
-    on a file system that every executor reaches.
+
+def write_files(files: DataFrame, root: str) -> DataFrame:
+    """Write each row's ``content`` as the file ``root/path``; the result has the ``path`` of each file written.
+
+    Files are written as the result is computed, so store it and go on from
+    there.  A file is written under a hidden name and then moved to its place,
+    so a task that is lost or runs twice never leaves a part of a file.
+    ``root`` is on a file system that every executor reaches.
     """
     def write(batches):
-        base, folder = fs.FileSystem.from_uri(re.sub("^file:/+", "/", root))
+        base, folder = _file_system(root)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
                 parent, name = f"{folder}/{path}".rsplit("/", 1)
@@ -54,10 +61,40 @@ def write_files(files: DataFrame, root: str) -> int:
                 with base.open_output_stream(hidden) as out:
                     out.write(content)
                 base.move(hidden, f"{parent}/{name}")
-            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+            yield pa.RecordBatch.from_pydict({"path": batch["path"]})
+
+    return files.select("path", "content").mapInArrow(write, "path string")
+
+
+def read_written_csv(paths: DataFrame, root: str) -> DataFrame:
+    """The account files ``root/path``, for each ``path`` like ``csv/*/*.csv``, as ``enterprise_number, file_name, code, value``.
+
+    Gives the rows of :func:`read_filing_csv`, but the tasks open the files that
+    ``paths`` names: nobody has to list millions of files first.
+    """
+    def read(batches):
+        base, folder = _file_system(root)
+        for batch in batches:
+            names, contents, held = [], [], 0
+            for path in batch["path"].to_pylist():
+                with base.open_input_stream(f"{folder}/{path}") as file:
+                    contents.append(file.read())
+                names.append(path)
+                held += len(contents[-1])
+                if held >= READ_AT_ONCE:
+                    yield pa.RecordBatch.from_pydict({"path": names, "content": pa.array(contents, pa.binary())})
+                    names, contents, held = [], [], 0
+            if names:
+                yield pa.RecordBatch.from_pydict({"path": names, "content": pa.array(contents, pa.binary())})
 
-    written = files.select("path", "content").mapInArrow(write, "n bigint")
-    return written.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    files = paths.filter(F.col("path").rlike(r"^csv/[^/]+/[^/]+\.csv$")).mapInArrow(read, "path string, content binary")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^\ufeff", "")
+    lines = files.select(F.concat(F.lit("/"), "path").alias("_path"), F.explode(F.split(text, r"\r\n|\r|\n")).alias("_line"))
+    fields = F.from_csv("_line", "code string, value string", {"escape": '"'})
+    return (lines.filter(F.col("_line").rlike(r"[^\x00-\x20]"))  # the others are blank
+            .select(F.regexp_extract("_path", COMPANY_IN_PATH, 1).alias("enterprise_number"),
+                    F.regexp_extract("_path", FILE_NAME_IN_PATH, 1).alias("file_name"), fields.alias("_fields"))
+            .select("enterprise_number", "file_name", "_fields.code", "_fields.value"))
 
 
 def append_table(df: DataFrame, path: str, mode: str = "append") -> bool:

@@ -10,7 +10,7 @@ from corpdata.functions.links import register_link
 from corpdata.functions.numbers import digits, dotted
 from corpdata.operators import filings as FO
 from corpdata.operators.register import null_tokens, read_extract_csv
-from corpdata.sources.files import append_table, read_filing_csv
+from corpdata.sources.files import append_table, read_filing_csv, read_written_csv, write_files
 
 
 def test_register_csv_round_trip(spark):
@@ -46,6 +46,18 @@ def test_filing_csv_round_trip(spark):
     assert all(r.landed_at is not None for r in rows)
 
 
+def test_written_files_are_read_by_their_names(spark, tmp_path):
+    # made-up account files; the last isn't where account files land
+    bodies = {"csv/0200000001/2023_A 1.csv": b'70,1000\r\n60,"400,50"\n\n \t\n"say ""x""",back\\slash,more\n71\n54,""',
+              "csv/0200000002/2022_B.csv": "\ufeff70,\u00e9\r71,2".encode(), "csv/0200000003/2022_C.csv": b"", "other/2022_D.csv": b"70,1"}
+    files = spark.createDataFrame([(p, bytearray(b)) for p, b in bodies.items()], "path string, content binary")
+    names = [r.path for r in write_files(files, str(tmp_path)).collect()]
+    assert sorted(names) == sorted(bodies)
+    columns = ["enterprise_number", "code", "value"]
+    rows = read_written_csv(spark.createDataFrame([(n,) for n in names], "path string"), str(tmp_path)).select(*columns).collect()
+    assert len(rows) == 7 and sorted(map(str, rows)) == sorted(map(str, read_filing_csv(spark, str(tmp_path)).select(*columns).collect()))
+
+
 def test_filing_bodies(spark):
     # made-up CSV bodies
     bodies = [("a", b'Rubric,Amount\r\n70,900\n\n 70 ,1000,more\n60,"12,5"\r\n"say ""x""",back\\slash\n71\n   \n"",""'),
