@@ -12,8 +12,9 @@ posting list of a common passage:
 3. Each class left is checked against the one class in another component with
    which it shares most, twice over.  Links merge components.
    A large group of near copies thus takes one check for each member.
-4. Pairs across components that may still reach the threshold are enumerated by
-   prefix and all checked, so the components are exact.
+4. Linked documents have one of their rarest shingles in common.  All pairs across
+   components that do are checked, so the components are exact.  What is rare is
+   settled over the whole order, so more fragments don't mean more pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpdata.llm.common import release_memory, stored
@@ -38,29 +39,39 @@ COUNTED = 0.4
 """Part of the global order in which shingles of a class's own are counted.  Any part gives right results."""
 SLICE_BITS = 4
 """A fragment is counted in ``2 ** SLICE_BITS`` slices, one after the other."""
+SKETCH_BITS = 512
+"""Bits of a set's sketch.  Sets differ in at least as many shingles as their sketches do in bits."""
 PAIRS_AT_ONCE = 500_000
 STAR_ROUNDS = 2
 """Rounds of single checks before all pairs that are still open are checked."""
 
 
 def document_sets(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id, n_shingles, n_counted, set_key``: documents with equal sets have equal keys.
+    """``id, n_shingles, n_counted, set_key, sketch``: documents with equal sets have equal keys.
 
     ``n_counted`` shingles lie in the part of the order that :func:`shared_counts` counts in.
     """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, counted, keys = [], [], []
+            n, counted, keys, sketches = [], [], [], []
             for hashes in text_words(batch.column(1)):
                 grams = shingle_set(hashes, words)
                 n.append(len(grams))
                 counted.append(len(_counted(grams)))
                 keys.append(xxhash.xxh3_128_digest(grams.tobytes()))
+                sketches.append(_sketch(grams))
             yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(counted, pa.int64()),
-                                   pa.array(keys, pa.binary())], ["id", "n_shingles", "n_counted", "set_key"])
+                                   pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
+                                  ["id", "n_shingles", "n_counted", "set_key", "sketch"])
 
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(sets, "id long, n_shingles long, n_counted long, set_key binary"))
+            .mapInArrow(sets, "id long, n_shingles long, n_counted long, set_key binary, sketch binary"))
+
+
+def _sketch(grams: np.ndarray) -> bytes:
+    """For each of ``SKETCH_BITS`` parts of a set, whether it has an odd number of shingles."""
+    places = (grams % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=SKETCH_BITS) & 1).tobytes()
 
 
 def _fragment(grams: np.ndarray, fragments: int) -> np.ndarray:
@@ -218,9 +229,6 @@ class _Fragment:
         self.starts, self.df = _runs(values[order])
         self.run = np.repeat(np.arange(len(self.starts), dtype=np.int32), self.df)
 
-    def near_size(self, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-        return 100 * np.minimum(self.n[a], self.n[b]) >= percent * np.maximum(self.n[a], self.n[b])
-
     def best_partners(self, percent: int) -> pa.Table:
         """For each document, the document of another component that leads most of its shingles."""
         lead = self.doc[self.starts]  # the first that has the shingle
@@ -231,7 +239,7 @@ class _Fragment:
         partner = np.where(label == self.component[lead][self.run], second[self.run], lead[self.run])
         known = partner >= 0
         a, b = self.doc[known], partner[known]
-        good = self.near_size(a, b, percent)
+        good = _near_size(self.n[a], self.n[b], percent)
         pairs, shared = np.unique(a[good].astype(np.int64) * len(self.ids) + b[good], return_counts=True)
         a, b = np.divmod(pairs, max(1, len(self.ids)))
         order = np.lexsort((shared, a))
@@ -239,65 +247,108 @@ class _Fragment:
         pick = order[last]
         return pa.table({"a": self.ids[a[pick]], "b": self.ids[b[pick]], "shared": shared[pick].astype(np.int64)})
 
-    def open_pairs(self, percent: int) -> pa.Table:
-        """All pairs across components that have ``percent`` of their union in this fragment in common.
 
-        Linked documents do in one fragment at least, else they couldn't in all together.
-        """
-        label = self.component[self.doc]
-        mixed = np.maximum.reduceat(label, self.starts) != np.minimum.reduceat(label, self.starts)
-        del label  # arrays as long as the fragment go as soon as they have served
-        # each document's shingles, rarest first: a partner has one of the first few
-        order = np.lexsort((self.df[self.run], self.doc))
-        doc = self.doc[order]
-        _, lengths = _runs(doc)
-        rank = np.arange(len(doc)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        need = -(-percent * self.lengths // 100)
-        probe = order[(rank <= (self.lengths - need)[doc]) & mixed[self.run[order]]]
-        del order, doc, rank
-        held = self.doc.astype(np.int64) * len(self.starts) + self.run
-        place = np.argsort(held)
-        held = held[place]
-        firsts = np.concatenate([[0], np.cumsum(self.lengths)])
-        out = []
-        ends = np.cumsum(self.df[self.run[probe]])
-        at = 0
-        while at < len(probe):
-            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")))
-            runs = self.run[probe[at:stop]]
-            n = self.df[runs]
-            a = np.repeat(self.doc[probe[at:stop]], n)
-            b = self.doc[np.repeat(self.starts[runs], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
-            good = (self.component[a] != self.component[b]) & self.near_size(a, b, percent)
-            pairs = np.unique(a[good].astype(np.int64) * len(self.ids) + b[good])
-            a, b = np.divmod(pairs, len(self.ids))
-            for k in range(0, len(a), 20_000):
-                x, y = a[k:k + 20_000], b[k:k + 20_000]
-                n = self.lengths[x]
-                # x's shingles here, looked up among y's
-                runs = self.run[place[np.repeat(firsts[x], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]]
-                key = np.repeat(y, n) * len(self.starts) + runs
-                found = held[np.minimum(np.searchsorted(held, key), len(held) - 1)] == key
-                common = np.add.reduceat(found.astype(np.int64), np.cumsum(n) - n)
-                near = common * (100 + percent) >= percent * (self.lengths[x] + self.lengths[y])
-                out.append(np.stack([self.ids[x[near]], self.ids[y[near]]]))
-            at = stop
-        a, b = np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
-        return pa.table({"a": a, "b": b, "shared": np.zeros(len(a), np.int64)})
-
-
-def _candidates(parts: DataFrame, labels: DataFrame, percent: int, kind: str) -> DataFrame:
+def _near_size(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
+
+
+def best_partners(parts: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: for each document, the one of another component with which it seems to share most."""
     def find(part: pa.Table, label: pa.Table) -> pa.Table:
         release_memory()  # of the fragment before
         if part.num_rows == 0:
             return pa.table({c: pa.array([], pa.int64()) for c in ("a", "b", "shared")})
-        return getattr(_Fragment(part, label), kind)(percent)
+        return _Fragment(part, label).best_partners(percent)
 
     # a label goes where its document has shingles
     present = parts.select(F.col("id").alias("doc"), F.col("fragment").alias("part")).join(labels, F.col("doc") == F.col("id"))
     present = present.select("part", *[F.col(c).alias(c) for c in ("id", "component", "own")])
-    return (parts.groupBy("fragment").cogroup(present.groupBy("part"))
-            .applyInArrow(find, "a long, b long, shared long"))
+    return (parts.groupBy("fragment").cogroup(present.groupBy("part")).applyInArrow(find, "a long, b long, shared long")
+            .groupBy("a", "b").agg(F.sum("shared").alias("s"))
+            .groupBy("a").agg(F.max_by("b", F.struct("s", -F.col("b"))).alias("b")))
+
+
+def _levels(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of a fragment, the row of each, and how common it is: the binary digits of its number of documents."""
+    grams = part.column("grams").combine_chunks()
+    row = np.repeat(np.arange(part.num_rows, dtype=np.int32), grams.value_lengths().to_numpy(zero_copy_only=False))
+    _, run, df = np.unique(grams.flatten().to_numpy().view(np.uint64), return_inverse=True, return_counts=True)
+    return run.astype(np.int32), row, np.frexp(df)[1].astype(np.int8)[run]
+
+
+def _level_counts(part: pa.Table) -> pa.Table:
+    """How many of its shingles in a fragment each document has at each level."""
+    release_memory()  # of the fragment before
+    _, row, level = _levels(part)
+    keys, held = np.unique(row.astype(np.int64) * 64 + level, return_counts=True)
+    row, level = np.divmod(keys, 64)
+    return pa.table({**{c: part.column(c).to_numpy()[row] for c in ("id", "n", "fragment")}, "level": level, "held": held})
+
+
+def rarest_shingles(parts: DataFrame, percent: int) -> DataFrame:
+    """``id, part, first``: how many of a document's shingles in a fragment are among its rarest.
+
+    All documents' shingles are put in one order: by level, then as they lie in
+    the fragments.  Linked documents lack at most ``100 - percent`` hundredths of
+    each other's shingles, so they have one in common among that many and one more.
+    """
+    levels = parts.groupBy("fragment").applyInArrow(
+        _level_counts, "id long, n long, fragment int, level long, held long")
+    before = Window.partitionBy("id").orderBy("level", "fragment").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = F.floor((100 - percent) * F.col("n") / 100) + 1 - F.coalesce(F.sum("held").over(before), F.lit(0))
+    return (levels.withColumn("first", F.least("held", wanted)).where("first > 0")
+            .groupBy("id", F.col("fragment").alias("part")).agg(F.sum("first").alias("first"), F.max("level").alias("level"))
+            .where("level > 1").drop("level"))  # others have only shingles of their own there
+
+
+def _pairs_in_fragment(part: pa.Table, labels: pa.Table, percent: int) -> pa.Table:
+    """Pairs across components that have one of their rarest shingles in common and may be linked by size and sketch."""
+    release_memory()  # of the fragment before
+    none = np.zeros((2, 0), np.int64)
+    if not part.num_rows or not labels.num_rows:
+        return pa.table({"a": none[0], "b": none[1]})
+    labels = labels.take(pa.array(np.argsort(labels.column("id").to_numpy())))
+    ids, component, first = (labels.column(c).to_numpy() for c in ("id", "component", "first"))
+    sketch = np.array(labels.column("sketch").to_pylist(), f"S{SKETCH_BITS // 8}").view(np.uint64).reshape(len(ids), -1)
+    at = np.minimum(np.searchsorted(ids, part.column("id").to_numpy()), len(ids) - 1)
+    known = ids[at] == part.column("id").to_numpy()
+    size = np.zeros(len(ids), np.int64)
+    size[at[known]] = part.column("n").to_numpy()[known]
+    gram, row, level = _levels(part)
+    held = np.flatnonzero(known[row])
+    held = held[np.lexsort((gram[held], level[held], row[held]))]
+    starts, lengths = _runs(row[held])
+    held = held[np.arange(len(held)) - np.repeat(starts, lengths) < first[at[row[held]]]]
+    gram, doc = gram[held], at[row[held]]
+    del row, level, held
+    order = np.lexsort((component[doc], gram))
+    gram, doc = gram[order], doc[order]
+    starts, lengths = _runs(gram)
+    begin = np.repeat(starts, lengths)
+    new = np.append(True, (gram[1:] != gram[:-1]) | (component[doc[1:]] != component[doc[:-1]]))[:len(gram)]
+    # each document meets those that have the shingle and belong to an earlier component
+    n = np.maximum.accumulate(np.where(new, np.arange(len(gram)), 0)) - begin
+    ends, out, i = np.cumsum(n), [none], 0
+    while i < len(gram):
+        stop = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + PAIRS_AT_ONCE, "right")))
+        some = n[i:stop]
+        a = np.repeat(doc[i:stop], some)
+        b = doc[np.repeat(begin[i:stop] - np.cumsum(some) + some, some) + np.arange(some.sum())]
+        good = _near_size(size[a], size[b], percent)
+        a, b = np.divmod(np.unique(np.minimum(a, b)[good] * len(ids) + np.maximum(a, b)[good]), len(ids))
+        differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+        good = differ * (100 + percent) <= (100 - percent) * (size[a] + size[b])
+        out.append(np.stack([ids[a[good]], ids[b[good]]]))
+        i = stop
+    a, b = np.unique(np.concatenate(out, axis=1), axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def open_pairs(parts: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: all pairs across components that may be linked.  ``labels`` has ``id, component, sketch``."""
+    wanted = rarest_shingles(parts, percent).join(labels, "id").select("part", "id", "component", "first", "sketch")
+    return (parts.groupBy("fragment").cogroup(wanted.groupBy("part"))
+            .applyInArrow(lambda part, label: _pairs_in_fragment(part, label, percent), "a long, b long").distinct())
 
 
 def _common_shingles(part: pa.Table, pairs: pa.Table) -> pa.Table:
@@ -372,7 +423,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     full = sets.where("n_shingles > 0")
     key = F.conv(F.hex(F.substring("set_key", 1, 8)), 16, -10).cast("long")
     classes = full.groupBy("set_key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"),
-                                          F.first("n_counted").alias("n_counted")).where("id is not null")
+                                          F.first("n_counted").alias("n_counted"),
+                                          F.first("sketch").alias("sketch")).where("id is not null")
     total = full.agg(F.sum("n_counted")).first()[0] or 0
     fragments = max(8, -(-total // FRAGMENT_SHINGLES))
     shared = shared_counts(docs, words, fragments, text_col)
@@ -380,7 +432,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     # a partner lacks at most 100 - percent hundredths of a class's shingles
     open_ = stored(classes.withColumn("class", key).join(shared, "class", "left")
                    .where(100 * own <= (100 - percent) * F.col("n"))
-                   .select("id", "n", (own / F.greatest("n_counted", F.lit(1))).alias("own")), "open-sets")
+                   .select("id", "n", "sketch", (own / F.greatest("n_counted", F.lit(1))).alias("own")), "open-sets")
     total = open_.agg(F.sum("n")).first()[0] or 0
     fragments = max(1, -(-total // FRAGMENT_SHINGLES))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -388,15 +440,13 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                    "shingle-parts")
     labels = open_.select("id", F.col("id").alias("component"), "own")
     for _ in range(STAR_ROUNDS if total else 0):
-        best = (_candidates(parts, labels, percent, "best_partners").groupBy("a", "b").agg(F.sum("shared").alias("s"))
-                .groupBy("a").agg(F.max_by("b", F.struct("s", -F.col("b"))).alias("b")))
+        best = best_partners(parts, labels, percent)
         links = linked(best, parts, percent).checkpoint()
         if links.isEmpty():
             break
         labels = merge_components(labels, links)
     if total:
-        rest = _candidates(parts, labels, percent, "open_pairs")
-        rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        rest = open_pairs(parts, labels.join(open_.select("id", "sketch"), "id"), percent)
         labels = merge_components(labels, linked(rest, parts, percent).checkpoint())
     groups = classes.select("set_key", "id").join(labels, "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component_id"))

@@ -5,6 +5,7 @@ whose names the operators use themselves.
 """
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -131,6 +132,25 @@ def test_near_copies_in_many_fragments(spark, monkeypatch, rounds):
     assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs, 4, 80).collect()} == dict(enumerate(group))
 
 
+def test_more_fragments_make_no_more_pairs(spark, monkeypatch):
+    passages = [_text(200 + i, 30) for i in range(10)]
+    texts = [" ".join(some) for some in itertools.combinations(passages, 3)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    checked, linked = [], near_copies.linked
+
+    def counted(pairs, parts, percent):
+        checked.append(pairs.count())
+        return linked(pairs, parts, percent)
+
+    monkeypatch.setattr(near_copies, "linked", counted)
+    monkeypatch.setattr(near_copies, "STAR_ROUNDS", 0)
+    for size in (1_000_000, 200):
+        monkeypatch.setattr(near_copies, "FRAGMENT_SHINGLES", size)
+        groups = near_copies.near_copy_groups(docs).collect()
+        assert all(r.doc_id == r.component_id for r in groups)
+    assert checked[0] == checked[1] < len(texts)
+
+
 def test_near_copies_of_few_words(spark):
     for texts in (["x"], ["x", "X", "y"], ["a b c d e", "a b c d f"]):  # single shingles, wherever they lie in the order
         few = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
