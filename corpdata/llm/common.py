@@ -16,6 +16,11 @@ from corpdata.session import shared_dir
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 """What separates words: space and the ASCII control characters tab to carriage return."""
 
+MAP_BITS = 32
+"""Bits of a bit map for each key in it."""
+MOST_MAP_BITS = 1 << 27
+"""Bits of the largest bit map, 16 MB.  With more keys it lets more other rows through."""
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it.
@@ -54,6 +59,23 @@ def release_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+def likely_among(rows: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFrame:
+    """The ``rows`` whose ``key`` is among the ``count`` ones of ``wanted``, and a few hundredths of the others.
+
+    Keys are looked up in a bit map that every task gets, so wide rows that an
+    exact join would drop need not be shuffled for it.
+    """
+    def place(c: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(c)), F.lit(min(MOST_MAP_BITS, MAP_BITS * max(1, count))))
+
+    maps = (wanted.select(place(key).alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")))
+    bit = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (F.bitmap_bucket_number(place(key)) == F.col("_bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return rows.join(F.broadcast(maps), found, "left_semi")
+
+
 def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """``df`` stored with a number for each row, and the number's column, whose name no other column has.
 

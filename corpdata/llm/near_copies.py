@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpdata.llm.common import release_memory, stored
+from corpdata.llm.common import likely_among, release_memory, stored
 from corpdata.llm.shingles import shingle_set, text_words
 from corpdata.sources.tables import read_table
 
@@ -433,9 +433,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     open_ = stored(classes.withColumn("class", key).join(shared, "class", "left")
                    .where(100 * own <= (100 - percent) * F.col("n"))
                    .select("id", "n", "sketch", (own / F.greatest("n_counted", F.lit(1))).alias("own")), "open-sets")
-    total = open_.agg(F.sum("n")).first()[0] or 0
+    total, count = open_.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("id")).first()
     fragments = max(1, -(-total // FRAGMENT_SHINGLES))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = likely_among(texts, "id", open_.select("id"), count)  # most texts are settled and stay where they are
     parts = stored(segments(texts.join(open_.select("id"), "id", "left_semi").dropDuplicates(["id"]), words, fragments),
                    "shingle-parts")
     labels = open_.select("id", F.col("id").alias("component"), "own")

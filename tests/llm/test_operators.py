@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corpdata.llm import (benchmark_leaks, html, mixing, near_copies, personal, quality, sharding, simple8b, tokens,
                           urls, warc)
-from corpdata.llm.common import scratch_path
+from corpdata.llm.common import likely_among, scratch_path
 from corpdata.sources.store import Warehouse
 
 DOCS = "doc_id long, text string, source string, shard string, n string, id string"
@@ -151,6 +151,15 @@ def test_more_fragments_make_no_more_pairs(spark, monkeypatch):
     assert checked[0] == checked[1] < len(texts)
 
 
+def test_few_other_rows_are_let_through_without_a_shuffle(spark):
+    rows, wanted = spark.range(-20_000, 20_000), spark.range(-20_000, 20_000, 100)
+    found = {r.id for r in likely_among(rows, "id", wanted, 400).collect()}
+    assert found >= set(range(-20_000, 20_000, 100)) and len(found) < 4_000
+    plan = likely_among(rows, "id", wanted, 400)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("BroadcastExchange")[0]
+    assert likely_among(rows, "id", wanted.limit(0), 0).isEmpty()
+
+
 def test_near_copies_of_few_words(spark):
     for texts in (["x"], ["x", "X", "y"], ["a b c d e", "a b c d f"]):  # single shingles, wherever they lie in the order
         few = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
