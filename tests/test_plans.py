@@ -1,5 +1,6 @@
 """Physical-plan checks: pushdown, no Python in the gold plan, Python only where pages are parsed."""
 
+from corpdata.operators import landings
 from corpdata.plans import accounts, filings, pages, register
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonMapInArrow", "MapInArrow",
@@ -32,6 +33,13 @@ def test_latest_landings_are_found_without_sorting_lines(spark, small_dir):
     assert "ShuffledHashJoin" in plan and "Sort [" not in plan and "REPARTITION_BY_NUM" in plan
 
 
+def test_more_lines_are_dealt_over_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(landings, "LINES_AT_ONCE", 100)
+    lines = accounts.filing_lines(spark, small_dir)
+    tasks = -(-lines.count() // 100)
+    assert _plan(landings.latest_landing(lines)).count(f", {tasks}), REPARTITION_BY_NUM") == 2
+
+
 def test_late_filings_sort_period_ends_only(spark, small_dir):
     plan = _plan(accounts.late_filings(spark, small_dir))
     assert "EqualTo(code,Accounting period end date)" in plan
