@@ -38,7 +38,7 @@ LOT = 250_000
 COUNTED = 0.4
 """Part of the global order in which shingles of a class's own are counted.  Any part gives right results."""
 SLICE_BITS = 4
-"""A fragment is counted in ``2 ** SLICE_BITS`` slices, one after the other."""
+"""A fragment is sorted out in ``2 ** SLICE_BITS`` slices, one after the other."""
 SKETCH_BITS = 512
 """Bits of a set's sketch.  Sets differ in at least as many shingles as their sketches do in bits."""
 PAIRS_AT_ONCE = 500_000
@@ -207,45 +207,64 @@ def segments(docs: DataFrame, words: int, fragments: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(cut, "id long, n long, fragment int, grams array<long>")
 
 
-class _Fragment:
-    """One fragment's postings: its documents' shingles, sorted, with the documents' components."""
-
-    def __init__(self, parts: pa.Table, labels: pa.Table):
-        names, component = labels.column("id").to_numpy(), labels.column("component").to_numpy()
-        by_name = np.argsort(names)
-        at = by_name[np.searchsorted(names[by_name], parts.column("id").to_numpy())]
-        # the documents with the smallest share of shingles of their own come first: they are the middle of their group
-        order = np.lexsort((parts.column("id").to_numpy(), labels.column("own").to_numpy()[at]))
-        parts, at = parts.take(pa.array(order)), at[order]
-        self.ids = parts.column("id").to_numpy()
-        self.n = parts.column("n").to_numpy()
-        self.component = component[at]
-        grams = parts.column("grams").combine_chunks()
-        self.lengths = grams.value_lengths().to_numpy()
-        doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.lengths)
-        values = grams.flatten().to_numpy()
-        order = np.argsort(values, kind="stable")  # documents stay in order
-        self.doc = doc[order]
-        self.starts, self.df = _runs(values[order])
-        self.run = np.repeat(np.arange(len(self.starts), dtype=np.int32), self.df)
-
-    def best_partners(self, percent: int) -> pa.Table:
-        """For each document, the document of another component that leads most of its shingles."""
-        lead = self.doc[self.starts]  # the first that has the shingle
-        label = self.component[self.doc]
-        differs = np.flatnonzero(label != self.component[lead][self.run])
-        second = np.full(len(self.starts), -1)
-        second[self.run[differs[::-1]]] = self.doc[differs[::-1]]  # the first in another component
-        partner = np.where(label == self.component[lead][self.run], second[self.run], lead[self.run])
-        known = partner >= 0
-        a, b = self.doc[known], partner[known]
-        good = _near_size(self.n[a], self.n[b], percent)
-        pairs, shared = np.unique(a[good].astype(np.int64) * len(self.ids) + b[good], return_counts=True)
-        a, b = np.divmod(pairs, max(1, len(self.ids)))
-        order = np.lexsort((shared, a))
-        last = np.flatnonzero(np.append(a[order][1:] != a[order][:-1], True)) if len(a) else np.zeros(0, int)
-        pick = order[last]
-        return pa.table({"a": self.ids[a[pick]], "b": self.ids[b[pick]], "shared": shared[pick].astype(np.int64)})
+def _held(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of a fragment, row by row and sorted within each, and the row of each."""
+    grams = parts.column("grams").combine_chunks()
+    row = np.repeat(np.arange(len(grams), dtype=np.int32), grams.value_lengths().to_numpy(zero_copy_only=False))
+    return grams.flatten().to_numpy().view(np.uint64), row
+
+
+def _slices(grams: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of the shingles, slice by slice, as sorting takes many times the room of what is sorted."""
+    slice_of = grams.astype(np.uint8) >> np.uint8(8 - SLICE_BITS)
+    for i in range(1 << SLICE_BITS):
+        yield np.flatnonzero(slice_of == i)
+
+
+def _blocks(row: np.ndarray) -> Iterator[slice]:
+    """About ``PAIRS_AT_ONCE`` entries at a time, all entries of a row together.  ``row`` is sorted."""
+    at = 0
+    while at < len(row):
+        stop = int(np.searchsorted(row, row[min(at + PAIRS_AT_ONCE, len(row)) - 1], "right"))
+        yield slice(at, stop)
+        at = stop
+
+
+def _best_partners(parts: pa.Table, labels: pa.Table, percent: int) -> pa.Table:
+    """For each document of a fragment, the document of another component that leads most of its shingles."""
+    names = labels.column("id").to_numpy()
+    by_name = np.argsort(names)
+    ids, n = parts.column("id").to_numpy(), parts.column("n").to_numpy()
+    at = by_name[np.searchsorted(names[by_name], ids)]
+    component = labels.column("component").to_numpy()[at]
+    # the documents with the smallest share of shingles of their own come first: they are the middle of their group
+    order = np.lexsort((ids, labels.column("own").to_numpy()[at]))
+    rank = np.empty(len(ids), np.int32)
+    rank[order] = np.arange(len(ids), dtype=np.int32)
+    grams, row = _held(parts)
+    partner = np.full(len(grams), -1, np.int32)
+    for here in _slices(grams):
+        here = here[np.lexsort((rank[row[here]], grams[here]))]
+        doc = row[here]
+        starts, df = _runs(grams[here])
+        run = np.repeat(np.arange(len(starts)), df)
+        lead = doc[starts]  # the first that has the shingle
+        differs = np.flatnonzero(component[doc] != component[lead][run])
+        second = np.full(len(starts), -1, np.int32)
+        second[run[differs[::-1]]] = doc[differs[::-1]]  # the first in another component
+        partner[here] = second[run]
+        partner[here[differs]] = lead[run[differs]]
+    out = [np.zeros((3, 0), np.int64)]
+    for block in _blocks(row):
+        a, b = row[block], partner[block]
+        good = np.flatnonzero(b >= 0)
+        good = good[_near_size(n[a[good]], n[b[good]], percent)]
+        pairs, shared = np.unique(a[good].astype(np.int64) * len(ids) + rank[b[good]], return_counts=True)
+        a, b = np.divmod(pairs, len(ids))
+        best = np.lexsort((shared, a))
+        best = best[np.append(a[best][1:] != a[best][:-1], True)[:len(best)]]
+        out.append(np.stack([ids[a[best]], ids[order[b[best]]], shared[best]]))
+    return pa.table(dict(zip(("a", "b", "shared"), np.concatenate(out, axis=1))))
 
 
 def _near_size(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -258,7 +277,7 @@ def best_partners(parts: DataFrame, labels: DataFrame, percent: int) -> DataFram
         release_memory()  # of the fragment before
         if part.num_rows == 0:
             return pa.table({c: pa.array([], pa.int64()) for c in ("a", "b", "shared")})
-        return _Fragment(part, label).best_partners(percent)
+        return _best_partners(part, label, percent)
 
     # a label goes where its document has shingles
     present = parts.select(F.col("id").alias("doc"), F.col("fragment").alias("part")).join(labels, F.col("doc") == F.col("id"))
@@ -268,19 +287,23 @@ def best_partners(parts: DataFrame, labels: DataFrame, percent: int) -> DataFram
             .groupBy("a").agg(F.max_by("b", F.struct("s", -F.col("b"))).alias("b")))
 
 
-def _levels(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingles of a fragment, the row of each, and how common it is: the binary digits of its number of documents."""
-    grams = part.column("grams").combine_chunks()
-    row = np.repeat(np.arange(part.num_rows, dtype=np.int32), grams.value_lengths().to_numpy(zero_copy_only=False))
-    _, run, df = np.unique(grams.flatten().to_numpy().view(np.uint64), return_inverse=True, return_counts=True)
-    return run.astype(np.int32), row, np.frexp(df)[1].astype(np.int8)[run]
+def _levels(grams: np.ndarray) -> np.ndarray:
+    """How common each shingle of a fragment is: the binary digits of its number of documents."""
+    level = np.empty(len(grams), np.int8)
+    for here in _slices(grams):
+        here = here[np.argsort(grams[here])]
+        _, df = _runs(grams[here])
+        level[here] = np.repeat(np.frexp(df)[1], df)
+    return level
 
 
 def _level_counts(part: pa.Table) -> pa.Table:
     """How many of its shingles in a fragment each document has at each level."""
     release_memory()  # of the fragment before
-    _, row, level = _levels(part)
-    keys, held = np.unique(row.astype(np.int64) * 64 + level, return_counts=True)
+    grams, row = _held(part)
+    level = _levels(grams)
+    found = [np.unique(row[x].astype(np.int64) * 64 + level[x], return_counts=True) for x in _blocks(row)]
+    keys, held = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ((), ())))
     row, level = np.divmod(keys, 64)
     return pa.table({**{c: part.column(c).to_numpy()[row] for c in ("id", "n", "fragment")}, "level": level, "held": held})
 
@@ -309,18 +332,22 @@ def _pairs_in_fragment(part: pa.Table, labels: pa.Table, percent: int) -> pa.Tab
         return pa.table({"a": none[0], "b": none[1]})
     labels = labels.take(pa.array(np.argsort(labels.column("id").to_numpy())))
     ids, component, first = (labels.column(c).to_numpy() for c in ("id", "component", "first"))
-    sketch = np.array(labels.column("sketch").to_pylist(), f"S{SKETCH_BITS // 8}").view(np.uint64).reshape(len(ids), -1)
+    sketch = labels.column("sketch").cast(pa.binary(SKETCH_BITS // 8)).combine_chunks()
+    sketch = np.frombuffer(sketch.buffers()[1], np.uint64).reshape(-1, SKETCH_BITS // 64)[sketch.offset:][:len(ids)]
     at = np.minimum(np.searchsorted(ids, part.column("id").to_numpy()), len(ids) - 1)
     known = ids[at] == part.column("id").to_numpy()
     size = np.zeros(len(ids), np.int64)
     size[at[known]] = part.column("n").to_numpy()[known]
-    gram, row, level = _levels(part)
-    held = np.flatnonzero(known[row])
-    held = held[np.lexsort((gram[held], level[held], row[held]))]
-    starts, lengths = _runs(row[held])
-    held = held[np.arange(len(held)) - np.repeat(starts, lengths) < first[at[row[held]]]]
-    gram, doc = gram[held], at[row[held]]
-    del row, level, held
+    grams, row = _held(part)
+    level, rarest = _levels(grams), []
+    for block in _blocks(row):
+        held = block.start + np.flatnonzero(known[row[block]])
+        held = held[np.lexsort((grams[held], level[held], row[held]))]
+        starts, lengths = _runs(row[held])
+        rarest.append(held[np.arange(len(held)) - np.repeat(starts, lengths) < first[at[row[held]]]])
+    rarest = np.concatenate(rarest)
+    gram, doc = grams[rarest], at[row[rarest]]
+    del grams, row, level, rarest
     order = np.lexsort((component[doc], gram))
     gram, doc = gram[order], doc[order]
     starts, lengths = _runs(gram)
@@ -354,29 +381,38 @@ def open_pairs(parts: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
 def _common_shingles(part: pa.Table, pairs: pa.Table) -> pa.Table:
     """How many of a fragment's shingles each pair has in common, and the sizes of the whole sets."""
     release_memory()  # of the fragment before
-    part = part.take(pa.array(np.argsort(part.column("id").to_numpy()))) if part.num_rows else part
-    ids, size, grams = part.column("id").to_numpy(), part.column("n").to_numpy(), part.column("grams").combine_chunks()
+    ids, size = part.column("id").to_numpy(), part.column("n").to_numpy()
+    grams, row = _held(part)
+    lengths = np.bincount(row, minlength=len(ids))
+    del row
+    firsts = np.cumsum(lengths) - lengths
+    order = np.argsort(ids)
     a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
-    x, y = np.searchsorted(ids, a), np.searchsorted(ids, b)
+    x, y = (np.searchsorted(ids, c, sorter=order) for c in (a, b))
     here = (x < len(ids)) & (y < len(ids))
-    here[here] = (ids[x[here]] == a[here]) & (ids[y[here]] == b[here])
+    x, y, a, b = order[x[here]], order[y[here]], a[here], b[here]
+    here = (ids[x] == a) & (ids[y] == b)
     x, y = x[here], y[here]
-    lengths = grams.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    firsts = np.cumsum(lengths) - lengths
-    distinct, run = np.unique(grams.flatten().to_numpy(), return_inverse=True)
-    held = np.sort(np.repeat(np.arange(len(ids)), lengths) * len(distinct) + run)
     both, ends, at = np.zeros(len(x), np.int64), np.cumsum(lengths[x]), 0
     while at < len(x):
         stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")))
         n = lengths[x[at:stop]]
-        own = run[np.repeat(firsts[x[at:stop]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        key = np.repeat(y[at:stop], n) * len(distinct) + own  # the first one's shingles, looked up among the second's
-        found = held[np.minimum(np.searchsorted(held, key), len(held) - 1)] == key
+        own = grams[np.repeat(firsts[x[at:stop]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        found = _among(grams, np.repeat(firsts[y[at:stop]], n), np.repeat(lengths[y[at:stop]], n), own)
         both[at:stop] = np.add.reduceat(found.astype(np.int64), np.cumsum(n) - n)
         at = stop
     return pa.table({"a": ids[x], "b": ids[y], "na": size[x], "nb": size[y], "both": both})
 
 
+def _among(grams: np.ndarray, first: np.ndarray, length: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether each wanted shingle is among the ``length`` sorted ones from ``first``: a binary search for all at once."""
+    while (length > 1).any():
+        half = length // 2
+        first = np.where(grams[first + half] <= wanted, first + half, first)
+        length = length - half
+    return grams[first] == wanted
+
+
 def linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets have ``percent`` of their union in common, counted by fragment.
 

@@ -9,9 +9,11 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +153,26 @@ def test_more_fragments_make_no_more_pairs(spark, monkeypatch):
     assert checked[0] == checked[1] < len(texts)
 
 
+def test_a_fragment_takes_little_more_memory_than_its_shingles(monkeypatch):
+    monkeypatch.setattr(near_copies, "PAIRS_AT_ONCE", 20_000)
+    rng, docs, each = np.random.default_rng(4), 2_000, 200
+    grams = np.sort(rng.integers(0, 2 ** 63, docs * each // 2)[rng.integers(0, docs * each // 2, (docs, each))], axis=1)
+    ids = np.arange(docs)
+    part = pa.table({"id": ids, "n": np.full(docs, each), "fragment": np.zeros(docs, np.int32),
+                     "grams": pa.ListArray.from_arrays(np.arange(docs + 1, dtype=np.int32) * each, grams.ravel())})
+    labels = pa.table({"id": ids, "component": ids, "own": rng.random(docs), "first": np.full(docs, each // 5),
+                       "sketch": [bytes(near_copies.SKETCH_BITS // 8)] * docs})
+    pairs = pa.table({"a": ids, "b": ids[::-1]})
+    for step in (lambda: near_copies._common_shingles(part, pairs), lambda: near_copies._level_counts(part),
+                 lambda: near_copies._pairs_in_fragment(part, labels, 80),
+                 lambda: near_copies._best_partners(part, labels, 80)):
+        tracemalloc.start()
+        step()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 4 * grams.nbytes
+
+
 def test_few_other_rows_are_let_through_without_a_shuffle(spark):
     rows, wanted = spark.range(-20_000, 20_000), spark.range(-20_000, 20_000, 100)
     found = {r.id for r in likely_among(rows, "id", wanted, 400).collect()}
